@@ -1,0 +1,22 @@
+"""Between Arrow columns and NumPy matrices."""
+
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """Columns side by side; nulls become NaN."""
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+
+
+def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive stretches of ``values`` as an array column."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), values)
+
+
+def from_lists(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`to_lists`."""
+    whole = lists.combine_chunks()
+    return whole.flatten().to_numpy(), whole.value_lengths().to_numpy()
