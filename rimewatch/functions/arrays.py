@@ -1,9 +1,21 @@
-"""Between Arrow columns and NumPy matrices."""
+"""Handing groups of rows to NumPy, through Arrow."""
 
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+
+from rimewatch.runtime import task_count
+
+
+def in_tasks(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for a function that is bound by computing, so that all cores get a share.
+
+    The columns get fresh identities, which lets two offshoots of one table be cogrouped.
+    """
+    fresh = rows.toDF(*rows.columns)
+    return fresh.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:

@@ -13,18 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rimewatch.models.arrays import from_lists, to_lists, to_matrix
+from rimewatch.functions.arrays import from_lists, to_lists, to_matrix
 from rimewatch.models.neighbours import Matches, nearest, nearest_others, widest_axis
 from rimewatch.partitioning.heavy import GROUP_SIZE, HeavyGroups, uniform_hash
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
-from rimewatch.runtime import materialize, task_count
+from rimewatch.runtime import checkpoint, task_count
 
 # Every task holds the map of all cells, some 70 bytes for each. Beyond this many, cells grow.
 MAX_CELLS = 2**19
 
 _SAMPLE_PER_CELL = 256
 _HALVINGS_PER_SAMPLE = 8
-_MATCH_SCHEMA = "_cell long, id long, neighbours array<long>, distances array<double>"
+_MATCH_SCHEMA = "_cell int, id long, neighbours array<long>, distances array<double>"
 
 
 class CellMap(NamedTuple):
@@ -45,7 +45,7 @@ class CellMap(NamedTuple):
             at = root[rows] + node[rows]
             gap = points[rows, self.axis[at]] - self.cut[at]
             node[rows] = 2 * node[rows] + np.where(gap == 0, tie[rows] > self.tie[at], gap > 0)
-        return root + node
+        return (root + node).astype(np.int32)
 
     def within(self, root: int, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
         """Pairs of a point of one group and a cell that comes within its radius, by point."""
@@ -66,7 +66,7 @@ class CellMap(NamedTuple):
             gaps = np.concatenate([gaps, far_gaps[crosses]])
         point, cell = map(np.concatenate, zip(*found))
         order = point.argsort(kind="stable")
-        return point[order], cell[order]
+        return point[order], cell[order].astype(np.int32)
 
 
 def neighbour_lists(
@@ -91,7 +91,7 @@ def neighbour_lists(
     def search_for_visitors(cell: pa.Table, visitors: pa.Table) -> pa.Table:
         if not len(cell) or not len(visitors):
             nobody = np.empty(0, np.int64)
-            return _match_table(nobody, nobody, Matches(nobody, nobody, np.empty(0)))
+            return _match_table(nobody.astype(np.int32), nobody, Matches(nobody, nobody, np.empty(0)))
         cell = cell.sort_by("id")
         points, queries = (to_matrix(side[name] for name in columns) for side in (cell, visitors))
         matches = nearest(points, queries, k, visitors["_radius"].to_numpy())
@@ -101,20 +101,20 @@ def neighbour_lists(
 
     def keep_best(found: pa.Table) -> pa.Table:
         ids, query = np.unique(found["id"].to_numpy(), return_inverse=True)
-        (neighbour, counts), (distance, _) = (from_lists(found[c]) for c in found.column_names[2:])
+        neighbour, counts = from_lists(found["neighbours"])
+        distance, _ = from_lists(found["distances"])
         best = Matches(query.repeat(counts), neighbour, distance).best(k)
         return _match_table(found["_cell"][: len(ids)], ids, best)
 
     features = ", ".join(f"`{name}` double" for name in columns)
-    home_schema = f"{_MATCH_SCHEMA}, _radius double, _visits array<long>, {features}"
+    home_schema = f"{_MATCH_SCHEMA}, _radius double, _visits array<int>, {features}"
     placed = _with_cell(rows, cells, columns).select("_root", "_cell", "id", *columns)
-    home = materialize(_by_cell(placed).applyInArrow(search_at_home, home_schema))
+    home = checkpoint(_by_cell(placed).applyInArrow(search_at_home, home_schema))
 
     residents = home.select("_cell", "id", *columns)
     visitors = home.select(
         F.col("_cell").alias("_home"), F.explode("_visits").alias("_cell"), "id", "_radius", *columns
     )
-    visitors = visitors.toDF(*visitors.columns)
     abroad = _by_cell(residents).cogroup(_by_cell(visitors))
     abroad = abroad.applyInArrow(search_for_visitors, _MATCH_SCHEMA)
     found = home.select(*abroad.columns).unionByName(abroad)
@@ -122,7 +122,9 @@ def neighbour_lists(
 
 
 def _by_cell(rows: DataFrame) -> GroupedData:
-    return rows.repartition(task_count(rows.sparkSession), "_cell").groupBy("_cell")
+    """Cells are equally large, so dealing them out in turn loads tasks more evenly than a hash."""
+    fresh = rows.toDF(*rows.columns)
+    return fresh.repartitionById(task_count(rows.sparkSession), "_cell").groupBy("_cell")
 
 
 def _match_table(cell: Sequence[int], ids: Sequence[int], matches: Matches) -> pa.Table:
@@ -132,7 +134,7 @@ def _match_table(cell: Sequence[int], ids: Sequence[int], matches: Matches) -> p
 
 
 def _with_cell(rows: DataFrame, cells: CellMap, columns: Sequence[str]) -> DataFrame:
-    @F.arrow_udf("long")
+    @F.arrow_udf("int")
     def locate(*values: pa.Array) -> pa.Array:
         root, tie, *features = values
         return pa.array(cells.locate(root.to_numpy(), tie.to_numpy(), to_matrix(features)))
@@ -146,13 +148,14 @@ def _plan_cells(
     """The heavy rows with their group's ``_root``, and the map. Each sample adds a few levels."""
     groups = heavy.sizes.toArrow().sort_by([(key, "ascending") for key in heavy.keys])
     depth = np.ceil(np.log2(groups[GROUP_SIZE].to_numpy() / cell_rows)).astype(np.int64)
-    nodes = 2 ** (depth + 1)
-    groups = groups.append_column("_depth", [depth]).append_column("_root", [nodes.cumsum() - nodes])
+    nodes = 2 ** (depth + 1) - 1
+    root, entries = nodes.cumsum() - nodes - 1, nodes.sum()
+    groups = groups.append_column("_depth", [depth]).append_column("_root", [root])
     schema = f"{heavy.sizes.schema.toDDL()}, _depth long, _root long"
     groups = broadcast_if_small(rows.sparkSession.createDataFrame(groups, schema), heavy.count)
     rows = join_on(rows, groups, heavy.keys, "inner").withColumn("_tie", uniform_hash("id"))
 
-    cells = CellMap(np.full(nodes.sum(), -1, np.int16), np.zeros(nodes.sum()), np.zeros(nodes.sum()))
+    cells = CellMap(np.full(entries, -1, np.int16), np.zeros(entries), np.zeros(entries))
     for done in range(0, depth.max(), _HALVINGS_PER_SAMPLE):
         target = F.least("_depth", F.lit(done + _HALVINGS_PER_SAMPLE))
         rate = _SAMPLE_PER_CELL * F.pow(2, target) / F.col(GROUP_SIZE)

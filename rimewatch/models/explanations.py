@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.values import finite, record, share
-from rimewatch.models.arrays import to_lists, to_matrix
+from rimewatch.functions.arrays import to_lists, to_matrix
 from rimewatch.models.forest import FLAG, SCORE, Forest
 from rimewatch.models.trees import Trees
 from rimewatch.operators.verdicts import positives

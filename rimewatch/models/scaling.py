@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimewatch.functions.moments import merged, moments_of
 from rimewatch.functions.values import denoise, finite, null_non_finite, record, share
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.partitioning.medians import median_table
-from rimewatch.runtime import materialize
+from rimewatch.runtime import checkpoint
 from rimewatch.schema import FEATURES, SENSOR_SERIES
 
 
@@ -36,16 +35,13 @@ class Scaling:
     ) -> "Scaling":
         """Learn the statistics in one aggregation; the fill's effect is added arithmetically."""
         values = readings.select(*keys, *(F.col(name).cast("double") for name in features))
-        moments = [moments_of(F.col(name)).alias(f"_moments_{name}") for name in features]
-        table = median_table(
-            null_non_finite(values, features),
-            keys,
-            features,
-            also=[F.count("*").alias("n_rows"), *moments],
-        )
-        table = table.withColumns({f"_moments_{name}": _after_filling(name) for name in features})
-        table = table.select(*keys, "n_rows", *(_statistics(name).alias(name) for name in features))
-        return cls.from_table(materialize(table), keys)
+        summaries = [F.count("*").alias("n_rows")]
+        for name in features:
+            variance = F.when(F.min(name) < F.max(name), F.var_pop(name))
+            summaries += [F.avg(name).alias(f"mean_{name}"), variance.alias(f"variance_{name}")]
+        table = median_table(null_non_finite(values, features), keys, features, also=summaries)
+        table = table.select(*keys, "n_rows", *(_after_filling(f).alias(f) for f in features))
+        return cls.from_table(checkpoint(table), keys)
 
     @classmethod
     def from_table(cls, table: DataFrame, keys: Sequence[str]) -> "Scaling":
@@ -90,12 +86,9 @@ def _filled(name: str) -> Column:
 
 
 def _after_filling(name: str) -> Column:
-    median, gaps = F.col(f"median_{name}"), F.col("n_rows") - F.col(f"n_{name}")
-    fill = record(n=gaps, mean=median, m2=F.lit(0.0), low=median, high=median)
-    return merged(F.col(f"_moments_{name}"), fill)
-
-
-def _statistics(name: str) -> Column:
-    moments = F.col(f"_moments_{name}")
-    std = F.when(moments["low"] < moments["high"], F.sqrt(moments["m2"] / moments["n"]))
-    return record(median=F.col(f"median_{name}"), mean=moments["mean"], std=std)
+    """The statistics of the present values, mixed with one median for each missing value."""
+    median, mean = F.col(f"median_{name}"), F.col(f"mean_{name}")
+    present, offset = F.col(f"n_{name}") / F.col("n_rows"), median - mean
+    shift = (1 - present) * offset
+    variance = present * (F.col(f"variance_{name}") + shift * offset)
+    return record(median=median, mean=mean + shift, std=F.sqrt(variance))

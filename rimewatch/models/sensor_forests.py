@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.values import flag
-from rimewatch.models.arrays import to_matrix
+from rimewatch.functions.arrays import in_tasks, to_matrix
 from rimewatch.models.forest import FLAG, SCORE, ForestSettings, grow_forests
 from rimewatch.models.scaling import Scaling
 from rimewatch.models.trees import Draws, Trees
 from rimewatch.partitioning.heavy import GROUP_SIZE, HeavyGroups, find_heavy_groups, max_group_rows
 from rimewatch.partitioning.joins import join_on
 from rimewatch.partitioning.quantiles import Quantile, exact_quantiles
-from rimewatch.runtime import materialize, task_count
+from rimewatch.runtime import checkpoint, materialize
 from rimewatch.schema import SENSOR_SERIES, SeriesSpec
 
 
@@ -52,13 +52,12 @@ def _score_whole(
         sensor = sensor.sort_by(in_order)
         points = to_matrix(sensor[name] for name in columns)
         random, size = np.random.default_rng(settings.seed), min(settings.sample_size, len(points))
-        drawn = [random.choice(len(points), size, replace=False) for _ in range(settings.trees)]
+        drawn = [random.choice(len(points), size, False, shuffle=False) for _ in draws.features]
         raw = Trees.grow(points.take(drawn, axis=0), draws).raw_scores(points)
         scores = raw - np.quantile(raw, settings.contamination)
         return sensor.select(identity).append_column(SCORE, pa.array(scores))
 
-    sensors = rows.repartition(task_count(rows.sparkSession), *spec.keys).groupBy(*spec.keys)
-    return sensors.applyInArrow(fit_and_score, _score_schema(rows, spec))
+    return in_tasks(rows, *spec.keys).applyInArrow(fit_and_score, _score_schema(rows, spec))
 
 
 def _score_in_slices(
@@ -75,14 +74,14 @@ def _score_in_slices(
         return part.select(identity).append_column(SCORE, pa.array(raw))
 
     rows = heavy.with_size(rows)
-    nodes = materialize(grow_forests(rows, spec.keys, spec.order, columns, settings))
+    nodes = checkpoint(grow_forests(rows, spec.keys, spec.order, columns, settings))
     n_slices = F.ceil(F.col(GROUP_SIZE) / max_group_rows(rows.sparkSession))
     parts = rows.withColumn("_slice", F.pmod(F.xxhash64(*spec.order), n_slices))
     copies = heavy.with_size(nodes).withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    paired = parts.groupBy(*group).cogroup(copies.groupBy(*group))
+    paired = in_tasks(parts, *group).cogroup(in_tasks(copies, *group))
     raw = materialize(paired.applyInArrow(score, _score_schema(rows, spec)))
 
     wanted = {"_cutoff": Quantile(F.col(SCORE), settings.contamination)}
-    cutoffs = exact_quantiles(raw, spec.keys, wanted, heavy.count, heavy.largest)
+    cutoffs = exact_quantiles(raw, spec.keys, wanted, heavy.count)
     scored = join_on(raw, cutoffs, spec.keys, "inner")
     return scored.select(*identity, (F.col(SCORE) - F.col("_cutoff")).alias(SCORE))

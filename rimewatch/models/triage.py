@@ -1,13 +1,14 @@
 """Learn from reviewed alarms how likely a new alarm is a real fault."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimewatch.functions.values import share
 from rimewatch.models.scaling import Scaling
 from rimewatch.operators.labels import ACTUAL
 from rimewatch.operators.verdicts import (
@@ -19,13 +20,14 @@ from rimewatch.operators.verdicts import (
     rule_blocks,
     with_verdict,
 )
+from rimewatch.runtime import materialize
 from rimewatch.schema import FEATURES, SENSOR_SERIES, SeriesSpec
 
 PROBABILITY = "fault_probability"
 
 # Scores are compressed and capped: against a constant series they can reach billions.
 _MAX_EVIDENCE = 5.0
-_RANKING_STEPS = 10_000
+_EXAMPLES_PER_TASK = 50_000
 
 
 def describe_alarms(
@@ -39,15 +41,21 @@ def describe_alarms(
     scaling = Scaling.fit(readings, spec.keys)
     flagged = add_rule_flags(rule_blocks(readings, spec, rules), rules).to_rows()
     alarms = scaling.standardize(positives(with_verdict(flagged, rules.detectors)))
-    return alarms.select(*spec.identity, REASONS, F.array(*_features(rules)).alias("features"))
+    scores = F.array(*rules.drift.scores, *scaling.columns)
+    features = F.concat(
+        F.array(*flag_columns(rules.detectors)),
+        F.transform(scores, _evidence),
+        F.transform(scores, lambda score: _evidence(-score)),
+    )
+    return alarms.select(*spec.identity, REASONS, features.alias("features"))
+
+
+def _evidence(score: Column) -> Column:
+    return F.least(F.log1p(F.greatest(score, F.lit(0.0))), F.lit(_MAX_EVIDENCE))
 
 
-def _features(rules: Rules) -> list[Column]:
-    zero, cap = F.lit(0.0), F.lit(_MAX_EVIDENCE)
-    scores = [F.col(name) for name in (*rules.drift.scores, *(f"scaled_{f}" for f in FEATURES))]
-    sides = [side for score in scores for side in (score, -score)]
-    evidence = (F.least(F.log1p(F.greatest(side, zero)), cap) for side in sides)
-    return [*map(F.col, flag_columns(rules.detectors)), *evidence]
+def _feature_count(rules: Rules) -> int:
+    return len(rules.detectors) + 2 * (len(rules.drift.scores) + len(FEATURES))
 
 
 @dataclass(frozen=True)
@@ -63,11 +71,13 @@ class Triage:
         One blank example of each class acts as a prior, so few reviews give cautious answers and
         none give even odds.
         """
-        width = len(_features(rules))
+        width = _feature_count(rules)
         prior = reviewed.sparkSession.range(2, numPartitions=1).select(
             F.array_repeat(F.lit(0.0), width).alias("features"), F.col("id").alias(ACTUAL)
         )
-        examples = reviewed.select("features", ACTUAL).unionByName(prior)
+        # Every iteration visits every partition, so a few reviews are gathered into few.
+        examples = materialize(reviewed.select("features", ACTUAL).unionByName(prior))
+        examples = examples.coalesce(math.ceil(examples.count() / _EXAMPLES_PER_TASK))
         learner = LogisticRegression(labelCol=ACTUAL, regParam=0.003, maxIter=30)
         return cls(learner.fit(examples.withColumn("features", array_to_vector("features"))))
 
@@ -88,24 +98,16 @@ class Triage:
 
 
 def triage_quality(reviewed: DataFrame) -> DataFrame:
-    """One row on rated, reviewed alarms: their numbers, the ROC area, Brier score and accuracy.
-
-    Probabilities are ranked to four decimals, so the curve has a fixed number of steps.
-    """
+    """One row on rated, reviewed alarms: their numbers, the ROC area, Brier score and accuracy."""
     probability, actual = F.col(PROBABILITY), F.col(ACTUAL)
-    steps = reviewed.groupBy(F.round(probability * _RANKING_STEPS).alias("step")).agg(
-        F.sum(actual).alias("faults"),
-        F.sum(1 - actual).alias("false_alarms"),
-        F.sum(F.pow(probability - actual, 2)).alias("squared_error"),
-        F.count_if((probability > 0.5) == (actual == 1)).alias("correct"),
-    )
-    outranked = F.sum("false_alarms").over(Window.orderBy("step")) - F.col("false_alarms") / 2
-    faults, false_alarms = (F.coalesce(F.sum(c), F.lit(0)) for c in ("faults", "false_alarms"))
-    pairs = faults.cast("double") * false_alarms
-    return steps.withColumn("well_ranked", F.col("faults") * outranked).agg(
+    reviewed = materialize(reviewed.select(probability, actual))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=PROBABILITY, labelCol=ACTUAL)
+    faults, false_alarms = F.count_if(actual == 1), F.count_if(actual == 0)
+    area = F.when(F.least(faults, false_alarms) > 0, evaluator.evaluate(reviewed))
+    return reviewed.agg(
         faults.alias("n_faults"),
         false_alarms.alias("n_false_alarms"),
-        F.try_divide(F.sum("well_ranked"), pairs).alias("area_under_roc"),
-        F.try_divide(F.sum("squared_error"), faults + false_alarms).alias("brier_score"),
-        share(F.sum("correct"), faults + false_alarms).alias("accuracy"),
+        area.alias("area_under_roc"),
+        F.avg(F.pow(probability - actual, 2)).alias("brier_score"),
+        F.avg((F.round(probability) == actual).cast("int")).alias("accuracy"),
     )

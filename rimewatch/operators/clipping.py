@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rimewatch.functions.values import NOISE, denoise, null_non_finite, record, rows_for
 from rimewatch.partitioning.heavy import HeavyGroups, find_heavy_groups
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
-from rimewatch.runtime import materialize
+from rimewatch.runtime import checkpoint, materialize
 from rimewatch.schema import CHANNELS, SENSOR_SERIES
 
 
@@ -98,7 +98,7 @@ def _clip_in_passes(
         "_low": F.lit(float("-inf")),
         "_high": F.lit(float("inf")),
     }
-    state = materialize(values.groupBy(*by).agg(*summary).where("n_kept > 0").withColumns(start))
+    state = checkpoint(values.groupBy(*by).agg(*summary).where("n_kept > 0").withColumns(start))
 
     margin = F.when(F.col("std") > 0, reach * F.col("std"))
     for number in range(1, max_passes + 1):
@@ -111,7 +111,7 @@ def _clip_in_passes(
             F.least("_high", F.col("mean") + margin).alias("_high"),
         )
         dropped_some = (F.col("n_kept") < F.col("_before")).cast("int")
-        state = materialize(
+        state = checkpoint(
             join_on(values, broadcast_if_small(ranges, heavy.count * len(channels)), by, "inner")
             .where(value.between(F.col("_low"), F.col("_high")))
             .groupBy(*ranges.columns)

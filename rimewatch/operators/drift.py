@@ -21,7 +21,7 @@ from rimewatch.operators.robust import NORMAL_MAD, floored, robust_z
 from rimewatch.partitioning.blocks import Blocks, cut_into_blocks
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.partitioning.medians import median_table, with_series_median_mad
-from rimewatch.runtime import materialize
+from rimewatch.runtime import checkpoint, materialize
 from rimewatch.schema import CO2, PRESSURE, SENSOR_SERIES, VIBRATION, WEAR_CHANNELS, SeriesSpec
 
 
@@ -162,7 +162,7 @@ def _sketched_median_table(
 ) -> DataFrame:
     counts = (F.count(c).alias(f"n_{c}") for c in columns)
     medians = (F.percentile_approx(c, 0.5, accuracy).alias(f"median_{c}") for c in columns)
-    centres = materialize(rows.groupBy(*keys).agg(*counts, *medians))
+    centres = checkpoint(rows.groupBy(*keys).agg(*counts, *medians))
     mads = (
         F.percentile_approx(F.abs(F.col(c) - F.col(f"median_{c}")), 0.5, accuracy).alias(f"mad_{c}")
         for c in columns

@@ -55,19 +55,19 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_metrics(confusion_counts(scored, by))
 
 
-def confusion_table(scored: DataFrame) -> DataFrame:
-    """The four cells as rows of actual and predicted class, empty cells included."""
+def confusion_table(counts: DataFrame) -> DataFrame:
+    """Confusion counts as four rows of actual and predicted class, empty cells included."""
     cells = (
         record(actual=F.lit(actual), predicted=F.lit(predicted), n_readings=F.col(cell))
         for cell, (actual, predicted) in _CELLS.items()
     )
-    return confusion_counts(scored).select(F.inline(F.array(*cells)))
+    return counts.select(F.inline(F.array(*cells)))
 
 
-def class_report(scored: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and support of both classes, their averages, and the accuracy."""
+def class_report(counts: DataFrame) -> DataFrame:
+    """From confusion counts: the measures of both classes, their averages, and the accuracy."""
     tn, fp, fn, tp = map(F.col, _CELLS)
-    classes = confusion_counts(scored).select(
+    classes = counts.select(
         record(**_measures(tn, fn, fp), support=tn + fp).alias("normal"),
         record(**_measures(tp, fp, fn), support=tp + fn).alias("anomaly"),
         (tn + tp).alias("correct"),

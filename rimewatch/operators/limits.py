@@ -105,10 +105,8 @@ def threshold_alerts(
         missing = F.when(F.isnull(channel), "missing")
         return missing.when(is_low(channel), "low").when(is_high(channel), "high")
 
-    alerts = {channel: alert(channel) for channel in channels}
     return (
         limits.attach(readings, channels)
-        .where(F.coalesce(*alerts.values()).isNotNull())
-        .select(*spec.identity, rows_for("channel", channels, value=F.col, alert=alerts.get))
+        .select(*spec.identity, rows_for("channel", channels, value=F.col, alert=alert))
         .where(F.col("alert").isNotNull())
     )

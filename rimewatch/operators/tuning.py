@@ -1,20 +1,18 @@
 """Compare detectors and their settings against the labels. All candidates share one pass."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions import clock
-from rimewatch.functions.values import any_of, exceeds, flag, null_non_finite, record, total
+from rimewatch.functions.values import any_of, exceeds, flag, record, total
 from rimewatch.operators.drift import DriftRule, drift_scores
 from rimewatch.operators.evaluation import count_cells, with_metrics
 from rimewatch.operators.labels import ACTUAL, labelled_faults, mark_faults
-from rimewatch.operators.rolling import ZScoreRule, add_zscores
+from rimewatch.operators.long_windows import largest_zscores
 from rimewatch.operators.verdicts import Rules, add_rule_flags, fired, flag_columns, rule_blocks
-from rimewatch.partitioning.blocks import cut_into_blocks
 from rimewatch.partitioning.joins import join_on
 from rimewatch.partitioning.runs import Measure, collapse_runs, number_rows
 from rimewatch.schema import CHANNELS, LABEL_SERIES, SENSOR_SERIES, SeriesSpec
@@ -85,23 +83,18 @@ def sweep_zscore_windows(
     spec: SeriesSpec = SENSOR_SERIES,
     label_spec: SeriesSpec = LABEL_SERIES,
     channels: Sequence[str] = CHANNELS,
-    rule: ZScoreRule = ZScoreRule(),
 ) -> DataFrame:
-    """Score the z-score detectors together at each window length and threshold."""
-    widest = replace(rule, window=max(windows))
-    blocks = cut_into_blocks(null_non_finite(readings, channels), spec, *widest.reach)
-    for window in windows:
-        blocks = add_zscores(blocks, channels, replace(rule, window=window))
-        blocks = blocks.with_columns({f"_z{window}": _largest([f"z_{c}" for c in channels])})
+    """Score the centred z-score detectors together at each window length and threshold."""
+    scores = largest_zscores(readings, windows, spec, channels)
     candidates = [
         Candidate(
-            exceeds(F.col(f"_z{window}"), threshold),
+            exceeds(F.col(f"z_{window}"), threshold),
             {"window_rows": window, "threshold": float(threshold)},
         )
         for window in windows
         for threshold in thresholds
     ]
-    return compare(mark_faults(blocks.to_rows(), labels, label_spec), candidates)
+    return compare(mark_faults(scores, labels, label_spec), candidates)
 
 
 def detection_delays(

@@ -22,9 +22,11 @@ from rimewatch.partitioning.heavy import (
     uniform_hash,
 )
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
-from rimewatch.runtime import materialize
+from rimewatch.runtime import checkpoint
 from rimewatch.schema import SeriesSpec
 
+# True on the rows of a series that was cut.
+CUT = "_is_cut"
 # The block's number within its series, from 0; null in a series that was not cut.
 BLOCK = "_block"
 # False on the rows that a block only borrows.
@@ -41,7 +43,7 @@ _CELLS_PER_CUT = 9
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with the helper columns ``BLOCK`` and ``OWN``, ready for ``window``."""
+    """Rows with the helper columns ``CUT``, ``BLOCK`` and ``OWN``, ready for ``window``."""
 
     rows: DataFrame
     spec: SeriesSpec
@@ -50,7 +52,7 @@ class Blocks:
     @property
     def partition(self) -> tuple[str, ...]:
         """The columns that identify a block."""
-        return (*self.spec.keys, BLOCK)
+        return (*self.spec.keys, CUT, BLOCK)
 
     @property
     def window(self) -> WindowSpec:
@@ -78,18 +80,18 @@ class Blocks:
 
     def to_rows(self) -> DataFrame:
         """Every row once, without helper columns."""
-        return self.rows.where(OWN).drop(BLOCK, OWN)
+        return self.rows.where(OWN).drop(CUT, BLOCK, OWN)
 
 
 def cut_into_blocks(rows: DataFrame, spec: SeriesSpec, before: int = 0, after: int = 0) -> Blocks:
     """Prepare ``rows`` for windows that reach ``before`` rows back and ``after`` rows ahead."""
     heavy = find_heavy_groups(rows, spec.keys)
     if heavy is None:
-        helpers = {BLOCK: F.lit(None).cast("int"), OWN: F.lit(True)}
+        helpers = {CUT: F.lit(False), BLOCK: F.lit(None).cast("int"), OWN: F.lit(True)}
         return Blocks(rows.withColumns(helpers), spec, None)
 
     block_rows = max_group_rows(rows.sparkSession)
-    cuts = materialize(_choose_cuts(heavy.with_size(rows), spec, block_rows, before, after))
+    cuts = checkpoint(_choose_cuts(heavy.with_size(rows), spec, block_rows, before, after))
     most_cuts = min(math.ceil(heavy.largest / block_rows), MAX_BLOCKS_PER_SERIES)
     all_cuts = min(heavy.total_rows // block_rows, heavy.count * most_cuts)
     joined = join_on(rows, broadcast_if_small(cuts, all_cuts * _CELLS_PER_CUT), spec.keys, "left")
@@ -131,7 +133,8 @@ def _assign_blocks(rows: DataFrame, spec: SeriesSpec, most_cuts: int) -> DataFra
     """Find each row's block by binary search, and copy the row to neighbours that borrow it."""
     cuts, place, home = F.col("_cuts"), F.col("_place"), F.col("_home")
     is_cut = cuts.isNotNull()
-    rows = rows.withColumns({"_place": F.when(is_cut, _place(spec)), "_home": F.when(is_cut, 0)})
+    start = {CUT: is_cut, "_place": F.when(is_cut, _place(spec)), "_home": F.when(is_cut, 0)}
+    rows = rows.withColumns(start)
     for bit in reversed(range(most_cuts.bit_length())):
         step = 2**bit
         passed = F.get(cuts, home + (step - 1))["at"] <= place

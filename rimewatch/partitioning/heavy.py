@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
-from rimewatch.runtime import materialize
+from rimewatch.runtime import checkpoint
 
 GROUP_ROWS_SETTING = "spark.rimewatch.maxGroupRows"
 DEFAULT_GROUP_ROWS = 65_536
@@ -68,7 +68,7 @@ def find_heavy_groups(
         sizes = spark.createDataFrame(few, sizes.schema)
         count, largest, total_rows = len(counts), max(counts), sum(counts)
     else:
-        sizes = materialize(sizes)
+        sizes = checkpoint(sizes)
         summary = sizes.agg(F.count("*"), F.max(GROUP_SIZE), F.sum(GROUP_SIZE))
         count, largest, total_rows = summary.first()
     return HeavyGroups(tuple(keys), broadcast_if_small(sizes, count), count, largest, total_rows)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimewatch.partitioning.blocks import BLOCK, Blocks
+from rimewatch.partitioning.blocks import CUT, Blocks
 from rimewatch.partitioning.heavy import HeavyGroups, find_heavy_groups
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.partitioning.quantiles import Quantile, exact_quantiles
@@ -58,10 +58,10 @@ def with_median_mad(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
 
 def with_series_median_mad(blocks: Blocks, columns: Sequence[str]) -> Blocks:
     """:func:`with_median_mad` per series, without shuffling the blocks again."""
-    rows, uncut = blocks.without_borrowed().rows, F.col(BLOCK).isNull()
-    result = windowed_median_mad(rows.where(uncut), blocks.partition, columns)
+    rows = blocks.without_borrowed().rows
+    result = windowed_median_mad(rows.where(~F.col(CUT)), blocks.partition, columns)
     if blocks.heavy:
-        result = result.unionByName(_by_counting(rows.where(~uncut), blocks.heavy, columns))
+        result = result.unionByName(_by_counting(rows.where(CUT), blocks.heavy, columns))
     return blocks.with_rows(result)
 
 
@@ -102,11 +102,10 @@ def _heavy_statistics(
     rows: DataFrame, heavy: HeavyGroups, columns: Sequence[str], with_mad: bool
 ) -> list[DataFrame]:
     """The table of medians, and that of MADs if asked for."""
-    bounds = {"groups": heavy.count, "largest": heavy.largest}
     wanted = {f"median_{c}": Quantile(F.col(c)) for c in columns}
-    medians = exact_quantiles(rows, heavy.keys, wanted, **bounds)
+    medians = exact_quantiles(rows, heavy.keys, wanted, heavy.count)
     if not with_mad:
         return [medians]
     wanted = {f"mad_{c}": Quantile(_distance(c)) for c in columns}
     centred = join_on(rows, medians, heavy.keys, "inner")
-    return [medians, exact_quantiles(centred, heavy.keys, wanted, **bounds)]
+    return [medians, exact_quantiles(centred, heavy.keys, wanted, heavy.count)]

@@ -1,114 +1,97 @@
 """Exact quantiles of groups that are too large to sort in one task.
 
-A mergeable sketch with a guaranteed rank error brackets the wanted rank, and each further pass
-narrows the bracket some 200 times. When few values are left inside, a last pass counts those below
-it and sorts those within. Every pass is a partial aggregation: the values are never shuffled.
+A histogram shows which bucket holds the wanted rank. The next pass looks only into that bucket,
+with finer buckets or, once few values are left, with one bucket per value. Two passes usually
+suffice. Each is a partial aggregation, so only counts are shuffled.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimewatch.functions.values import rows_for
 from rimewatch.partitioning.heavy import max_group_rows
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
-from rimewatch.runtime import materialize
+from rimewatch.runtime import checkpoint
 
-_GRID_STEPS = 1000
-# The sketch errs by a quarter of a grid step at most.
-_SKETCH_ACCURACY = 4 * _GRID_STEPS
-# A bracket spans two steps, one more on either side for safety, and the sketch's error.
-_NARROWING = _GRID_STEPS // 5
+# The first pass knows no range, so it splits each power of two into this many buckets.
+_BUCKETS_PER_OCTAVE = 64
+# More than the octaves between 1 and the smallest double.
+_OCTAVES_BELOW_ONE = 1100
+_BUCKETS_PER_RANGE = 4096
 
 
 class Quantile(NamedTuple):
-    """The linearly interpolated quantile of a column's non-null values."""
+    """The linearly interpolated quantile of a column's values, which are finite or null."""
 
     value: Column
     fraction: float = 0.5
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], wanted: dict[str, Quantile], groups: int, largest: int
+    rows: DataFrame, keys: Sequence[str], wanted: dict[str, Quantile], groups: int
 ) -> DataFrame:
     """One row per group with a column for each wanted quantile; groups without values are absent.
 
-    ``groups`` and ``largest`` are upper bounds on the number of groups and on the rows in one.
-    ``rows`` is read several times, so it should be a scan or a materialized table.
+    ``groups`` bounds their number. ``rows`` is read once per pass and should be a stored table.
     """
-    by = (*keys, "_name")
-    values = rows.select(
-        *keys,
-        rows_for(
-            "_name",
-            list(wanted),
-            _value=lambda name: wanted[name].value.cast("double"),
-            _fraction=lambda name: F.lit(float(wanted[name].fraction)),
-        ),
-    ).where(F.col("_value").isNotNull())
-
-    bracketed = values.withColumns({"_low": F.lit(float("-inf")), "_high": F.lit(float("inf"))})
-    inside = largest
-    while inside > max_group_rows(rows.sparkSession):
-        brackets = broadcast_if_small(_narrow(bracketed, by), groups * len(wanted))
-        bracketed = join_on(values, brackets, by, "inner")
-        inside //= _NARROWING
-
-    found = _select(bracketed, by).groupBy(*keys)
-    columns = (F.max(F.when(F.col("_name") == n, F.col("_quantile"))).alias(n) for n in wanted)
-    return broadcast_if_small(materialize(found.agg(*columns)), groups)
-
-
-def table_quantiles(
-    rows: DataFrame, column: str, fractions: Sequence[float], row_count: int
-) -> list[float | None]:
-    """Exact quantiles of one column over a whole table; ``None`` if it has no values."""
-    wanted = {f"q{i}": Quantile(F.col(column), fraction) for i, fraction in enumerate(fractions)}
-    return list(exact_quantiles(rows, (), wanted, groups=1, largest=row_count).first())
-
-
-def _summarize(values: DataFrame, by: Sequence[str], summary) -> DataFrame:
-    """Per group: a summary of the values inside the bracket, and the wanted rank among them."""
-    value = F.col("_value")
-    inside = F.when((value > F.col("_low")) & (value < F.col("_high")), value)
-    rank = F.max("_fraction") * (F.count("*") - 1) - F.count_if(value <= F.col("_low"))
-    return values.groupBy(*by).agg(
-        F.max("_low").alias("_low"),
-        F.max("_high").alias("_high"),
-        rank.alias("_rank"),
-        F.count(inside).alias("_inside"),
-        summary(inside).alias("_summary"),
+    by, value, low, high = (*keys, "_which"), F.col("_value"), F.col("_low"), F.col("_high")
+    columns = F.array(*(quantile.value.cast("double") for quantile in wanted.values()))
+    values = rows.select(*keys, F.posexplode(columns).alias("_which", "_value"))
+    values = values.where(value.isNotNull())
+
+    octaves = F.log2(F.abs(value)) + _OCTAVES_BELOW_ONE
+    buckets = _histogram(values, by, F.signum(value) * F.ceil(octaves * _BUCKETS_PER_OCTAVE))
+    fraction = F.get(F.lit([float(quantile.fraction) for quantile in wanted.values()]), "_which")
+    rank = fraction * (F.sum("_count").over(Window.partitionBy(*by)) - 1)
+    searches = [checkpoint(_zoom(buckets.withColumn("_rank", rank), by))]
+
+    few_left = F.col("_count") <= max_group_rows(rows.sparkSession)
+    finer = F.when(few_left, value).otherwise(F.floor((value - low) / (high - low) * _BUCKETS_PER_RANGE))
+    while not (ranges := searches[-1].where(F.isnull("_quantile"))).isEmpty():
+        inside = join_on(values, broadcast_if_small(ranges, groups * len(wanted)), by, "inner")
+        buckets = _histogram(inside.where(value.between(low, high)), (*by, "_rank"), finer)
+        searches.append(checkpoint(_zoom(buckets, by)))
+
+    found = reduce(DataFrame.unionByName, searches).groupBy(*keys)
+    answers = (
+        F.max(F.when(F.col("_which") == which, F.col("_quantile"))).alias(name)
+        for which, name in enumerate(wanted)
     )
+    return broadcast_if_small(found.agg(*answers), groups) if keys else found.agg(*answers)
 
 
-def _pick(index: Column, size: Column | int) -> Column:
-    """The summary's entry at ``index``; the bracket's own ends stand beyond it."""
-    return (
-        F.when(index < 0, F.col("_low"))
-        .when(index < size, F.get("_summary", index.cast("int")))
-        .otherwise(F.col("_high"))
-    )
+def table_quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of one column over a whole table; ``None`` if it has no values."""
+    wanted = {f"q{i}": Quantile(F.col(column), fraction) for i, fraction in enumerate(fractions)}
+    return list(exact_quantiles(rows, (), wanted, groups=1).first())
 
 
-def _narrow(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    grid = F.expr(f"array({', '.join(f'{i / _GRID_STEPS}D' for i in range(_GRID_STEPS + 1))})")
-    sketched = _summarize(values, by, lambda v: F.percentile_approx(v, grid, _SKETCH_ACCURACY))
-    rank, steps_per_value = F.col("_rank"), F.try_divide(F.lit(_GRID_STEPS), F.col("_inside"))
-    below = F.least(F.floor(F.floor(rank) * steps_per_value) - 1, F.lit(_GRID_STEPS))
-    above = F.greatest(F.ceil((F.ceil(rank) + 1) * steps_per_value) + 1, F.lit(0))
-    return sketched.select(
-        *by,
-        F.coalesce(_pick(below, _GRID_STEPS + 1), "_low").alias("_low"),
-        F.coalesce(_pick(above, _GRID_STEPS + 1), "_high").alias("_high"),
+def _histogram(values: DataFrame, by: Sequence[str], bucket: Column) -> DataFrame:
+    return values.groupBy(*by, F.coalesce(bucket, F.lit(0.0)).alias("_bucket")).agg(
+        F.count("*").alias("_count"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
 
 
-def _select(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    listed = _summarize(values, by, lambda v: F.sort_array(F.collect_list(v)))
-    rank, inside = F.col("_rank"), F.col("_inside")
-    lower, upper = _pick(F.floor(rank), inside), _pick(F.ceil(rank), inside)
-    weight = rank - F.floor(rank)
-    between = F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)
-    return listed.select(*by, between.alias("_quantile"))
+def _zoom(buckets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per search: the bucket that holds its rank and the rank within it, or the quantile itself.
+
+    The quantile is known if that bucket has only one value, or if the rank falls between two.
+    """
+    rank, count, before = F.col("_rank"), F.col("_count"), F.col("_before")
+    below, above, weight = F.min("_high"), F.max("_low"), F.max(rank % 1)
+    quantile = F.when(below == above, below).when(below < above, (1 - weight) * below + weight * above)
+    return (
+        buckets.withColumn("_before", F.sum(count).over(Window.partitionBy(*by).orderBy("_bucket")) - count)
+        .where((before <= F.ceil(rank)) & (before + count > F.floor(rank)))
+        .groupBy(*by)
+        .agg(
+            F.min("_low").alias("_low"),
+            F.max("_high").alias("_high"),
+            F.sum(count).alias("_count"),
+            F.max(rank - before).alias("_rank"),
+            quantile.alias("_quantile"),
+        )
+    )

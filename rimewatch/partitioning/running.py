@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.moments import Scope, in_group, merged, moments_of, pooled
 from rimewatch.functions.values import record
-from rimewatch.partitioning.blocks import BLOCK, Blocks
+from rimewatch.partitioning.blocks import BLOCK, CUT, Blocks
 from rimewatch.partitioning.heavy import max_group_rows
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
 
@@ -74,12 +74,12 @@ def with_running(blocks: Blocks, **columns: Running) -> Blocks:
 
 def with_series_aggregates(blocks: Blocks, aggregates: dict[str, Column]) -> Blocks:
     """Give every row aggregates of its whole series: by window, or merged from its blocks."""
-    rows, uncut = blocks.without_borrowed().rows, F.col(BLOCK).isNull()
+    rows, uncut = blocks.without_borrowed().rows, ~F.col(CUT)
     block = Window.partitionBy(*blocks.partition)
     if not blocks.heavy:
         return blocks.with_rows(rows.withColumns({n: a.over(block) for n, a in aggregates.items()}))
     keys = blocks.spec.keys
-    totals = rows.where(~uncut).groupBy(*keys).agg(record(**aggregates).alias("_whole"))
+    totals = rows.where(CUT).groupBy(*keys).agg(record(**aggregates).alias("_whole"))
     totals = broadcast_if_small(totals, blocks.heavy.count * len(aggregates))
     columns = {
         name: F.when(uncut, aggregate.over(block)).otherwise(F.col("_whole")[name])
@@ -91,7 +91,7 @@ def with_series_aggregates(blocks: Blocks, aggregates: dict[str, Column]) -> Blo
 def _with_carries(blocks: Blocks, columns: dict[str, Running]) -> Blocks:
     """Give each row the summary of the blocks before (or after) its own, from one row per block."""
     totals = (
-        blocks.rows.where(F.col(BLOCK).isNotNull())
+        blocks.rows.where(CUT)
         .groupBy(*blocks.partition)
         .agg(*(r.summary.of_values(r.value, in_group).alias(name) for name, r in columns.items()))
     )

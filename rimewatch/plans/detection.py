@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimewatch.models import forest
-from rimewatch.models.forest import ForestSettings
+from rimewatch.models.forest import DETECTOR, Forest, ForestSettings
 from rimewatch.operators import evaluation
 from rimewatch.operators.labels import ACTUAL, FAULT_TYPES, attach_labels
 from rimewatch.operators.quality import load_summary
 from rimewatch.operators.verdicts import PREDICTED, REASONS, Rules, flag_rules, with_verdict
 from rimewatch.plans.loading import load_labels, load_readings
-from rimewatch.runtime import materialize, run_together
+from rimewatch.runtime import checkpoint, materialize, run_together
 from rimewatch.schema import (
     LABEL_SERIES,
     MEASUREMENTS,
@@ -42,14 +41,16 @@ class Detector:
         """All detectors, in the order in which a verdict names them."""
         rules = self.rules
         ahead = rules.quality_detectors + rules.drift_detectors
-        return [*ahead, forest.DETECTOR, *rules.spike_detectors]
+        return [*ahead, DETECTOR, *rules.spike_detectors]
 
 
 def detect(
     readings: DataFrame, spec: SeriesSpec = SENSOR_SERIES, detector: Detector = Detector()
 ) -> DataFrame:
     """The readings with every detector's flag, the forest's score and one explained verdict."""
-    flagged = flag_rules(forest.flag_outliers(readings, spec, detector.forest), spec, detector.rules)
+    forest = Forest.grow(readings, spec, detector.forest)
+    raw_scores = forest.raw_scores(flag_rules(readings, spec, detector.rules))
+    _, flagged = forest.calibrate(raw_scores, detector.forest.contamination)
     return with_verdict(flagged, detector.detectors)
 
 
@@ -88,27 +89,31 @@ def run_detection(
         require_columns(labels, (*label_spec.identity, ACTUAL, FAULT_TYPES), "labels")
 
     scored = detect(readings.select(*needed), spec, detector)
-    reports = {"load_summary": partial(load_summary, spec=spec)}
     if labels is not None:
         scored = attach_labels(scored, labels, label_spec)
-        reports |= {
-            "metrics": evaluation.binary_metrics,
-            "confusion_matrix": evaluation.confusion_table,
-            "class_report": evaluation.class_report,
-            "recall_by_type": evaluation.recall_by_type,
-            "false_positives": partial(evaluation.false_positives, spec=spec),
-            "chart_points": partial(evaluation.overlay_points, spec=spec),
-        }
-    results = materialize(result_table(scored, spec))
-
-    def write_report(name: str) -> None:
-        publisher(reports[name](results), output, name)
 
     _set_status(spark, output, "writing")
-    writes = [partial(write_results, results, output, publisher)]
-    stored, *_ = run_together(spark, writes + [partial(write_report, name) for name in reports])
+    results = write_results(result_table(scored, spec), output, publisher)
+    reports = build_reports(results, spec)
+    run_together(spark, (partial(publisher, rows, output, name) for name, rows in reports.items()))
     _set_status(spark, output, "complete", ["results", *reports])
-    return stored
+    return results
+
+
+def build_reports(results: DataFrame, spec: SeriesSpec = SENSOR_SERIES) -> dict[str, DataFrame]:
+    """The reports on a table of results, by name. All but the first need labels."""
+    reports = {"load_summary": load_summary(results, spec)}
+    if ACTUAL in results.columns:
+        counts = checkpoint(evaluation.confusion_counts(results))
+        reports |= {
+            "metrics": evaluation.with_metrics(counts),
+            "confusion_matrix": evaluation.confusion_table(counts),
+            "class_report": evaluation.class_report(counts),
+            "recall_by_type": evaluation.recall_by_type(results),
+            "false_positives": evaluation.false_positives(results, spec),
+            "chart_points": evaluation.overlay_points(results, spec),
+        }
+    return reports
 
 
 def _set_status(spark: SparkSession, output: str, status: str, tables: Sequence[str] = ()) -> None:

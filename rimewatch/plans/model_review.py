@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.values import any_of, flag
@@ -10,8 +10,9 @@ from rimewatch.models.forest import DETECTOR, RAW_SCORE, Forest
 from rimewatch.operators.labels import ACTUAL, mark_faults
 from rimewatch.operators.tuning import Candidate, compare
 from rimewatch.operators.verdicts import PREDICTED, detect_rules, fired
+from rimewatch.partitioning.quantiles import table_quantiles
 from rimewatch.plans.detection import Detector, detect
-from rimewatch.runtime import materialize, spread
+from rimewatch.runtime import checkpoint, materialize
 from rimewatch.schema import SENSOR_SERIES
 
 
@@ -45,8 +46,9 @@ def tune_contamination(
     The rate only moves the cut-off, so one forest and one scoring pass serve all of them.
     """
     forest = Forest.grow(readings, settings=detector.forest)
-    raw = materialize(forest.raw_scores(spread(readings, SENSOR_SERIES.order)))
-    cutoffs = forest.cutoffs(raw, [percentage / 100 for percentage in percentages])
+    needed = (*SENSOR_SERIES.instant, PREDICTED, RAW_SCORE)
+    raw = materialize(forest.raw_scores(detect_rules(readings, rules=detector.rules)).select(*needed))
+    cutoffs = table_quantiles(raw, RAW_SCORE, [percentage / 100 for percentage in percentages])
 
     def candidate(percentage: int, cutoff: float | None) -> Candidate:
         isolated = F.col(RAW_SCORE) < F.lit(cutoff)
@@ -57,7 +59,7 @@ def tune_contamination(
         }
         return Candidate(isolated | (F.col(PREDICTED) == 1), columns)
 
-    labelled = mark_faults(detect_rules(raw, rules=detector.rules), labels)
-    report = compare(labelled, list(map(candidate, percentages, cutoffs)))
-    place = F.row_number().over(Window.orderBy(F.desc("f1"), "contamination_pct"))
-    return report.withColumn("is_best", flag(place == 1))
+    candidates = list(map(candidate, percentages, cutoffs))
+    report = checkpoint(compare(mark_faults(raw, labels), candidates))
+    best = report.orderBy(F.desc("f1"), "contamination_pct").first()["contamination_pct"]
+    return report.withColumn("is_best", flag(F.col("contamination_pct") == best))

@@ -16,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -52,7 +53,18 @@ def new_work_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Later passes read only the columns they need, and the planner knows the table's true size.
+    """
+    spark = rows.sparkSession
+    path = new_work_folder(spark, "scratch")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` with less overhead, for summaries that are always read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -118,7 +118,8 @@ def check_lines(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .where((line_no == 1) | (text != ""))
     )
     cells = {field: F.col(f"_cell_{field.name}") for field in fields}
-    picked = {f"_cell_{f.name}": F.get(raw, F.col("_indexes")[i]) for i, f in enumerate(fields)}
+    unquoted = F.when(text.contains('"'), F.transform(raw, _unquote)).otherwise(raw)
+    picked = {f"_cell_{f.name}": F.get("_cells", F.col("_indexes")[i]) for i, f in enumerate(fields)}
     reason = (
         F.when(F.isnotnull("_file_fault") | (line_no == 1), F.col("_file_fault"))
         .when(F.array_join(raw, ",") != text, "bad_quoting")
@@ -130,8 +131,8 @@ def check_lines(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return (
         spread(lines, UPLOAD_SERIES.order, source=files)
         .withColumn("_raw", _split_fields(text))
+        .withColumn("_cells", unquoted)
         .withColumns(picked)
-        .withColumns({name: _unquote(F.col(name)) for name in picked})
         .withColumns({field.name: field.convert(cell) for field, cell in cells.items()})
         .withColumn("reason", reason)
         .select(

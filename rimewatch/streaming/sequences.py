@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rimewatch.functions import clock
-from rimewatch.functions.values import any_of, denoise, exceeds, null_non_finite, record
+from rimewatch.functions.values import denoise, exceeds, null_non_finite, record
 from rimewatch.operators.drift import DriftRule, add_slopes, drift_thresholds
 from rimewatch.operators.robust import robust_z
 from rimewatch.operators.rolling import (
@@ -87,7 +87,7 @@ class RowWindowAlerts(EventTimeJob):
         blocks = self._blocks(rows)
         outlived = F.lead("ts", self.reach).over(blocks.window) < horizon
         blocks = blocks.with_columns({"_in_tail": ~outlived.eqNullSafe(True)})
-        notable = self._with_findings(blocks).where("_in_tail OR _findings IS NOT NULL").persist()
+        notable = self._with_findings(blocks).where("_in_tail OR size(_findings) > 0").persist()
         try:
             settled = F.col("ts") < horizon
             self.table("alerts").write(self._alerts(notable.where(settled)), batch)
@@ -101,13 +101,12 @@ class RowWindowAlerts(EventTimeJob):
 
     def _with_findings(self, blocks: Blocks) -> DataFrame:
         blocks, detectors = self.examine(blocks)
-        is_news = ~F.col("judged") & any_of(fires for fires, _ in detectors)
-        findings = F.array(*(F.when(fires, alert) for fires, alert in detectors))
-        return blocks.to_rows().withColumn("_findings", F.when(is_news, findings))
+        findings = F.array_compact(F.array(*(F.when(fires, alert) for fires, alert in detectors)))
+        return blocks.to_rows().withColumn("_findings", F.when(~F.col("judged"), findings))
 
     @staticmethod
     def _alerts(rows: DataFrame) -> DataFrame:
-        return rows.select(*SENSOR_SERIES.identity, F.inline(F.array_compact("_findings")))
+        return rows.select(*SENSOR_SERIES.identity, F.inline("_findings"))
 
 
 @dataclass(frozen=True)
