@@ -78,7 +78,7 @@ def add_slopes(blocks: Blocks, rule: DriftRule) -> Blocks:
 
     def slope(channel: str) -> Column:
         back = [F.col(channel), *(F.lag(channel, k).over(window) for k in range(1, n))]
-        rises = ((n - 1 - 2 * k) * (back[k] - back[n - 1 - k]) for k in range(n // 2))
+        rises = ((n - 1 - 2 * k) * (back[k] - back[n - 1 - k]) for k in range((n + 1) // 2))
         return total(rises) / (n * (n * n - 1) / 6)
 
     return blocks.with_columns({rule.slope(channel): slope(channel) for channel in rule.channels})

@@ -62,10 +62,13 @@ def result_table(scored: DataFrame, spec: SeriesSpec = SENSOR_SERIES) -> DataFra
 
 
 def write_results(
-    results: DataFrame, folder: str, publisher: Publisher = csv_files.publish_csv
+    results: DataFrame,
+    folder: str,
+    spec: SeriesSpec = SENSOR_SERIES,
+    publisher: Publisher = csv_files.publish_csv,
 ) -> DataFrame:
-    """Publish the table ``results`` and read it back. No reasons are an empty text, never null."""
-    return publisher(results, folder, "results").fillna("", REASONS)
+    """Publish the table ``results`` and read it back. Empty keys and reasons do not turn null."""
+    return publisher(results, folder, "results").fillna("", [*spec.keys, REASONS])
 
 
 def run_detection(
@@ -93,7 +96,7 @@ def run_detection(
         scored = attach_labels(scored, labels, label_spec)
 
     _set_status(spark, output, "writing")
-    results = write_results(result_table(scored, spec), output, publisher)
+    results = write_results(result_table(scored, spec), output, spec, publisher)
     reports = build_reports(results, spec)
     run_together(spark, (partial(publisher, rows, output, name) for name, rows in reports.items()))
     _set_status(spark, output, "complete", ["results", *reports])

@@ -11,6 +11,11 @@ from rimewatch.partitioning.joins import join_on
 from rimewatch.schema import SENSOR_SERIES
 from rimewatch.sources.tables import BatchTable
 
+_VERDICT_SCHEMA = (
+    "reading_id bigint, sensor_id string, ts timestamp_ntz, load_date date, "
+    f"{PREDICTED} int, {REASONS} string"
+)
+
 
 @dataclass(frozen=True)
 class VerdictStore:
@@ -39,6 +44,8 @@ class VerdictStore:
 
     def read(self) -> DataFrame:
         """The current verdict on every reading received so far."""
+        if not self._verdicts.batches():
+            return self.spark.createDataFrame([], _VERDICT_SCHEMA)
         return self._verdicts.current(SENSOR_SERIES.order)
 
     def apply(self, load: DataFrame, load_date: date) -> None:
@@ -65,6 +72,4 @@ class VerdictStore:
         dates = {row[0] for row in readings.select(arrival_date).distinct().collect()}
         for load_date in sorted(dates - set(self.done_loads())):
             self.apply(readings.where(arrival_date == load_date), load_date)
-        if not self.done_loads():
-            self.apply(readings, date.min)
         return self.read()

@@ -25,6 +25,13 @@ DOOR_SENSITIVE_CHANNELS = (TEMPERATURE, HUMIDITY, CO2, POWER)
 WEAR_CHANNELS = (PRESSURE, VIBRATION)
 CHART_CHANNELS = (TEMPERATURE, PRESSURE, VIBRATION, POWER)
 
+READINGS_SCHEMA = (
+    "reading_id bigint, ts timestamp_ntz, sensor_id string, facility string, "
+    + "".join(f"{name} {'int' if name == DOOR else 'double'}, " for name in MEASUREMENTS)
+    + "received_at timestamp_ntz"
+)
+UPLOADS_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp_ntz, content string"
+
 
 @dataclass(frozen=True)
 class SeriesSpec:

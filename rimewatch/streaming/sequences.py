@@ -74,6 +74,10 @@ class RowWindowAlerts(EventTimeJob):
         )
         return super().writers(feed) | {"alerts": readings.writeStream.foreachBatch(self._advance)}
 
+    def has_begun(self) -> bool:
+        """Whether any batch was processed."""
+        return bool(self.table("alerts").batches())
+
     def result(self) -> DataFrame:
         """The stored alerts, and those on the latest rows as they stand now."""
         tails = self.table("tail")
