@@ -91,7 +91,7 @@ def neighbour_lists(
     def search_for_visitors(cell: pa.Table, visitors: pa.Table) -> pa.Table:
         if not len(cell) or not len(visitors):
             nobody = np.empty(0, np.int64)
-            return _match_table(nobody.astype(np.int32), nobody, Matches(nobody, nobody, np.empty(0)))
+            return _match_table(np.int32(nobody), nobody, Matches(nobody, nobody, np.empty(0)))
         cell = cell.sort_by("id")
         points, queries = (to_matrix(side[name] for name in columns) for side in (cell, visitors))
         matches = nearest(points, queries, k, visitors["_radius"].to_numpy())
@@ -112,9 +112,8 @@ def neighbour_lists(
     home = checkpoint(_by_cell(placed).applyInArrow(search_at_home, home_schema))
 
     residents = home.select("_cell", "id", *columns)
-    visitors = home.select(
-        F.col("_cell").alias("_home"), F.explode("_visits").alias("_cell"), "id", "_radius", *columns
-    )
+    trips = F.col("_cell").alias("_home"), F.explode("_visits").alias("_cell")
+    visitors = home.select(*trips, "id", "_radius", *columns)
     abroad = _by_cell(residents).cogroup(_by_cell(visitors))
     abroad = abroad.applyInArrow(search_for_visitors, _MATCH_SCHEMA)
     found = home.select(*abroad.columns).unionByName(abroad)

@@ -77,7 +77,7 @@ class Scaling:
             centred = _filled(name) - F.col(f"_scaling.{name}.mean")
             return F.when(F.isnotnull("_scaling"), share(centred, F.col(f"_scaling.{name}.std")))
 
-        rows = self.attach(readings).withColumns(dict(zip(self.columns, map(scaled, self.features))))
+        rows = self.attach(readings).withColumns({f"scaled_{f}": scaled(f) for f in self.features})
         return rows.withColumns({c: denoise(F.col(c)) for c in self.columns}).drop("_scaling")
 
 

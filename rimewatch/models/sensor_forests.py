@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimewatch.functions.values import flag
 from rimewatch.functions.arrays import in_tasks, to_matrix
+from rimewatch.functions.values import flag
 from rimewatch.models.forest import FLAG, SCORE, ForestSettings, grow_forests
 from rimewatch.models.scaling import Scaling
 from rimewatch.models.trees import Draws, Trees
@@ -77,7 +77,8 @@ def _score_in_slices(
     nodes = checkpoint(grow_forests(rows, spec.keys, spec.order, columns, settings))
     n_slices = F.ceil(F.col(GROUP_SIZE) / max_group_rows(rows.sparkSession))
     parts = rows.withColumn("_slice", F.pmod(F.xxhash64(*spec.order), n_slices))
-    copies = heavy.with_size(nodes).withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    copies = heavy.with_size(nodes).withColumn("_slice", every_slice)
     paired = in_tasks(parts, *group).cogroup(in_tasks(copies, *group))
     raw = materialize(paired.applyInArrow(score, _score_schema(rows, spec)))
 

@@ -91,7 +91,7 @@ def _clip_in_passes(
     by, value = (*heavy.keys, "channel"), F.col("value")
     values = materialize(heavy.inside(rows))
     values = values.unpivot(list(heavy.keys), list(channels), "channel", "value")
-    summary = (F.count(value).alias("n_kept"), F.avg(value).alias("mean"), F.std(value).alias("std"))
+    summary = F.count(value).alias("n_kept"), F.avg(value).alias("mean"), F.std(value).alias("std")
     start = {
         "n_values": F.col("n_kept"),
         "n_rounds": F.lit(0),

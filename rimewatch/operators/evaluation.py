@@ -76,8 +76,9 @@ def class_report(counts: DataFrame) -> DataFrame:
     support, nothing = normal["support"] + anomaly["support"], F.lit(None).cast("double")
 
     def average(of_normal: Column, of_anomaly: Column) -> Column:
+        weights = of_normal + of_anomaly
         means = {
-            name: share(of_normal * normal[name] + of_anomaly * anomaly[name], of_normal + of_anomaly)
+            name: share(of_normal * normal[name] + of_anomaly * anomaly[name], weights)
             for name in ("precision", "recall", "f1")
         }
         return record(**means, support=support)

@@ -24,10 +24,11 @@ def _slot_means(
     readings: DataFrame, spec: SeriesSpec, channels: Sequence[str], every: timedelta, *also: Column
 ) -> DataFrame:
     """The slots that hold readings, each with the number of the next such slot."""
+    means = (F.avg(finite(channel)).alias(channel) for channel in channels)
     slots = (
         spec.timed(readings)
         .groupBy(*spec.keys, clock.slot_number(F.col(spec.time), every).alias("_held"))
-        .agg(F.count("*").alias("n_readings"), *(F.avg(finite(c)).alias(c) for c in channels), *also)
+        .agg(F.count("*").alias("n_readings"), *means, *also)
     )
     following = F.lead("_held").over(Window.partitionBy(*spec.keys).orderBy("_held"))
     return slots.withColumn("_next_held", F.coalesce(following, F.col("_held") + 1))
@@ -87,7 +88,8 @@ def interpolate(
     def on_line(c: str) -> Column:
         start, origin = F.col(f"_from_{c}"), F.col(f"_from_slot_{c}")
         steps, span = F.col("_slot") - origin, F.col(f"_to_slot_{c}") - origin
-        return F.when(steps == 0, start).otherwise(start + (F.col(f"_to_{c}") - start) * steps / span)
+        rise = F.col(f"_to_{c}") - start
+        return F.when(steps == 0, start).otherwise(start + rise * steps / span)
 
     grid = _fill_pauses(slots, every).withColumns({c: on_line(c) for c in channels})
     values = (denoise(F.col(c)).alias(c) for c in channels)

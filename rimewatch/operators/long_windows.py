@@ -1,17 +1,18 @@
 """Z-scores for several long row windows at once.
 
 Spark aggregates a sliding frame anew for every row and window length, which is fine for eight rows
-but not for hundreds. Here Spark hands each bounded block to NumPy, which widens one window step by
-step and passes every wanted length on the way.
+but not for hundreds. Here Spark streams its sorted blocks through NumPy, which widens one window
+step by step and passes every wanted length on the way.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rimewatch.functions.arrays import in_tasks, to_matrix
+from rimewatch.functions.arrays import to_matrix
 from rimewatch.functions.values import null_non_finite
 from rimewatch.operators.rolling import ZScoreRule
 from rimewatch.partitioning.blocks import OWN, cut_into_blocks
@@ -23,41 +24,60 @@ def largest_zscores(
     windows: Sequence[int],
     spec: SeriesSpec = SENSOR_SERIES,
     channels: Sequence[str] = CHANNELS,
-    min_periods: int = 3,
 ) -> DataFrame:
     """Each reading's identity and, per centred window, its largest unsigned z as ``z_<window>``."""
-    rules = [ZScoreRule(window, min_periods=min_periods) for window in sorted(set(windows))]
-    offsets = {f"z_{rule.window}": rule.offsets for rule in rules}
-    identity = list(spec.identity)
-    in_order = [(name, "ascending") for name in (spec.time, *spec.order)]
+    rules = [ZScoreRule(window) for window in sorted(set(windows))]
+    identity, names = list(spec.identity), [f"z_{rule.window}" for rule in rules]
 
-    def score(block: pa.Table) -> pa.Table:
-        block = block.sort_by(in_order)
-        scores = _widen(to_matrix(block[c] for c in channels), offsets.values(), min_periods)
-        columns = [*block.select(identity).columns, *(pa.array(z, from_pandas=True) for z in scores)]
-        return pa.table(columns, names=[*identity, *offsets]).filter(block[OWN])
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, due in _with_context(batches, *rules[-1].reach):
+            block = rows["_opens_block"].to_numpy().cumsum()
+            scores = _widen(to_matrix(rows[channel] for channel in channels), block, rules)
+            columns = rows.select(identity).columns
+            columns += [pa.array(z, mask=np.isnan(z)) for z in scores]
+            yield from pa.table(columns, identity + names)[due].filter(rows[OWN][due]).to_batches()
 
     rows = null_non_finite(readings.select(*identity, *channels), channels)
-    schema = ", ".join([rows.select(identity).schema.toDDL(), *(f"{z} double" for z in offsets)])
+    schema = ", ".join([rows.select(identity).schema.toDDL(), *(f"{z} double" for z in names)])
     blocks = cut_into_blocks(rows, spec, *rules[-1].reach)
-    return in_tasks(blocks.rows, *blocks.partition).applyInArrow(score, schema)
+    return (
+        blocks.rows.withColumn("_opens_block", F.row_number().over(blocks.window) == 1)
+        .sortWithinPartitions(*blocks.partition, F.asc_nulls_last(spec.time), *spec.order)
+        .mapInArrow(score, schema)
+    )
 
 
-def _widen(values: np.ndarray, windows: Iterable[tuple[int, int]], min_periods: int) -> Iterator:
+def _with_context(
+    batches: Iterator[pa.RecordBatch], before: int, after: int
+) -> Iterator[tuple[pa.Table, slice]]:
+    """Overlapping stretches of the rows, each with the part whose windows it holds in full."""
+    held, done = [], 0
+    for batch in batches:
+        rows = pa.concat_tables([*held, pa.table(batch)])
+        ready = max(len(rows) - after, done)
+        yield rows, slice(done, ready)
+        held, done = [rows[max(ready - before, 0) :]], min(ready, before)
+    for rows in held:
+        yield rows, slice(done, None)
+
+
+def _widen(values: np.ndarray, block: np.ndarray, rules: list[ZScoreRule]) -> Iterator[np.ndarray]:
     """Sums run over distances from the tested value, so they are exactly 0 for equal values."""
     count, total, squares = (np.zeros(values.shape) for _ in range(3))
     added = set()
-    for first, last in windows:
+    for rule in rules:
+        first, last = rule.offsets
         for offset in sorted(set(range(first, last + 1)) - added):
             tested = slice(max(-offset, 0), max(len(values) - offset, 0))
             others = slice(max(offset, 0), max(len(values) + offset, 0))
             apart = values[others] - values[tested]
+            apart[np.flatnonzero(block[others] != block[tested])] = np.nan
             is_missing = np.isnan(apart)
             apart[is_missing] = 0
             count[tested] += ~is_missing
             total[tested] += apart
             squares[tested] += apart * apart
             added.add(offset)
-        n = np.where((count >= min_periods) & (squares > 0), count, np.nan)
+        n = np.where((count >= rule.min_periods) & (squares > 0), count, np.nan)
         z = np.abs(total / n) / np.sqrt((squares - total * total / n) / (n - 1))
         yield np.fmax.reduce(z, axis=1)

@@ -46,7 +46,8 @@ def classical_decomposition(
         _observations(grid, keys, channels)
         .withColumns({"trend": trend, "_index": F.row_number().over(in_order)})
         .withColumn("_phase_mean", F.avg(detrended).over(same_phase))
-        .withColumns({"seasonal": F.col("_phase_mean") - level, "_slots": F.max(index).over(series)})
+        .withColumn("seasonal", F.col("_phase_mean") - level)
+        .withColumn("_slots", F.max(index).over(series))
         .where(F.col("_slots") >= 2 * period)
         .select(
             *keys,

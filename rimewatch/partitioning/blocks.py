@@ -109,7 +109,8 @@ def _choose_cuts(
     """One row per heavy series, with its sorted array of ``_cuts``."""
     blocks = F.least(F.ceil(F.col(GROUP_SIZE) / block_rows), F.lit(MAX_BLOCKS_PER_SERIES))
     marks_per_block = max(_MIN_MARKS_PER_BLOCK, _OWN_ROWS_PER_BORROWED * (before + after))
-    is_mark = uniform_hash(F.lit("mark"), *spec.order) * F.col(GROUP_SIZE) < blocks * marks_per_block
+    rate = blocks * marks_per_block / F.col(GROUP_SIZE)
+    is_mark = uniform_hash(F.lit("mark"), *spec.order) < rate
     marks = rows.where(is_mark).select(*spec.keys, GROUP_SIZE, _place(spec).alias("_mark"))
 
     series = Window.partitionBy(*spec.keys)

@@ -49,7 +49,8 @@ def exact_quantiles(
     searches = [checkpoint(_zoom(buckets.withColumn("_rank", rank), by))]
 
     few_left = F.col("_count") <= max_group_rows(rows.sparkSession)
-    finer = F.when(few_left, value).otherwise(F.floor((value - low) / (high - low) * _BUCKETS_PER_RANGE))
+    part_of_range = F.floor((value - low) / (high - low) * _BUCKETS_PER_RANGE)
+    finer = F.when(few_left, value).otherwise(part_of_range)
     while not (ranges := searches[-1].where(F.isnull("_quantile"))).isEmpty():
         inside = join_on(values, broadcast_if_small(ranges, groups * len(wanted)), by, "inner")
         buckets = _histogram(inside.where(value.between(low, high)), (*by, "_rank"), finer)
@@ -82,9 +83,11 @@ def _zoom(buckets: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     rank, count, before = F.col("_rank"), F.col("_count"), F.col("_before")
     below, above, weight = F.min("_high"), F.max("_low"), F.max(rank % 1)
-    quantile = F.when(below == above, below).when(below < above, (1 - weight) * below + weight * above)
+    between = (1 - weight) * below + weight * above
+    quantile = F.when(below == above, below).when(below < above, between)
+    ascending = Window.partitionBy(*by).orderBy("_bucket")
     return (
-        buckets.withColumn("_before", F.sum(count).over(Window.partitionBy(*by).orderBy("_bucket")) - count)
+        buckets.withColumn("_before", F.sum(count).over(ascending) - count)
         .where((before <= F.ceil(rank)) & (before + count > F.floor(rank)))
         .groupBy(*by)
         .agg(

@@ -46,8 +46,8 @@ def tune_contamination(
     The rate only moves the cut-off, so one forest and one scoring pass serve all of them.
     """
     forest = Forest.grow(readings, settings=detector.forest)
-    needed = (*SENSOR_SERIES.instant, PREDICTED, RAW_SCORE)
-    raw = materialize(forest.raw_scores(detect_rules(readings, rules=detector.rules)).select(*needed))
+    raw = forest.raw_scores(detect_rules(readings, rules=detector.rules))
+    raw = materialize(raw.select(*SENSOR_SERIES.instant, PREDICTED, RAW_SCORE))
     cutoffs = table_quantiles(raw, RAW_SCORE, [percentage / 100 for percentage in percentages])
 
     def candidate(percentage: int, cutoff: float | None) -> Candidate:

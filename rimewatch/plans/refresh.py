@@ -54,7 +54,7 @@ class VerdictStore:
         if batch in done:
             return
         if done and batch < done[-1]:
-            raise ValueError(f"loads must come oldest first, but {load_date} came after a later one")
+            raise ValueError(f"loads must come oldest first, but {load_date} follows a later one")
 
         columns = (*SENSOR_SERIES.identity, *self.rules.columns)
         self._received.write(load.select(*columns, F.lit(load_date).alias("load_date")), batch)

@@ -18,7 +18,7 @@ from rimewatch.queries import (
     trends,
 )
 
-TOPICS = (detection, ingest, quality, outliers, baselines, trends, models, scoring, operations, live)
+TOPICS = detection, ingest, quality, outliers, baselines, trends, models, scoring, operations, live
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -19,7 +19,8 @@ WITH points AS MATERIALIZED (
     FROM ({SCALED_FEATURES})),
 edges AS MATERIALIZED (
     SELECT a.reading_id, b.reading_id AS neighbour, list_distance(a.point, b.point) AS distance,
-        row_number() OVER (PARTITION BY a.reading_id ORDER BY round(distance, 9), neighbour) AS place
+        row_number() OVER (
+            PARTITION BY a.reading_id ORDER BY round(distance, 9), neighbour) AS place
     FROM points a JOIN points b ON a.sensor_id = b.sensor_id
         AND a.ts::DATE IS NOT DISTINCT FROM b.ts::DATE AND a.reading_id <> b.reading_id
     QUALIFY place <= 20),

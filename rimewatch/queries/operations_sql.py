@@ -63,7 +63,8 @@ FROM (SELECT * EXCLUDE (facility) FROM {VERDICTS}) JOIN sensors USING (sensor_id
 LEFT JOIN (
     SELECT sensor_id, max(ended_at) AS last_repair_at FROM service_visits
     WHERE work_kind = 'repair' GROUP BY ALL) USING (sensor_id)
-WHERE ts > coalesce(last_repair_at, '-infinity') AND 1 IN (flag_pressure_drift, flag_vibration_drift)
+WHERE ts > coalesce(last_repair_at, '-infinity')
+    AND 1 IN (flag_pressure_drift, flag_vibration_drift)
 GROUP BY facility, sensor_id, last_repair_at QUALIFY priority <= 3"""
 
 SERVICE_FOLLOWUP = f"""

@@ -43,12 +43,14 @@ def evaluate_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled against predicted classes for the rule verdict."""
-    return evaluation.confusion_table(evaluation.confusion_counts(_scored_by_rules(spark, data_dir)))
+    counts = evaluation.confusion_counts(_scored_by_rules(spark, data_dir))
+    return evaluation.confusion_table(counts)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule verdict's precision, recall and F1 per class, their averages, and its accuracy."""
-    return evaluation.class_report(evaluation.confusion_counts(_scored_by_rules(spark, data_dir)))
+    counts = evaluation.confusion_counts(_scored_by_rules(spark, data_dir))
+    return evaluation.class_report(counts)
 
 
 def facility_detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def _by_detector(rows: str) -> str:
 LABELLED_VERDICTS = _labelled(VERDICTS)
 
 _FAULT_TYPES = f"""(
-    SELECT *, unnest(string_split(coalesce(nullif(anomaly_type, ''), 'unknown'), '|')) AS single_type
+    SELECT *, unnest(string_split(coalesce(nullif(anomaly_type, ''), 'unknown'), '|'))
+        AS single_type
     FROM {LABELLED_VERDICTS} WHERE is_anomaly = 1)"""
 
 LABELLED_READINGS = f"""
@@ -84,7 +85,8 @@ classes AS MATERIALIZED (
         if(hits = 0, 0, 2 * p * r / (p + r)) AS f, n / greatest(sum(n) OVER (), 1) AS w
     FROM counts)
 SELECT row_name, p AS "precision", r AS recall, f AS f1, n::BIGINT AS support FROM classes
-UNION ALL SELECT 'accuracy', NULL, NULL, sum(hits) / greatest(sum(n), 1), sum(n)::BIGINT FROM classes
+UNION ALL SELECT 'accuracy', NULL, NULL, sum(hits) / greatest(sum(n), 1), sum(n)::BIGINT
+    FROM classes
 UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(n)::BIGINT FROM classes
 UNION ALL SELECT 'weighted avg', sum(w * p), sum(w * r), sum(w * f), sum(n)::BIGINT FROM classes"""
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,22 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -82,11 +99,9 @@ def spread(rows: DataFrame, by: Sequence[str], source: DataFrame | None = None)
     """
     if rows.isStreaming:
         return rows
-    spark, source = rows.sparkSession, source or rows
-    size = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size >= spark.sparkContext.defaultParallelism * _BYTES_PER_SPLIT:
-        return rows
-    return rows.repartition(task_count(spark), *by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int((source or rows)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores, *by) if size < cores * _BYTES_PER_SPLIT else rows
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

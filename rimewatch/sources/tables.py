@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store rows as the table ``name`` in ``folder``, in place of earlier ones, and read it back."""
+    """Store rows as the table ``name`` in ``folder``, replacing earlier ones, and read it back."""
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -40,14 +40,15 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH}=*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
-        folders = (marker.getPath().getParent().getName() for marker in found or ())
-        return sorted(int(folder.removeprefix(f"{BATCH}=")) for folder in folders)
+        return self._complete("*")
+
+    def has(self, batch: int) -> bool:
+        """Whether one batch is complete, without listing the others."""
+        return bool(self._complete(batch))
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store one batch, unless it is already complete."""
-        if batch not in self.batches():
+        if not self.has(batch):
             rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch}")
 
     def append(self, rows: DataFrame) -> None:
@@ -65,6 +66,13 @@ class BatchTable:
         values = (F.max_by(name, BATCH).alias(name) for name in columns if name not in keys)
         return rows.groupBy(*keys).agg(*values).select(*columns)
 
+    def _complete(self, pattern: int | str) -> list[int]:
+        hadoop = self.spark._jvm.org.apache.hadoop
+        markers = hadoop.fs.Path(self.path, f"{BATCH}={pattern}/_SUCCESS")
+        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
+        folders = (marker.getPath().getParent().getName() for marker in found or ())
+        return sorted(int(folder.removeprefix(f"{BATCH}=")) for folder in folders)
+
     def _numbered(self, batches: Sequence[int] | None) -> DataFrame:
         folders = [f"{self.path}/{BATCH}={batch}" for batch in batches or self.batches()]
         if not folders:

@@ -119,7 +119,10 @@ def check_lines(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
     cells = {field: F.col(f"_cell_{field.name}") for field in fields}
     unquoted = F.when(text.contains('"'), F.transform(raw, _unquote)).otherwise(raw)
-    picked = {f"_cell_{f.name}": F.get("_cells", F.col("_indexes")[i]) for i, f in enumerate(fields)}
+    picked = {
+        f"_cell_{field.name}": F.get("_cells", F.get("_indexes", number))
+        for number, field in enumerate(fields)
+    }
     reason = (
         F.when(F.isnotnull("_file_fault") | (line_no == 1), F.col("_file_fault"))
         .when(F.array_join(raw, ",") != text, "bad_quoting")

@@ -36,8 +36,7 @@ from rimewatch.streaming.job import ARRIVAL, EventTimeJob, StreamJob
 
 def _after_tail(rows: DataFrame, tails: BatchTable, batch: int) -> DataFrame:
     """The rows, together with the tail that the previous batch left."""
-    earlier = [number for number in tails.batches() if number < batch]
-    return rows.unionByName(tails.read(earlier[-1:])) if earlier else rows
+    return rows.unionByName(tails.read([batch - 1])) if batch else rows
 
 
 def _latest(rows: DataFrame, column: str) -> Column:

@@ -1,7 +1,6 @@
-"""Small hand-written inputs and settings."""
+"""Small hand-written inputs."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import timedelta
 
 import pyarrow as pa
@@ -33,15 +32,3 @@ def series(spark: SparkSession, **columns: Sequence) -> DataFrame:
 def values(rows: DataFrame, column: str, order: str = "reading_id") -> list:
     """One column as a list."""
     return [row[column] for row in sorted(rows.collect(), key=lambda row: row[order])]
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    """Change session settings that are otherwise unset, for a while."""
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in changes:
-            spark.conf.unset(key)

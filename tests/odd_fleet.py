@@ -165,13 +165,14 @@ def _labels(readings: pd.DataFrame) -> pa.Table:
     labels = readings.sample(frac=1.5, replace=True, random_state=4, ignore_index=True)
     labels.loc[:20, "sensor_id"] = "RIG"
     is_fault = (labels[DOOR] == 1) | (labels[PRESSURE] < 24) | (random.random(len(labels)) < 0.1)
+    is_undecided = random.random(len(labels)) < 0.05
     types = ["leak", "leak|door", "leak|leak", "door|", " Door", "", None]
     return pa.table(
         {
             "label_id": random.permutation(len(labels)),
             "ts": pa.array(labels["ts"], _TIME),
             "sensor_id": labels["sensor_id"],
-            "is_anomaly": pa.array(is_fault.astype("int32"), mask=random.random(len(labels)) < 0.05),
+            "is_anomaly": pa.array(is_fault.astype("int32"), mask=is_undecided),
             "anomaly_type": pa.array(random.choice(types, len(labels)), _TEXT),
         }
     )
@@ -260,8 +261,8 @@ def _visits() -> pa.Table:
         end = start + int(random.integers(-3, 8)) * 15 * MINUTE if visit_id % 7 else None
         kind = ("repair", "inspection", "Repair", None)[visit_id % 4]
         rows.append((visit_id, sensor, start if visit_id % 11 else None, end, kind, "made up"))
-    times = {"started_at": _TIME, "ended_at": _TIME}
-    return _table(rows + rows[::5], visit_id=_ID, sensor_id=_TEXT, **times, work_kind=_TEXT, note=_TEXT)
+    work = {"started_at": _TIME, "ended_at": _TIME, "work_kind": _TEXT, "note": _TEXT}
+    return _table(rows + rows[::5], visit_id=_ID, sensor_id=_TEXT, **work)
 
 
 def write_odd_fleet(folder: Path) -> None:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rimewatch.operators import drift, episodes, quality, robust, rolling
+from rimewatch.operators.long_windows import largest_zscores
 from rimewatch.operators.rolling import SPIKE_RULE, ZScoreRule
 from rimewatch.operators.verdicts import Rules, detect_rules
-from rimewatch.schema import POWER, PRESSURE, TEMPERATURE, SeriesSpec
+from rimewatch.runtime import session_settings
+from rimewatch.schema import CHANNELS, POWER, PRESSURE, TEMPERATURE, SeriesSpec
 from tests.building import STEP, series, values
 from tests.comparing import assert_same_rows
 from tests.odd_fleet import START
@@ -29,7 +31,7 @@ def test_all_copies_of_a_timestamp_are_flagged_and_the_first_is_kept(spark):
 
 
 def test_nan_and_infinity_are_missing_but_the_door_is_not_checked(spark):
-    readings = series(spark, airflow_ms=[None, NAN, float("inf"), -999], door_status=[0, 0, 0, None])
+    readings = series(spark, airflow_ms=[None, NAN, np.inf, -999], door_status=[0, 0, 0, None])
     assert values(quality.flag_missing(readings), "flag_missing_data") == [1, 1, 1, 0]
 
 
@@ -42,6 +44,15 @@ def test_centred_windows_agree_with_pandas(spark, window):
     np.testing.assert_allclose(actual[["mean_temperature_c", "std_temperature_c"]], expected)
 
 
+@pytest.mark.parametrize("rows_per_batch", ["5", "10000"])
+def test_long_windows_agree_with_spark_frames(spark, odd_readings, tiny_groups, rows_per_batch):
+    largest = F.greatest(*(F.abs(f"z_{channel}") for channel in CHANNELS)).alias("z_21")
+    scores = rolling.rolling_zscore(odd_readings, rule=ZScoreRule(21))
+    expected = scores.select("reading_id", largest)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
+        assert_same_rows(largest_zscores(odd_readings, [4, 21]).select(expected.columns), expected)
+
+
 def test_a_spike_hides_in_its_own_window(spark):
     readings = series(spark, temperature_c=[0.1] * 10 + [50] + [0.1] * 10)
     with pytest.warns(UserWarning, match="never fire"):

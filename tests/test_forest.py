@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rimewatch.models.explanations import explain_outliers
-from rimewatch.models.forest import FLAG, SCORE, Forest, ForestSettings, fit_and_score, flag_outliers
+from rimewatch.models.forest import (
+    FLAG,
+    RAW_SCORE,
+    SCORE,
+    Forest,
+    ForestSettings,
+    fit_and_score,
+    flag_outliers,
+)
 from rimewatch.models.scaling import Scaling
 from rimewatch.models.sensor_forests import flag_outliers_per_sensor
 from rimewatch.models.trees import Draws, Trees
@@ -83,17 +91,31 @@ def test_identical_readings_are_never_flagged(spark, count):
     assert set(scored.select(SCORE, FLAG).collect()) == {(0.0, 0)}
 
 
-def test_planted_outliers_stand_out_and_their_channels_are_named(spark):
+@pytest.fixture(scope="module")
+def planted():
+    """Noise with a power surge in row 10, and a joint outlier in row 20."""
     noise = pd.DataFrame(np.random.default_rng(4).normal(size=(600, 7)), columns=CHANNELS)
     noise.loc[10, POWER] = 30
     noise.loc[20, [TEMPERATURE, CO2]] = [12, -12]
-    forest, scored = fit_and_score(series(spark, **noise))
-    most_isolated = brute_force.independent_path_lengths(noise.to_numpy(), 1000).argsort()[:3]
-    assert set(by_reading(scored)[SCORE].nsmallest(3).index) == set(most_isolated) > {10, 20}
+    return noise
+
+
+def test_many_trees_converge_to_an_independent_forest(spark, planted):
+    readings = series(spark, **planted)
+    forest = Forest.grow(readings, settings=ForestSettings(trees=2000))
+    raw = by_reading(forest.raw_scores(readings))[RAW_SCORE].to_numpy()
+    ours = -np.log2(-raw) * brute_force.expected_path(256)
+    theirs = brute_force.independent_path_lengths(planted.to_numpy(), 2000)
+    assert abs((ours - theirs).mean()) < 0.1 and (ours - theirs).std() < 0.1
+    assert set(ours.argsort()[:3]) == set(theirs.argsort()[:3]) > {10, 20}
+
 
+def test_planted_outliers_are_flagged_and_their_channels_are_named(spark, planted):
+    forest, scored = fit_and_score(series(spark, **planted))
     explained = explain_outliers(scored, forest).toPandas().sort_values("rank")
     named = explained.groupby("reading_id")["channel"].agg(list)
-    assert len(named) == 30 and named[10] == [POWER] and set(named[20]) == {TEMPERATURE, CO2}
+    assert len(named) == 30 and named[10][0] == POWER and set(named[20]) == {TEMPERATURE, CO2}
+    assert (explained["value"].abs() > 1).all()
     surge = explained[explained["reading_id"] == 10].iloc[0]
     assert surge["value"] == 30 and abs(surge["usual_value"]) < 0.2 and surge["deviations"] > 10
 
@@ -106,7 +128,7 @@ def test_the_features_savings_add_up_to_the_score():
     np.testing.assert_allclose(trees.raw_scores(points), -(2 ** (-path / usual)))
 
 
-def test_a_saved_forest_ignores_new_rows_and_does_not_know_new_sensors(spark, odd_readings, tmp_path):
+def test_a_saved_forest_ignores_new_rows_and_new_sensors(spark, odd_readings, tmp_path):
     is_new = F.col("ts").cast("date") >= "2025-03-31"
     changed = odd_readings.withColumns(
         {

@@ -114,7 +114,7 @@ def test_reviews_of_the_full_detector_agree_with_its_verdicts(spark, small_dir):
     assert list(rates.index[rates["is_best"] == 1]) == [rates["f1"].idxmax()]
 
 
-def test_backfill_does_not_depend_on_grouping_order_or_repeats(spark, odd_dir, odd_readings, tmp_path):
+def test_backfill_ignores_grouping_order_and_repeats(spark, odd_dir, odd_readings, tmp_path):
     files, history = read_table(spark, odd_dir, "reading_files"), History(spark, str(tmp_path))
     rival = files.where("file_id = 0").withColumns(
         {"file_id": F.lit(99).cast("long"), "content": F.regexp_replace("content", "Quay", "Pier")}
@@ -154,7 +154,8 @@ def test_triage_ranks_later_alarms_well_without_seeing_their_labels(spark, mediu
         SELECT reading_id, l.is_anomaly FROM {LABELLED_VERDICTS} v
         LEFT JOIN reading_labels l USING (label_id)
         WHERE predicted_anomaly = 1 AND v.ts >= '2025-04-01'"""
-    review, probability = by_reading(run_sql(sql, medium_dir))["is_anomaly"], by_reading(rated)[PROBABILITY]
+    review = by_reading(run_sql(sql, medium_dir))["is_anomaly"]
+    probability = by_reading(rated)[PROBABILITY]
     assert probability.index.equals(review.index) and probability.between(0, 1).all()
     faults, false_alarms = (probability[review == verdict].to_numpy() for verdict in (1, 0))
     area = (faults[:, None] > false_alarms).mean()
@@ -163,5 +164,7 @@ def test_triage_ranks_later_alarms_well_without_seeing_their_labels(spark, mediu
     quality = spark.read.parquet(f"{tmp_path}/triage_quality").first()
     assert quality[:3] == pytest.approx((len(faults), len(false_alarms), area), abs=0.002)
     is_later = F.col("ts").cast("date") >= "2025-04-01"
-    assert_same_rows(Triage.load(str(tmp_path)).rate(describe_alarms(readings).where(is_later)), rated)
-    assert_same_rows(triage_recent_alarms(readings, labels.where(~is_later), f"{tmp_path}/2"), rated)
+    later_alarms = describe_alarms(readings).where(is_later)
+    earlier_labels = labels.where(~is_later)
+    assert_same_rows(Triage.load(str(tmp_path)).rate(later_alarms), rated)
+    assert_same_rows(triage_recent_alarms(readings, earlier_labels, f"{tmp_path}/again"), rated)

@@ -13,8 +13,8 @@ from rimewatch.partitioning.heavy import GROUP_ROWS_SETTING, find_heavy_groups
 from rimewatch.partitioning.quantiles import Quantile, exact_quantiles, table_quantiles
 from rimewatch.partitioning.running import MAXIMUM, MINIMUM, Running, with_running
 from rimewatch.queries.detection_sql import RULE_VERDICTS
+from rimewatch.runtime import session_settings
 from rimewatch.schema import SENSOR_SERIES
-from tests.building import settings
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -34,7 +34,8 @@ def test_every_row_sees_its_true_neighbours(odd_readings, tiny_groups, before, a
     cut = cut_into_blocks(odd_readings, SENSOR_SERIES, before, after)
     actual = cut.with_columns(neighbours(cut.window)).to_rows()
     expected = odd_readings.withColumns(neighbours(whole_series()))
-    assert_same_rows(*(rows.select("reading_id", F.xxhash64("near")) for rows in (actual, expected)))
+    compared = ["reading_id", F.col("near").cast("string")]
+    assert_same_rows(actual.select(compared), expected.select(compared))
 
 
 @pytest.mark.parametrize("time", ["NULL", "'2025-03-29'", "timestamp_seconds(id % 977)"])
@@ -50,7 +51,7 @@ def test_sampled_cuts_bound_the_blocks_whatever_the_timestamps(spark, tiny_group
     assert sum(size[-1] for size in sizes) == 60_000
 
     def ends(window):
-        return {"a": F.lag("reading_id", 11).over(window), "b": F.lead("reading_id", 3).over(window)}
+        return {f"at_{n}": F.lead("reading_id", n).over(window) for n in (-11, 3)}
 
     expected = rows.withColumns(ends(whole_series()))
     assert_same_rows(cut.with_columns(ends(cut.window)).to_rows(), expected)
@@ -61,7 +62,8 @@ def test_results_hold_beyond_every_size_limit(odd_readings, odd_dir, tiny_groups
     monkeypatch.setattr(heavy, "_MAX_LOCAL_GROUPS", 1)
     monkeypatch.setattr(blocks, "MAX_BLOCKS_PER_SERIES", 3)
     expected = run_sql(RULE_VERDICTS, odd_dir)
-    with settings(odd_readings.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(odd_readings.sparkSession, no_broadcasts):
         assert_same_rows(detect_rules(odd_readings).select(expected.column_names), expected)
 
 

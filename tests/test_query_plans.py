@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from rimewatch.operators.labels import attach_labels
 from rimewatch.queries import baselines, detection, operations, outliers, quality, trends
-from rimewatch.runtime import CHECKPOINT_SETTING, materialize, shared_folder
-from tests.building import settings
+from rimewatch.runtime import CHECKPOINT_SETTING, materialize, session_settings, shared_folder
 
 
 @pytest.fixture
@@ -43,7 +42,8 @@ def test_queries_stay_in_the_jvm_and_shuffle_little(spark, small_dir, plan_of, q
 
 
 def test_scans_read_only_what_is_needed(spark, odd_dir, tiny_groups, plan_of):
-    scan = re.search(r"FileScan parquet \[(.*?)\].*", plan_of(quality.reporting_gaps(spark, odd_dir)))
+    plan = plan_of(quality.reporting_gaps(spark, odd_dir))
+    scan = re.search(r"FileScan parquet \[(.*?)\].*", plan)
     assert re.findall(r"(\w+)#", scan[1]) == ["reading_id", "ts", "sensor_id"]
     assert "PushedFilters: [IsNotNull(ts)]" in scan[0]
 
@@ -60,7 +60,7 @@ def test_the_label_join_splits_a_crowd_of_copies(spark, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     labels = rows("label_id", "id").selectExpr("*", "1 AS is_anomaly")
-    with settings(spark, like_a_cluster):
+    with session_settings(spark, like_a_cluster):
         labelled = attach_labels(rows("reading_id", "if(id % 3 = 0, 0, id)"), labels)
         assert len(labelled.toArrow()) == 90_000
         assert "skew=true" in plan_of(labelled)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rimewatch.operators.quality import keep_first
 from rimewatch.plans.loading import load_readings
+from rimewatch.runtime import session_settings
 from rimewatch.schema import MissingColumnsError
 from rimewatch.sources import csv_files
 from rimewatch.sources.tables import BatchTable, read_table
-from tests.building import series, settings
+from tests.building import series
 from tests.comparing import assert_same_rows
 from tests.odd_fleet import BAD_LINES, GOOD_LINES, HEADER, csv_line
 
@@ -28,7 +29,8 @@ def test_every_reject_is_quarantined_with_position_text_and_reason(spark, odd_di
     assert [row.line_no for row in loaded] == list(range(3, 3 + len(GOOD_LINES)))
     assert loaded[4].ts == datetime(2025, 3, 30, 2, 31, 0, 500_000)
     assert [row.facility for row in loaded[3:6]] == ["NaN", ' Dock "A", 冷蔵 ', "back\\slash\\"]
-    assert (loaded[6].temperature_c, loaded[6].humidity_pct, loaded[6].airflow_ms) == (None, None, 5)
+    last = loaded[6]
+    assert (last.temperature_c, last.humidity_pct, last.airflow_ms) == (None, None, 5)
 
 
 def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, tmp_path):
@@ -48,9 +50,10 @@ def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, tmp_path):
 
 def test_plain_csv_keeps_file_order_across_splits(spark, tmp_path):
     header = HEADER.replace("ts,", "timestamp,", 1).replace("_kwh", "_kWh")
-    lines = [csv_line(temperature_c=str(n), door_status="1.0", airflow_ms="NaN") for n in range(500)]
+    odd_fields = {"door_status": "1.0", "airflow_ms": "NaN"}
+    lines = [csv_line(temperature_c=str(number), **odd_fields) for number in range(500)]
     (tmp_path / "log.csv").write_text("\n".join([header, *lines]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         readings = csv_files.read_readings(spark, str(tmp_path / "log.csv"))
         ordered = readings.orderBy(*csv_files.CSV_SERIES.order).collect()
         first = keep_first(readings, csv_files.CSV_SERIES).first()
