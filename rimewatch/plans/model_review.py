@@ -7,34 +7,48 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.values import any_of, flag
 from rimewatch.models.forest import DETECTOR, RAW_SCORE, Forest
+from rimewatch.operators.evaluation import catches_by_type
 from rimewatch.operators.labels import ACTUAL, mark_faults
 from rimewatch.operators.tuning import Candidate, compare
-from rimewatch.operators.verdicts import PREDICTED, detect_rules, fired
+from rimewatch.operators.verdicts import PREDICTED, any_flag, detect_rules, fired, flag_columns
 from rimewatch.partitioning.quantiles import table_quantiles
 from rimewatch.plans.detection import Detector, detect
 from rimewatch.runtime import checkpoint, materialize
 from rimewatch.schema import SENSOR_SERIES
 
 
-def compare_approaches(
-    readings: DataFrame, labels: DataFrame, detector: Detector = Detector()
-) -> DataFrame:
-    """Score rule-based, statistical and learned detection apart, and all together."""
+def _approaches(detector: Detector) -> dict[str, list[str]]:
     rules = detector.rules
-    approaches = {
+    return {
         "rule_based": rules.quality_detectors,
         "statistical": rules.drift_detectors + rules.spike_detectors,
         "learned": [DETECTOR],
         "ensemble": detector.detectors,
     }
+
+
+def compare_approaches(
+    readings: DataFrame, labels: DataFrame, detector: Detector = Detector()
+) -> DataFrame:
+    """Score rule-based, statistical and learned detection apart, and all together."""
     anomalous = F.count_if(F.col(ACTUAL) == 1)
     candidates = [
         Candidate(any_of(map(fired, detectors)), {"approach": name, "n_anomalous": anomalous})
-        for name, detectors in approaches.items()
+        for name, detectors in _approaches(detector).items()
     ]
     return compare(mark_faults(detect(readings, detector=detector), labels), candidates)
 
 
+def catches_by_approach(
+    readings: DataFrame, labels: DataFrame, detector: Detector = Detector()
+) -> DataFrame:
+    """How many readings of each fault type each of those approaches catches."""
+    approaches = _approaches(detector)
+    flags = dict(zip(flag_columns(approaches), map(any_flag, approaches.values())))
+    scored = mark_faults(detect(readings, detector=detector).withColumns(flags), labels)
+    return catches_by_type(scored, list(approaches)).withColumnRenamed("detector", "approach")
+
+
 def tune_contamination(
     readings: DataFrame,
     labels: DataFrame,

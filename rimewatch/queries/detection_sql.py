@@ -1,5 +1,6 @@
 """The rule verdicts in SQL."""
 
+from rimewatch.queries.outliers_sql import SPIKES
 from rimewatch.queries.scoring_sql import LABELLED_VERDICTS
 from rimewatch.queries.shared_sql import RULE_NAMES, VERDICTS, each
 from rimewatch.schema import MEASUREMENTS
@@ -8,6 +9,13 @@ RULE_VERDICTS = f"""
 SELECT reading_id, sensor_id, ts, {each("flag_@", RULE_NAMES)}, predicted_anomaly, flagged_by
 FROM {VERDICTS}"""
 
+RULE_AND_SPIKE_VERDICTS = f"""
+SELECT reading_id, sensor_id, ts, if(spiking IS NULL, predicted_anomaly, 1) AS predicted_anomaly,
+    concat_ws(', ', nullif(flagged_by, ''),
+        {each("CASE WHEN '@' IN spiking THEN '@_zscore' END")}) AS flagged_by
+FROM {VERDICTS} LEFT JOIN (
+    SELECT reading_id, list(channel) AS spiking FROM ({SPIKES}) GROUP BY ALL) USING (reading_id)"""
+
 EXPORTED_RESULTS = f"""
 SELECT reading_id, sensor_id, nullif(facility, '') AS facility, ts, {each("@", MEASUREMENTS)},
     predicted_anomaly, flagged_by, is_anomaly, nullif(anomaly_type, '') AS anomaly_type

@@ -93,6 +93,11 @@ def approach_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_review.compare_approaches(*_readings_and_labels(spark, data_dir))
 
 
+def approach_catches_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which types of fault the quality rules, the drift statistics and the forest each catch."""
+    return model_review.catches_by_approach(*_readings_and_labels(spark, data_dir))
+
+
 def contamination_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full detector at five contamination rates, with the best F1 marked."""
     return model_review.tune_contamination(*_readings_and_labels(spark, data_dir))

@@ -101,9 +101,15 @@ def test_reviews_of_the_full_detector_agree_with_its_verdicts(spark, small_dir):
         "learned": "flag_isolation_forest",
         "ensemble": "flag_",
     }
+    by_type = scoring.approach_catches_by_type(spark, small_dir).toPandas()
+    caught = by_type.pivot(index="single_type", columns="approach", values="caught")
+    named = by_rules.loc[actual == 1, "anomaly_type"]
+    types = named.map(lambda names: (names or "unknown").split("|")).explode()
     for approach, pattern in flags.items():
         predicted = verdicts.filter(regex=pattern).max(axis=1)
         assert list(approaches.loc[approach, names]) == cells(actual, predicted)
+        expected = predicted[types.index].groupby(types.to_numpy()).sum()
+        assert caught[approach].to_dict() == expected.to_dict()
 
     rates = scoring.contamination_tuning(spark, small_dir).toPandas().set_index("contamination_pct")
     score = verdicts["isolation_forest_score"]

@@ -1,7 +1,11 @@
 """Every query that SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
+from rimewatch.partitioning.heavy import GROUP_ROWS_SETTING
 from rimewatch.queries import (
     baselines,
     baselines_sql,
@@ -24,10 +28,12 @@ from rimewatch.queries import (
     trends,
     trends_sql,
 )
+from rimewatch.runtime import session_settings
 from tests.comparing import assert_same_rows, run_sql
 
 SQL = {
     detection.detect_rule_anomalies: detection_sql.RULE_VERDICTS,
+    detection.detect_rule_and_spike_anomalies: detection_sql.RULE_AND_SPIKE_VERDICTS,
     detection.export_results_csv: detection_sql.EXPORTED_RESULTS,
     detection.incremental_verdict_refresh: detection_sql.VERDICTS_BY_LOAD,
     ingest.load_reading_files: ingest_sql.LOADED_READINGS,
@@ -100,13 +106,42 @@ SQL = {
 every_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
 
+@contextmanager
+def side_by_side(request, fixture: str, spark, data_dir: str, settings: dict[str, str]):
+    """Start the selected tests' queries together: on tiny tables one alone leaves cores idle."""
+
+    def run(query):
+        session = spark.newSession()
+        with session_settings(session, settings):
+            return query(session, data_dir).toArrow()
+
+    tests = (test for test in request.session.items if fixture in test.fixturenames)
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_dir):
+    with side_by_side(request, "sample_results", spark, small_dir, {}) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    tiny_groups = {GROUP_ROWS_SETTING: "150"}
+    with side_by_side(request, "odd_results", spark, odd_dir, tiny_groups) as results:
+        yield results
+
+
 @every_query
-def test_on_the_sample_fleet(spark, small_dir, query):
-    assert_same_rows(query(spark, small_dir), run_sql(SQL[query], small_dir))
+def test_on_the_sample_fleet(sample_results, small_dir, query):
+    assert_same_rows(sample_results[query].result(), run_sql(SQL[query], small_dir))
 
 
 @every_query
-def test_on_odd_rows_with_heavy_series(spark, odd_dir, tiny_groups, query):
+def test_on_odd_rows_with_heavy_series(odd_results, odd_dir, query):
     expected = run_sql(SQL[query], odd_dir)
     assert len(expected) > 0
-    assert_same_rows(query(spark, odd_dir), expected)
+    assert_same_rows(odd_results[query].result(), expected)
