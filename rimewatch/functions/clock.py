@@ -58,3 +58,8 @@ def slot_number(time: Column, length: timedelta) -> Column:
 def slot_start(number: Column, length: timedelta) -> Column:
     """The time at which a numbered slot starts."""
     return clock_time(_EPOCH) + interval(length) * number
+
+
+def floor(column: str, length: timedelta) -> Column:
+    """The start of the slot that holds the column's time."""
+    return slot_start(slot_number(F.col(column), length), length)

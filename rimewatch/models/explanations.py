@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rimewatch.functions.arrays import to_lists, to_matrix
 from rimewatch.functions.values import finite, record, share
 from rimewatch.models.forest import FLAG, SCORE, Forest
+from rimewatch.models.scaling import STATISTICS
 from rimewatch.models.trees import Trees
 from rimewatch.operators.verdicts import positives
 from rimewatch.schema import SENSOR_SERIES, SeriesSpec
@@ -36,7 +37,7 @@ def explain_outliers(
             contribution=share(saved[index], F.col("_all_saved")),
             feature=F.lit(name),
             value=finite(name).cast("double"),
-            usual_value=F.col(f"_scaling.{name}.median"),
+            usual_value=F.col(f"{STATISTICS}.{name}.median"),
             deviations=F.col(f"scaled_{name}"),
         )
         for index, name in enumerate(scaling.features)
@@ -44,7 +45,7 @@ def explain_outliers(
     ranked = F.posexplode(F.sort_array(F.array(*findings), asc=False))
     even_share = 1 / len(scaling.features)
     return (
-        scaling.attach(scaling.standardize(positives(scored, FLAG)))
+        scaling.standardize(positives(scored, FLAG), keep_statistics=True)
         .withColumn("_saved", cuts_saved(*scaling.columns))
         .withColumn("_all_saved", F.aggregate(saved, F.lit(0.0), lambda so_far, x: so_far + x))
         .select(*spec.identity, SCORE, ranked.alias("_index", "_finding"))

@@ -12,6 +12,10 @@ from rimewatch.partitioning.medians import median_table
 from rimewatch.runtime import checkpoint
 from rimewatch.schema import FEATURES, SENSOR_SERIES
 
+# The struct of a reading's group statistics, by feature; null for an unknown group.
+STATISTICS = "_scaling"
+_STATISTICS_PER_FEATURE = 3
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -59,30 +63,31 @@ class Scaling:
         """The columns that :meth:`standardize` adds."""
         return [f"scaled_{name}" for name in self.features]
 
-    def attach(self, readings: DataFrame) -> DataFrame:
-        """Add the group's statistics as the struct ``_scaling``; null for an unknown group."""
-        nested = self.table.select(*self.keys, F.struct(*self.features).alias("_scaling"))
-        cells = self.n_groups * 3 * len(self.features)
-        return join_on(readings, broadcast_if_small(nested, cells // 2), self.keys, "left")
-
     def impute(self, readings: DataFrame) -> DataFrame:
         """Add ``filled_<feature>``. The measurements themselves stay as they are."""
         filled = {f"filled_{name}": _filled(name) for name in self.features}
-        return self.attach(readings).withColumns(filled).drop("_scaling")
+        return self._attach(readings).withColumns(filled).drop(STATISTICS)
 
-    def standardize(self, readings: DataFrame) -> DataFrame:
+    def standardize(self, readings: DataFrame, keep_statistics: bool = False) -> DataFrame:
         """Add ``scaled_<feature>``: 0 if it never varied, and null only for unknown groups."""
+        scaled = {f"scaled_{name}": _scaled(name) for name in self.features}
+        rows = self._attach(readings).withColumns(scaled)
+        rows = rows.withColumns({name: denoise(F.col(name)) for name in self.columns})
+        return rows if keep_statistics else rows.drop(STATISTICS)
 
-        def scaled(name: str) -> Column:
-            centred = _filled(name) - F.col(f"_scaling.{name}.mean")
-            return F.when(F.isnotnull("_scaling"), share(centred, F.col(f"_scaling.{name}.std")))
-
-        rows = self.attach(readings).withColumns({f"scaled_{f}": scaled(f) for f in self.features})
-        return rows.withColumns({c: denoise(F.col(c)) for c in self.columns}).drop("_scaling")
+    def _attach(self, readings: DataFrame) -> DataFrame:
+        table = broadcast_if_small(self.table, self.n_groups * _STATISTICS_PER_FEATURE)
+        nested = table.select(*self.keys, F.struct(*self.features).alias(STATISTICS))
+        return join_on(readings, nested, self.keys, "left")
 
 
 def _filled(name: str) -> Column:
-    return F.coalesce(finite(name), F.col(f"_scaling.{name}.median"))
+    return F.coalesce(finite(name), F.col(f"{STATISTICS}.{name}.median"))
+
+
+def _scaled(name: str) -> Column:
+    fitted = F.col(f"{STATISTICS}.{name}")
+    return F.when(F.isnotnull(STATISTICS), share(_filled(name) - fitted["mean"], fitted["std"]))
 
 
 def _after_filling(name: str) -> Column:

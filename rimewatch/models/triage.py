@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimewatch.models.scaling import Scaling
@@ -22,6 +22,7 @@ from rimewatch.operators.verdicts import (
 )
 from rimewatch.runtime import materialize
 from rimewatch.schema import FEATURES, SENSOR_SERIES, SeriesSpec
+from rimewatch.sources.tables import make_room
 
 PROBABILITY = "fault_probability"
 
@@ -81,9 +82,9 @@ class Triage:
         learner = LogisticRegression(labelCol=ACTUAL, regParam=0.003, maxIter=30)
         return cls(learner.fit(examples.withColumn("features", array_to_vector("features"))))
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model under ``folder``."""
-        self.model.write().overwrite().save(f"{folder}/triage_model")
+        self.model.save(make_room(spark, folder, "triage_model"))
 
     @classmethod
     def load(cls, folder: str) -> "Triage":

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rimewatch.functions import clock
@@ -12,22 +12,14 @@ from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.schema import CHANNELS, DOOR, DOOR_SENSITIVE_CHANNELS, SENSOR_SERIES, SeriesSpec
 
 
-def _hourly_moments(readings: DataFrame, spec: SeriesSpec, channels: Sequence[str]) -> DataFrame:
-    """One row per series, clock hour and channel with values. Coarser periods pool these."""
-    hour = clock.slot_number(F.col(spec.time), clock.HOUR)
-    return (
-        null_non_finite(spec.timed(readings), channels)
-        .groupBy(*spec.keys, hour.alias("_hour"))
-        .agg(*(moments_of(F.col(channel)).alias(channel) for channel in channels))
-        .select(*spec.keys, "_hour", rows_for("channel", channels, _moments=F.col))
-        .where(F.col("_moments.n") > 0)
-    )
-
+def channel_moments(groups: GroupedData, channels: Sequence[str]) -> DataFrame:
+    """One row per group and channel that has values, with their ``moments``.
 
-def _pool(hours: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
-    anchor = F.max("_moments.mean").over(Window.partitionBy(*keys))
-    moments = pooled(F.col("_moments"), F.col("_anchor")).alias("_moments")
-    return hours.withColumn("_anchor", anchor).groupBy(*keys).agg(moments, *also)
+    The channels are aggregated side by side and only then become rows, which keeps shuffles small.
+    """
+    wide = groups.agg(*(moments_of(F.col(channel)).alias(channel) for channel in channels))
+    per_channel = wide.select("*", rows_for("channel", channels, moments=F.col))
+    return per_channel.drop(*channels).where(F.col("moments.n") > 0)
 
 
 def baseline_stats(
@@ -35,19 +27,12 @@ def baseline_stats(
 ) -> DataFrame:
     """Count, mean, deviation and range per series and channel, for every hour and every day."""
     lengths = {"hour": clock.HOUR, "day": clock.DAY}
-
-    def start(grain: str) -> Column:
-        return clock.slot_start(clock.slot_number(F.col(spec.time), lengths[grain]), lengths[grain])
-
-    period = ("grain", "period_start")
-    return (
-        null_non_finite(spec.timed(readings), channels)
-        .select(*spec.keys, *channels, rows_for("grain", list(lengths), period_start=start))
-        .groupBy(*spec.keys, *period)
-        .agg(*(moments_of(F.col(channel)).alias(channel) for channel in channels))
-        .select(*spec.keys, rows_for("channel", channels, _moments=F.col), *period)
-        .where(F.col("_moments.n") > 0)
-        .select(*spec.keys, "channel", *period, *statistics(F.col("_moments")))
+    periods = rows_for(
+        "grain", list(lengths), period_start=lambda grain: clock.floor(spec.time, lengths[grain])
+    )
+    rows = null_non_finite(spec.timed(readings), channels).select(*spec.keys, *channels, periods)
+    return channel_moments(rows.groupBy(*spec.keys, "grain", "period_start"), channels).select(
+        *spec.keys, "channel", "grain", "period_start", *statistics(F.col("moments"))
     )
 
 
@@ -55,11 +40,17 @@ def hour_of_day_profile(
     readings: DataFrame, spec: SeriesSpec = SENSOR_SERIES, channels: Sequence[str] = CHANNELS
 ) -> DataFrame:
     """The same statistics per hour of the day, pooled over the ``n_days`` that have values."""
-    keys = (*spec.keys, "channel", "hour_of_day")
-    hours = _hourly_moments(readings, spec, channels)
-    hours = hours.withColumn("hour_of_day", F.pmod("_hour", F.lit(24)).cast("int"))
-    profile = _pool(hours, keys, F.count("*").alias("n_days"))
-    return profile.select(*keys, "n_days", *statistics(F.col("_moments")))
+    keys, moments = (*spec.keys, "channel", "hour_of_day"), F.col("moments")
+    hours = null_non_finite(spec.timed(readings), channels).groupBy(
+        *spec.keys, F.col(spec.time).cast("date"), F.hour(spec.time).alias("hour_of_day")
+    )
+    return (
+        channel_moments(hours, channels)
+        .withColumn("_anchor", F.max(moments["mean"]).over(Window.partitionBy(*keys)))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_days"), pooled(moments, F.col("_anchor")).alias("moments"))
+        .select(*keys, "n_days", *statistics(moments))
+    )
 
 
 def context_correlation(

@@ -81,7 +81,8 @@ def add_slopes(blocks: Blocks, rule: DriftRule) -> Blocks:
         rises = ((n - 1 - 2 * k) * (back[k] - back[n - 1 - k]) for k in range((n + 1) // 2))
         return total(rises) / (n * (n * n - 1) / 6)
 
-    return blocks.with_columns({rule.slope(channel): slope(channel) for channel in rule.channels})
+    blocks = blocks.with_columns({rule.slope(channel): slope(channel) for channel in rule.channels})
+    return blocks.with_columns({name: denoise(F.col(name)) for name in rule.slopes})
 
 
 def add_drift_scores(blocks: Blocks, rule: DriftRule) -> Blocks:
@@ -112,7 +113,7 @@ def drift_scores(
 ) -> DataFrame:
     """Add ``slope_<name>`` and ``robust_z_<name>``, which says how unusual that slope is."""
     rows = add_drift_scores(drift_blocks(readings, spec, rule), rule).to_rows()
-    return rows.withColumns({name: denoise(F.col(name)) for name in rule.slopes + rule.scores})
+    return rows.withColumns({name: denoise(F.col(name)) for name in rule.scores})
 
 
 def flag_drift(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from rimewatch.functions import clock
 from rimewatch.functions.values import (
     any_of,
-    denoise,
     exceeds,
     finite,
     flag,
@@ -137,7 +136,7 @@ def sustained_drifts(
         "start_ts",
         "end_ts",
         "n_readings",
-        denoise(peak).alias("peak_slope"),
+        peak.alias("peak_slope"),
     )
 
 

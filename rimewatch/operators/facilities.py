@@ -29,7 +29,7 @@ def daily_report(
         .groupBy(*line, *spec.keys)
         .agg(F.sum("_readings").alias("_readings"), F.sum("_flagged").alias("_flagged"))
     )
-    # The fleet has a line even on a day off.
+    # The fleet has a line even if there are no readings.
     empty_fleet = verdicts.sparkSession.sql("SELECT 'fleet' AS scope, 0L _readings, 0L _flagged")
     return (
         sensor_lines.unionByName(empty_fleet, allowMissingColumns=True)
@@ -53,11 +53,10 @@ def site_wide_events(
     min_affected: int = 2,
 ) -> DataFrame:
     """Slots in which most of a site's sensors break a limit: an outage, not a faulty probe."""
-    slot = clock.slot_start(clock.slot_number(F.col(spec.time), every), every)
     affected = F.col("n_affected")
     return (
         flag_out_of_range(readings.dropna(subset=[spec.time, site]), limits)
-        .groupBy(site, slot.alias("slot_start"), *spec.keys)
+        .groupBy(site, clock.floor(spec.time, every).alias("slot_start"), *spec.keys)
         .agg(F.max("flag_out_of_range").alias("_affected"))
         .groupBy(site, "slot_start")
         .agg(F.count("*").alias("n_sensors"), F.sum("_affected").alias("n_affected"))

@@ -35,16 +35,15 @@ class Limits:
             tightest.append(F.min(F.when(applies, F.col("high_limit"))).alias(f"high_{channel}"))
 
         general = ranges.where(F.isnull("zone_kind")).agg(*tightest).first().asDict()
-        by_zone = ranges.groupBy("zone_kind").agg(*tightest)
-        by_sensor = self.sensors.select("sensor_id", "zone_kind").join(by_zone, "zone_kind")
-        by_sensor = broadcast_if_small(by_sensor, self.sensors.count())
+        by_zone = broadcast_if_small(ranges.groupBy("zone_kind").agg(*tightest), ranges.count())
+        zones = broadcast_if_small(self.sensors.select("sensor_id", "zone_kind"))
         bounds = {
             name: (F.greatest if name.startswith("low_") else F.least)(name, F.lit(bound))
             for name, bound in general.items()
             if bound is not None
         }
-        readings = null_non_finite(readings, channels)
-        return join_on(readings, by_sensor, ["sensor_id"], "left").withColumns(bounds)
+        zoned = join_on(null_non_finite(readings, channels), zones, ["sensor_id"], "left")
+        return zoned.join(by_zone, "zone_kind", "left").withColumns(bounds)
 
 
 def is_low(channel: str) -> Column:

@@ -14,7 +14,7 @@ from rimewatch.partitioning.blocks import CUT, Blocks
 from rimewatch.partitioning.heavy import HeavyGroups, find_heavy_groups
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.partitioning.quantiles import Quantile, exact_quantiles
-from rimewatch.runtime import materialize
+from rimewatch.runtime import checkpoint, materialize
 
 
 def median_table(
@@ -26,7 +26,7 @@ def median_table(
 ) -> DataFrame:
     """One row per group. The aggregates in ``also`` are computed on the way."""
     rows = rows.select(*keys, *columns)
-    aggregates = [*(F.count(c).alias(f"n_{c}") for c in columns), *also]
+    aggregates = [*_counts(columns), *also]
     heavy = find_heavy_groups(rows, keys)
     light = heavy.outside(rows) if heavy else rows
 
@@ -39,12 +39,8 @@ def median_table(
     table = table.drop(*columns)
     if heavy is None:
         return table
-
     heavy_rows = materialize(heavy.inside(rows))
-    heavy_table = heavy_rows.groupBy(*keys).agg(*aggregates)
-    for statistic in _heavy_statistics(heavy_rows, heavy, columns, with_mad):
-        heavy_table = join_on(heavy_table, statistic, keys, "left")
-    return table.unionByName(heavy_table)
+    return table.unionByName(_heavy_table(heavy_rows, heavy, columns, aggregates, with_mad))
 
 
 def with_median_mad(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -65,6 +61,19 @@ def with_series_median_mad(blocks: Blocks, columns: Sequence[str]) -> Blocks:
     return blocks.with_rows(result)
 
 
+def windowed_median_mad(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """:func:`with_median_mad` for groups that are known to be light."""
+    group = Window.partitionBy(*keys)
+    counts = {f"n_{c}": F.count(c).over(group) for c in columns}
+    medians = {f"median_{c}": F.median(c).over(group) for c in columns}
+    mads = {f"mad_{c}": F.median(_distance(c)).over(group) for c in columns}
+    return rows.withColumns(counts | medians).withColumns(mads)
+
+
+def _counts(columns: Sequence[str]) -> list[Column]:
+    return [F.count(column).alias(f"n_{column}") for column in columns]
+
+
 def _middle(column: str) -> Column:
     """The median of a sorted array."""
     size = F.size(column)
@@ -80,32 +89,26 @@ def _distance(column: str) -> Column:
     return F.abs(F.col(column) - F.col(f"median_{column}"))
 
 
-def windowed_median_mad(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """:func:`with_median_mad` for groups that are known to be light."""
-    group = Window.partitionBy(*keys)
-    counts = {f"n_{c}": F.count(c).over(group) for c in columns}
-    medians = {f"median_{c}": F.median(c).over(group) for c in columns}
-    mads = {f"mad_{c}": F.median(_distance(c)).over(group) for c in columns}
-    return rows.withColumns(counts | medians).withColumns(mads)
-
-
 def _by_counting(rows: DataFrame, heavy: HeavyGroups, columns: Sequence[str]) -> DataFrame:
     rows = materialize(rows)
-    counts = rows.groupBy(*heavy.keys).agg(*(F.count(c).alias(f"n_{c}") for c in columns))
-    statistics = _heavy_statistics(rows, heavy, columns, with_mad=True)
-    for table in (broadcast_if_small(counts, heavy.count), *statistics):
-        rows = join_on(rows, table, heavy.keys, "left")
-    return rows
+    table = _heavy_table(rows, heavy, columns, _counts(columns), with_mad=True)
+    return join_on(rows, broadcast_if_small(table, heavy.count), heavy.keys, "inner")
 
 
-def _heavy_statistics(
-    rows: DataFrame, heavy: HeavyGroups, columns: Sequence[str], with_mad: bool
-) -> list[DataFrame]:
-    """The table of medians, and that of MADs if asked for."""
+def _heavy_table(
+    rows: DataFrame,
+    heavy: HeavyGroups,
+    columns: Sequence[str],
+    aggregates: Sequence[Column],
+    with_mad: bool,
+) -> DataFrame:
+    """One row per heavy group. ``rows`` is read several times."""
+    keys = heavy.keys
     wanted = {f"median_{c}": Quantile(F.col(c)) for c in columns}
-    medians = exact_quantiles(rows, heavy.keys, wanted, heavy.count)
-    if not with_mad:
-        return [medians]
-    wanted = {f"mad_{c}": Quantile(_distance(c)) for c in columns}
-    centred = join_on(rows, medians, heavy.keys, "inner")
-    return [medians, exact_quantiles(centred, heavy.keys, wanted, heavy.count)]
+    medians = exact_quantiles(rows, keys, wanted, heavy.count)
+    table = join_on(rows.groupBy(*keys).agg(*aggregates), medians, keys, "left")
+    if with_mad:
+        wanted = {f"mad_{c}": Quantile(_distance(c)) for c in columns}
+        mads = exact_quantiles(join_on(rows, medians, keys, "inner"), keys, wanted, heavy.count)
+        table = join_on(table, mads, keys, "left")
+    return checkpoint(table)

@@ -48,7 +48,7 @@ def triage_recent_alarms(
     triage = Triage.fit(reviewed(alarms, ~recent), rules)
     rated = triage.rate(alarms.where(recent))
     writes = (
-        lambda: triage.save(output),
+        lambda: triage.save(readings.sparkSession, output),
         lambda: publish(triage_quality(reviewed(rated, recent)), output, "triage_quality"),
     )
     run_together(readings.sparkSession, writes)

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch"
+REPLACED = "_replaced"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,10 +21,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _hadoop_path(spark: SparkSession, location: str):
+    """A path on any file system that Spark can reach, and that file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def make_room(spark: SparkSession, folder: str, name: str) -> str:
+    """The path for the output ``name``, free to be written.
+
+    What lay there before is kept under ``_replaced``, which Spark's readers skip. A mistyped
+    location or a failed run therefore never costs data.
+    """
+    target, files = _hadoop_path(spark, f"{folder}/{name}")
+    if files.exists(target):
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        kept, _ = _hadoop_path(spark, f"{folder}/{REPLACED}/{name}-{stamp}")
+        if not (files.mkdirs(kept.getParent()) and files.rename(target, kept)):
+            raise OSError(f"cannot set the earlier {folder}/{name} aside")
+    return f"{folder}/{name}"
+
+
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store rows as the table ``name`` in ``folder``, replacing earlier ones, and read it back."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    path = make_room(rows.sparkSession, folder, name)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -49,7 +72,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store one batch, unless it is already complete."""
         if not self.has(batch):
-            rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch}")
+            rows.write.parquet(make_room(self.spark, self.path, f"{BATCH}={batch}"))
 
     def append(self, rows: DataFrame) -> None:
         """Store rows as the next batch."""
@@ -67,10 +90,9 @@ class BatchTable:
         return rows.groupBy(*keys).agg(*values).select(*columns)
 
     def _complete(self, pattern: int | str) -> list[int]:
-        hadoop = self.spark._jvm.org.apache.hadoop
-        markers = hadoop.fs.Path(self.path, f"{BATCH}={pattern}/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
-        folders = (marker.getPath().getParent().getName() for marker in found or ())
+        markers, files = _hadoop_path(self.spark, f"{self.path}/{BATCH}={pattern}/_SUCCESS")
+        found = files.globStatus(markers) or ()
+        folders = (marker.getPath().getParent().getName() for marker in found)
         return sorted(int(folder.removeprefix(f"{BATCH}=")) for folder in folders)
 
     def _numbered(self, batches: Sequence[int] | None) -> DataFrame:

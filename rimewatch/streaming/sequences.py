@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rimewatch.functions import clock
-from rimewatch.functions.values import denoise, exceeds, null_non_finite, record
+from rimewatch.functions.values import exceeds, null_non_finite, record
 from rimewatch.operators.drift import DriftRule, add_slopes, drift_thresholds
 from rimewatch.operators.robust import robust_z
 from rimewatch.operators.rolling import (
@@ -77,11 +77,12 @@ class RowWindowAlerts(EventTimeJob):
         """Whether any batch was processed."""
         return bool(self.table("alerts").batches())
 
-    def result(self) -> DataFrame:
-        """The stored alerts, and those on the latest rows as they stand now."""
+    def stored(self) -> DataFrame:
+        return self.table("alerts").read()
+
+    def pending(self) -> DataFrame:
         tails = self.table("tail")
-        unjudged = self._with_findings(self._blocks(tails.read(tails.batches()[-1:])))
-        return self.table("alerts").read().unionByName(self._alerts(unjudged))
+        return self._alerts(self._with_findings(self._blocks(tails.read(tails.batches()[-1:]))))
 
     def _advance(self, arrivals: DataFrame, batch: int) -> None:
         tails = self.table("tail")
@@ -151,7 +152,9 @@ class DriftAlerts(RowWindowAlerts):
     def fit(self, history: DataFrame) -> DataFrame:
         """Store the table ``thresholds``, learned from the history's on-time readings."""
         thresholds = drift_thresholds(history.where(self.is_on_time()), rule=self.rule)
-        return publish(thresholds, self.folder, "thresholds")
+        by_sensor = thresholds.groupBy("sensor_id").pivot("channel", self.columns)
+        fitted = by_sensor.agg(F.max("median_slope").alias("median"), F.max("mad").alias("mad"))
+        return publish(fitted, self.folder, "thresholds")
 
     @property
     def columns(self) -> Sequence[str]:
@@ -162,17 +165,14 @@ class DriftAlerts(RowWindowAlerts):
         return self.rule.window - 1
 
     def examine(self, blocks: Blocks) -> tuple[Blocks, list[tuple[Column, Column]]]:
-        thresholds = self.spark.read.parquet(f"{self.folder}/thresholds")
-        by_sensor = thresholds.groupBy("sensor_id").pivot("channel", self.columns)
-        by_sensor = by_sensor.agg(F.max("median_slope").alias("median"), F.max("mad").alias("mad"))
-        by_sensor = broadcast_if_small(by_sensor, thresholds.count())
-        rows = join_on(add_slopes(blocks, self.rule).rows, by_sensor, ["sensor_id"], "left")
+        fitted = broadcast_if_small(self.spark.read.parquet(f"{self.folder}/thresholds"))
+        rows = join_on(add_slopes(blocks, self.rule).rows, fitted, ["sensor_id"], "left")
 
         def detector(channel: str) -> tuple[Column, Column]:
             slope = F.col(self.rule.slope(channel))
             score = robust_z(slope, F.col(f"{channel}_median"), F.col(f"{channel}_mad"))
             fires = exceeds(F.abs(score), self.rule.threshold)
-            alert = record(channel=F.lit(channel), slope=denoise(slope), robust_z=score)
+            alert = record(channel=F.lit(channel), slope=slope, robust_z=score)
             return fires if self.wanted is None else fires & self.wanted, alert
 
         return blocks.with_rows(rows), list(map(detector, self.columns))
@@ -187,7 +187,7 @@ class SilenceAlerts(StreamJob):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"alerts": feed.select("sensor_id", ARRIVAL).writeStream.foreachBatch(self._advance)}
 
-    def result(self) -> DataFrame:
+    def stored(self) -> DataFrame:
         return self.table("alerts").current(["sensor_id", "last_heard_at"])
 
     def _advance(self, arrivals: DataFrame, batch: int) -> None:

@@ -28,7 +28,7 @@ class FileIngest(StreamJob):
         finally:
             lines.unpersist()
 
-    def result(self) -> DataFrame:
+    def stored(self) -> DataFrame:
         return self.table("readings").read()
 
 
@@ -41,7 +41,7 @@ class ThresholdAlerts(StreamJob):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"alerts": self.append_to("alerts", threshold_alerts(feed, self.limits))}
 
-    def result(self) -> DataFrame:
+    def stored(self) -> DataFrame:
         return self.appended("alerts")
 
 
@@ -58,5 +58,5 @@ class ForestScoring(StreamJob):
         scores = scored.select(*SENSOR_SERIES.identity, SCORE, FLAG)
         return {"scores": self.append_to("scores", scores)}
 
-    def result(self) -> DataFrame:
+    def stored(self) -> DataFrame:
         return self.appended("scores")

@@ -175,3 +175,9 @@ def test_heavy_sensors_get_their_own_forests_too(spark, odd_dir, features, tiny_
 def test_a_forest_too_large_to_hand_to_every_task_is_refused():
     with pytest.raises(ValueError, match="nodes"):
         ForestSettings(sample_size=1_000_000)
+
+
+def test_a_forest_without_a_cutoff_refuses_to_judge(odd_readings):
+    forest = Forest.grow(odd_readings, settings=ForestSettings(trees=1))
+    with pytest.raises(ValueError, match="calibrate"):
+        forest.score(odd_readings)

@@ -10,7 +10,7 @@ from rimewatch.plans.loading import load_readings
 from rimewatch.runtime import session_settings
 from rimewatch.schema import MissingColumnsError
 from rimewatch.sources import csv_files
-from rimewatch.sources.tables import BatchTable, read_table
+from rimewatch.sources.tables import REPLACED, BatchTable, read_table
 from tests.building import series
 from tests.comparing import assert_same_rows
 from tests.odd_fleet import BAD_LINES, GOOD_LINES, HEADER, csv_line
@@ -44,6 +44,7 @@ def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, tmp_path):
     csv_files.publish_csv(rows.limit(2), str(tmp_path), "export")
     assert sorted(csv_files.publish_csv(rows, str(tmp_path), "export").collect()) == rows.collect()
     text = "".join(file.read_text() for file in (tmp_path / "export").glob("*.csv"))
+    assert len(list((tmp_path / REPLACED).glob("export-*"))) == 1
     assert text.startswith("reading_id,ts,")
     assert "\n0,2025-03-30 02:30:00,unit," in text and "\n7,,unit,,," in text
 
