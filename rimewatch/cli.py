@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -78,7 +79,11 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--contamination", type=float, default=ForestSettings.contamination)
         options.add_argument("--seed", type=int, default=ForestSettings.seed)
     command("score", _score, readings="Parquet readings", model="a saved model", output="folder")
-    command("refresh", _refresh, readings="Parquet readings", output="folder of the verdicts")
+
+    refresh = command("refresh", _refresh, readings="Parquet readings", output="the verdicts")
+    refresh.add_argument(
+        "--through", type=date.fromisoformat, default=date.max, help="the last day that is complete"
+    )
 
     backfill = command("backfill", _backfill, uploads="table of files", output="the history")
     backfill.add_argument("--readings", help="Parquet readings to start a new history from")
@@ -127,7 +132,7 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Bring the stored rule verdicts up to date with the daily loads."""
     store = VerdictStore(spark, arguments.output)
-    store.catch_up(spark.read.parquet(arguments.readings))
+    store.catch_up(spark.read.parquet(arguments.readings), arguments.through)
     print(f"{len(store.done_loads())} loads are done.")
 
 

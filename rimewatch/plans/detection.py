@@ -1,6 +1,6 @@
 """The full detector, and the job that runs it, scores it and publishes results and reports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -23,7 +23,7 @@ from rimewatch.schema import (
     require_columns,
 )
 from rimewatch.sources import csv_files
-from rimewatch.sources.tables import publish
+from rimewatch.sources.tables import make_room, publish
 
 # Stores rows under a name in a folder and reads them back.
 Publisher = Callable[[DataFrame, str, str], DataFrame]
@@ -82,8 +82,8 @@ def run_detection(
 ) -> DataFrame:
     """Detect, score against the labels if there are any, and publish everything under ``output``.
 
-    Every table replaces its predecessor, and ``run_status`` reads ``complete`` only once all are
-    written. A run that was stopped is simply started again. Returns the results as stored.
+    Every table replaces its predecessor, and ``manifest``, which lists them, exists only once all
+    are written. A run that was stopped is simply started again. Returns the results as stored.
     """
     spark = readings.sparkSession
     needed = (*spec.identity, "facility", *MEASUREMENTS)
@@ -95,11 +95,12 @@ def run_detection(
     if labels is not None:
         scored = attach_labels(scored, labels, label_spec)
 
-    _set_status(spark, output, "writing")
+    make_room(spark, output, "manifest")
     results = write_results(result_table(scored, spec), output, spec, publisher)
     reports = build_reports(results, spec)
     run_together(spark, (partial(publisher, rows, output, name) for name, rows in reports.items()))
-    _set_status(spark, output, "complete", ["results", *reports])
+    tables = F.explode(F.lit(["results", *reports])).alias("table")
+    publisher(spark.range(1, numPartitions=1).select(tables), output, "manifest")
     return results
 
 
@@ -119,11 +120,6 @@ def build_reports(results: DataFrame, spec: SeriesSpec = SENSOR_SERIES) -> dict[
     return reports
 
 
-def _set_status(spark: SparkSession, output: str, status: str, tables: Sequence[str] = ()) -> None:
-    columns = F.lit(status).alias("status"), F.lit(", ".join(tables)).alias("tables")
-    publish(spark.range(1, numPartitions=1).select(*columns), output, "run_status")
-
-
 def run_on_tables(
     spark: SparkSession,
     readings_path: str,

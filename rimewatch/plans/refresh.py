@@ -50,7 +50,7 @@ class VerdictStore:
 
     def apply(self, load: DataFrame, load_date: date) -> None:
         """Take in one day's readings. Applying a load again changes nothing."""
-        done, batch = self._verdicts.batches(), int(load_date.strftime("%Y%m%d"))
+        done, batch = self._verdicts.batches(), _batch(load_date)
         if batch in done:
             return
         if done and batch < done[-1]:
@@ -66,10 +66,20 @@ class VerdictStore:
         revised = verdicts.select(*SENSOR_SERIES.identity, "load_date", PREDICTED, REASONS)
         self._verdicts.write(revised, batch)
 
-    def catch_up(self, readings: DataFrame) -> DataFrame:
-        """Apply the loads that are not done yet, one per date of arrival, and return the table."""
-        arrival_date = F.col("received_at").cast("date")
-        dates = {row[0] for row in readings.select(arrival_date).distinct().collect()}
-        for load_date in sorted(dates - set(self.done_loads())):
-            self.apply(readings.where(arrival_date == load_date), load_date)
+    def catch_up(self, readings: DataFrame, through: date = date.max) -> DataFrame:
+        """Apply the loads that are not done yet, one per date of arrival, and return the table.
+
+        A day is applied only once, so it must be over: ``through`` holds back later ones.
+        """
+        arrival_date, done = F.col("received_at").cast("date"), self.done_loads()
+        sizes = dict(readings.groupBy(arrival_date).count().collect())
+        if done and sizes.get(done[-1], 0) > self._received.read([_batch(done[-1])]).count():
+            raise ValueError(f"the load of {done[-1]} has grown since it was applied")
+        for load_date in sorted(sizes.keys() - done):
+            if load_date <= through:
+                self.apply(readings.where(arrival_date == load_date), load_date)
         return self.read()
+
+
+def _batch(load_date: date) -> int:
+    return int(f"{load_date:%Y%m%d}")

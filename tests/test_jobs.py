@@ -45,13 +45,14 @@ def test_a_stopped_run_is_completed_by_running_it_again(spark, odd_dir, odd_read
         return spark.read.parquet(f"{tmp_path}/{name}").toPandas()
 
     some, labels = odd_readings.where("sensor_id = 'faulty'"), inputs.labels(spark, odd_dir)
+    publish(spark.range(1), str(tmp_path), "manifest")
     with pytest.raises(InterruptedError):
         run_detection(some, labels, str(tmp_path), publisher=stop_at_charts)
-    assert list(stored("run_status")["status"]) == ["writing"]
+    assert not (tmp_path / "manifest").exists()
 
     paths = (table_path(odd_dir, name) for name in ("readings", "reading_labels"))
     results = run_on_tables(spark, *paths, str(tmp_path))
-    assert list(stored("run_status")["status"]) == ["complete"]
+    assert {*stored("manifest")["table"], "manifest"} == {p.name for p in tmp_path.glob("[a-z]*")}
     assert_rules_plus_forest(results, run_sql(f"FROM {LABELLED_VERDICTS}", odd_dir))
 
     rows = stored("results")
@@ -137,7 +138,7 @@ def test_a_refresh_resumes_and_writes_only_what_changed(spark, odd_dir, odd_read
     store, arrival = VerdictStore(spark, str(tmp_path)), F.col("received_at").cast("date")
     assert store.read().isEmpty()
     so_far = """WITH readings AS (FROM main.readings WHERE received_at < '2025-03-31')"""
-    verdicts = store.catch_up(odd_readings.where(arrival < date(2025, 3, 31)))
+    verdicts = store.catch_up(odd_readings, through=date(2025, 3, 30))
     assert_same_rows(verdicts, run_sql(so_far + VERDICTS_BY_LOAD, odd_dir))
 
     (tmp_path / "verdicts" / "batch=20250330" / "_SUCCESS").unlink()
@@ -151,6 +152,8 @@ def test_a_refresh_resumes_and_writes_only_what_changed(spark, odd_dir, odd_read
     assert previous.notna().any() and (previous != written["flagged_by"]).all()
     with pytest.raises(ValueError, match="oldest first"):
         store.apply(odd_readings, date(2025, 1, 1))
+    with pytest.raises(ValueError, match="has grown"):
+        store.catch_up(odd_readings.unionByName(odd_readings))
 
 
 def test_triage_ranks_later_alarms_well_without_seeing_their_labels(spark, medium_dir, tmp_path):
