@@ -1,14 +1,19 @@
-"""Joins on keys that may be null, and broadcasts behind a size check."""
+"""Joins on keys that may be null or hot, and broadcasts behind a size check."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rimewatch.functions.values import all_of
+from rimewatch.functions.values import all_of, total
+from rimewatch.runtime import task_count
 
-# About 64 MB of numbers and short keys.
-MAX_BROADCAST_CELLS = 4_000_000
+MAX_BROADCAST_BYTES = 64_000_000
+
+# What a number or a short key takes in a hash table.
+_BYTES_PER_CELL = 16
+_SALT = "_salt"
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -18,11 +23,55 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        return total(_bytes_of(value[field.name], field.dataType) for field in kind)
+    content = nothing = F.lit(0).cast("long")
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType))
+    return F.coalesce(content, nothing) + _BYTES_PER_CELL
+
+
+def is_small(table: DataFrame, row_count: int | None = None) -> bool:
+    """Whether a table may be broadcast.
+
+    Its bytes are measured, unless it holds only numbers and short keys in ``row_count`` rows.
+    """
+    if row_count is None:
+        size = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
+    else:
+        size = row_count * len(table.columns) * _BYTES_PER_CELL
+    return size <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Hint a broadcast if the table is small; it is counted unless a bound is given.
+    """Hint a broadcast if the table :func:`is_small`.
 
     A larger table is joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    if row_count is None:
-        row_count = table.count()
-    return F.broadcast(table) if row_count * len(table.columns) <= MAX_BROADCAST_CELLS else table
+    return F.broadcast(table) if is_small(table, row_count) else table
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """:func:`join_on` that deals the rows of each key over all tasks, by the column ``spread_by``.
+
+    A row of ``table`` is copied only to the salts with which its key occurs, so rare keys cost
+    nothing extra. The keys of ``rows`` are read twice.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), task_count(rows.sparkSession))
+    salted = rows.withColumn(_SALT, salt)
+    copies = join_on(salted.select(*keys, _SALT).distinct(), table, keys, "inner")
+    return join_on(salted, copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join a stored table by broadcast if it :func:`is_small`, or else by :func:`salted_join`."""
+    if is_small(table):
+        return join_on(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, spread_by, how)

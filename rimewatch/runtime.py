@@ -1,10 +1,11 @@
 """Sessions, the shared work folder and lineage cuts."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ SESSION_DEFAULTS = {
 }
 
 _BYTES_PER_SPLIT = 8 * 2**20
+_ROWS_PER_TASK = 1_000_000
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -69,15 +71,39 @@ def new_work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/rimewatch/{job}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, location: str):
+    """A path on any file system that Spark can reach, and that file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _store(rows: DataFrame) -> tuple[DataFrame, Callable[[], object]]:
+    """The rows as a new table in the shared folder, and a function that removes this table."""
+    spark = rows.sparkSession
+    location = new_work_folder(spark, "scratch")
+    rows.write.parquet(location)
+    path, files = hadoop_path(spark, location)
+    files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(location), lambda: files.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Later passes read only the columns they need, and the planner knows the table's true size.
+    The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = new_work_folder(spark, "scratch")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows)[0]
+
+
+class Scratch(ExitStack):
+    """A ``with`` block for intermediate tables, which are removed as soon as it is left."""
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize`, until the end of the block."""
+        table, remove = _store(rows)
+        self.callback(remove)
+        return table
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -86,10 +112,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that is bound by computing and must not be coalesced by size."""
+def task_count(spark: SparkSession, row_count: int = 0) -> int:
+    """Partitions for a stage that is bound by computing and must not be coalesced by size.
+
+    They occupy all cores and grow with the rows, however few executors are up at the moment.
+    """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    needed = math.ceil(row_count / _ROWS_PER_TASK)
+    return max(configured, spark.sparkContext.defaultParallelism, needed)
 
 
 def spread(rows: DataFrame, by: Sequence[str], source: DataFrame | None = None) -> DataFrame:

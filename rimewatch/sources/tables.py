@@ -7,6 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimewatch.runtime import hadoop_path
+
 BATCH = "batch"
 REPLACED = "_replaced"
 
@@ -21,22 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _hadoop_path(spark: SparkSession, location: str):
-    """A path on any file system that Spark can reach, and that file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
 def make_room(spark: SparkSession, folder: str, name: str) -> str:
     """The path for the output ``name``, free to be written.
 
     What lay there before is kept under ``_replaced``, which Spark's readers skip. A mistyped
     location or a failed run therefore never costs data.
     """
-    target, files = _hadoop_path(spark, f"{folder}/{name}")
+    target, files = hadoop_path(spark, f"{folder}/{name}")
     if files.exists(target):
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-        kept, _ = _hadoop_path(spark, f"{folder}/{REPLACED}/{name}-{stamp}")
+        kept, _ = hadoop_path(spark, f"{folder}/{REPLACED}/{name}-{stamp}")
         if not (files.mkdirs(kept.getParent()) and files.rename(target, kept)):
             raise OSError(f"cannot set the earlier {folder}/{name} aside")
     return f"{folder}/{name}"
@@ -90,7 +86,7 @@ class BatchTable:
         return rows.groupBy(*keys).agg(*values).select(*columns)
 
     def _complete(self, pattern: int | str) -> list[int]:
-        markers, files = _hadoop_path(self.spark, f"{self.path}/{BATCH}={pattern}/_SUCCESS")
+        markers, files = hadoop_path(self.spark, f"{self.path}/{BATCH}={pattern}/_SUCCESS")
         found = files.globStatus(markers) or ()
         folders = (marker.getPath().getParent().getName() for marker in found)
         return sorted(int(folder.removeprefix(f"{BATCH}=")) for folder in folders)

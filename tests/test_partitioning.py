@@ -58,7 +58,7 @@ def test_sampled_cuts_bound_the_blocks_whatever_the_timestamps(spark, tiny_group
 
 
 def test_results_hold_beyond_every_size_limit(odd_readings, odd_dir, tiny_groups, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(heavy, "_MAX_LOCAL_GROUPS", 1)
     monkeypatch.setattr(blocks, "MAX_BLOCKS_PER_SERIES", 3)
     expected = run_sql(RULE_VERDICTS, odd_dir)
