@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -96,15 +96,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows)[0]
 
 
-class Scratch(ExitStack):
+class Scratch(AbstractContextManager):
     """A ``with`` block for intermediate tables, which are removed as soon as it is left."""
 
+    def __init__(self) -> None:
+        self._removers: dict[DataFrame, Callable[[], object]] = {}
+
     def store(self, rows: DataFrame) -> DataFrame:
         """:func:`materialize`, until the end of the block."""
         table, remove = _store(rows)
-        self.callback(remove)
+        self._removers[table] = remove
         return table
 
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that :meth:`store` returned, before the block ends."""
+        self._removers.pop(table)()
+
+    def __exit__(self, *error: object) -> None:
+        for table in list(self._removers):
+            self.release(table)
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """:func:`materialize` with less overhead, for summaries that are always read whole."""
