@@ -156,13 +156,13 @@ def _uncrowded(members: DataFrame, settings: SimHash, scratch: Scratch) -> Itera
     blocks = settings.max_distance + 1
     # More distinct fingerprints than this vary in enough bits to fill every block.
     limit = max(settings.max_bucket, 2**settings.max_distance)
-    varying, zero = F.col("varying"), F.lit(0).cast("long")
+    varying = F.col("varying")
     single_bits = F.lit((np.int64(1) << np.arange(_BITS)).tolist()).cast("array<long>")
     bits = F.filter(single_bits, lambda bit: varying.bitwiseAND(bit) != 0)
 
     def finer_mask(block: int) -> Column:
         dealt = F.filter(bits, lambda _, place: place % blocks == block)
-        return F.aggregate(dealt, zero, lambda a, b: a.bitwiseOR(b)).bitwiseOR(F.bitwise_not(varying))
+        return F.aggregate(dealt, F.bitwise_not(varying), lambda mask, bit: mask.bitwiseOR(bit))
 
     spread = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     while True:

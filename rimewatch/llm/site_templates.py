@@ -43,7 +43,8 @@ def _hosted(pages: DataFrame) -> DataFrame:
 
 
 def _parsed(rows: pa.RecordBatch) -> Iterator[Page]:
-    return (Page((markup or b"").decode("utf-8-sig", "replace")) for markup in rows["html"].tolist())
+    for markup in rows["html"].to_pylist():
+        yield Page((markup or b"").decode("utf-8-sig", "replace"))
 
 
 def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,7 +47,7 @@ def token_count(spark: SparkSession, ranks_path: str, column: str = "text") -> C
     lines = map(bytes.split, read_vocabulary(spark, ranks_path).splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = spark.sparkContext.broadcast(
-        tiktoken.Encoding("lengths", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     )
 
     @F.arrow_udf("long")

@@ -12,6 +12,7 @@ from typing import BinaryIO, NamedTuple, Self
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 RECORD_END = b"\r\n\r\n"
 
@@ -134,7 +135,7 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").load(location).select("path", "content")
-    return files.mapInArrow(split, "path string, record_no long, record binary, file_problem string")
+    return files.mapInArrow(split, from_arrow_schema(schema))
 
 
 def write_warc(records: DataFrame, folder: str, compress: bool = True) -> None:
