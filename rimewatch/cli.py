@@ -2,13 +2,14 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from rimewatch.models.forest import Forest, ForestSettings
 from rimewatch.operators.drift import DriftRule
-from rimewatch.operators.rolling import SPIKE_RULE, ZScoreRule
+from rimewatch.operators.rolling import SPIKE_RULE, FlatlineRule, ZScoreRule
 from rimewatch.operators.verdicts import Rules, positives
 from rimewatch.plans import detection
 from rimewatch.plans.backfill import History
@@ -21,6 +22,7 @@ from rimewatch.schema import READINGS_SCHEMA, UPLOADS_SCHEMA, MissingColumnsErro
 from rimewatch.sources.csv_files import publish_csv
 from rimewatch.sources.tables import publish
 from rimewatch.streaming import aggregates, sequences, stateless
+from rimewatch.streaming.detection import LiveDetection
 from rimewatch.streaming.feed import read_feed
 from rimewatch.streaming.job import StreamJob
 
@@ -40,7 +42,9 @@ _STREAMS = {
     "spike-alerts": sequences.FlatlineSpikeAlerts,
     "drift-alerts": sequences.DriftAlerts,
     "silence-alerts": sequences.SilenceAlerts,
+    "detection": LiveDetection,
 }
+_FILES_PER_BATCH = 1000
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -72,17 +76,23 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, readings="the readings", output="folder for results and reports")
     run.add_argument("--labels", help="labels to score the verdicts against")
     run.add_argument("--input-format", choices=_RUNS, default="parquet")
+    run.add_argument("--zscore-window", type=int, default=ZScoreRule.window)
+    run.add_argument("--zscore-threshold", type=float, default=ZScoreRule.threshold)
+    run.add_argument("--flatline-window", type=int, default=FlatlineRule.window)
+    run.add_argument("--drift-window", type=int, default=DriftRule.window)
     run.add_argument("--drift-threshold", type=float, default=DriftRule.threshold)
     run.add_argument("--spikes", action="store_true", help="also use z-scores that can fire")
+    run.add_argument("--scores", action="store_true", help="publish the scores behind the flags")
     fit = command("fit", _fit, readings="Parquet readings", model="folder for the model")
     for options in (run, fit):
+        options.add_argument("--trees", type=int, default=ForestSettings.trees)
         options.add_argument("--contamination", type=float, default=ForestSettings.contamination)
         options.add_argument("--seed", type=int, default=ForestSettings.seed)
     command("score", _score, readings="Parquet readings", model="a saved model", output="folder")
 
     refresh = command("refresh", _refresh, readings="Parquet readings", output="the verdicts")
     refresh.add_argument(
-        "--through", type=date.fromisoformat, default=date.max, help="the last day that is complete"
+        "--through", type=date.fromisoformat, default=date.max, help="the last day to take in"
     )
 
     backfill = command("backfill", _backfill, uploads="table of files", output="the history")
@@ -95,26 +105,40 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, feed="folder that Parquet files land in", output="folder")
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--data", help="the fleet's tables, for limits or to fit drift thresholds")
-    stream.add_argument("--model", help="a saved model, for forest-scoring")
+    stream.add_argument("--data", help="the fleet's tables, for limits or as history to fit on")
+    stream.add_argument("--model", help="the model's folder, for forest-scoring and detection")
+    stream.add_argument("--files-per-batch", type=int, default=_FILES_PER_BATCH)
+    stream.add_argument("--batch-rows", type=int, default=0, help="rows to size the state for")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser
 
 
 def _forest_settings(arguments: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(contamination=arguments.contamination, seed=arguments.seed)
+    return ForestSettings(
+        trees=arguments.trees, contamination=arguments.contamination, seed=arguments.seed
+    )
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run all detectors and publish results and reports."""
+    window = arguments.zscore_window
+    zscore = ZScoreRule(window, min_periods=min(ZScoreRule.min_periods, window))
+    if arguments.spikes:
+        zscore = replace(SPIKE_RULE, window=window, min_periods=window)
     rules = Rules(
-        drift=DriftRule(threshold=arguments.drift_threshold),
-        zscore=SPIKE_RULE if arguments.spikes else ZScoreRule(),
+        flatline=FlatlineRule(window=arguments.flatline_window),
+        drift=DriftRule(window=arguments.drift_window, threshold=arguments.drift_threshold),
+        zscore=replace(zscore, threshold=arguments.zscore_threshold),
     )
-    detector = detection.Detector(rules, _forest_settings(arguments))
+    detector = detection.Detector(rules, _forest_settings(arguments), arguments.scores)
     run = _RUNS[arguments.input_format]
     results = run(spark, arguments.readings, arguments.labels, arguments.output, detector)
     print(f"Flagged {positives(results).count()} of {results.count()} readings.")
+    if arguments.input_format != "parquet":
+        for name in ("readings", "labels") if arguments.labels else ("readings",):
+            quarantine = f"{arguments.output}/{name}_quarantine"
+            if rejects := spark.read.parquet(quarantine).count():
+                print(f"Rejected {rejects} lines; see {quarantine}.")
 
 
 def _fit(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -157,7 +181,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Start or resume a streaming job; without --every it catches up and stops."""
     job = _stream_job(spark, arguments)
     schema = UPLOADS_SCHEMA if isinstance(job, stateless.FileIngest) else READINGS_SCHEMA
-    feed = read_feed(spark, arguments.feed, schema)
+    feed = read_feed(spark, arguments.feed, schema, arguments.files_per_batch)
     if arguments.every:
         job.start(feed, processingTime=arguments.every)
         spark.streams.awaitAnyTermination()
@@ -171,12 +195,13 @@ def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob
             raise SystemExit(f"{arguments.job} needs --{option}")
         return getattr(arguments, option)
 
-    kind, folder = _STREAMS[arguments.job], arguments.output
+    kind, options = _STREAMS[arguments.job], {"batch_rows": arguments.batch_rows}
     if kind in (stateless.ThresholdAlerts, aggregates.TemperatureIncidents):
-        return kind(spark, folder, inputs.limits(spark, needed("data")))
-    if kind is stateless.ForestScoring:
-        return kind(spark, folder, needed("model"))
-    job = kind(spark, folder)
-    if kind is sequences.DriftAlerts and not job.has_begun():
+        options["limits"] = inputs.limits(spark, needed("data"))
+    if kind in (stateless.ForestScoring, LiveDetection):
+        options["model_folder"] = needed("model")
+    job = kind(spark, arguments.output, **options)
+    must_fit = kind is sequences.DriftAlerts or kind is LiveDetection and arguments.data
+    if must_fit and not job.has_begun():
         job.fit(inputs.readings(spark, needed("data")))
     return job

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, GroupedData
 from rimewatch.runtime import task_count
 
 
-def in_tasks(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows for a function that is bound by computing, so that all cores get a share.
+def in_tasks(rows: DataFrame, *keys: str, row_count: int) -> GroupedData:
+    """Group about ``row_count`` rows for a function that is bound by computing, in enough tasks.
 
     The columns get fresh identities, which lets two offshoots of one table be cogrouped.
     """
     fresh = rows.toDF(*rows.columns)
-    return fresh.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+    return fresh.repartition(task_count(rows.sparkSession, row_count), *keys).groupBy(*keys)
 
 
 def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:

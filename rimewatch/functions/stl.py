@@ -29,6 +29,12 @@ class StlSettings:
         """The shortest series that fills every span."""
         return max(self.period * self.seasonal_span, self.trend_span, self.low_pass_span)
 
+    @property
+    def reach(self) -> int:
+        """No result depends on values farther away than this, not even at a series' ends."""
+        cycles, averages = self.period * self.seasonal_span, 2 * self.period + 3
+        return self.passes * (cycles + averages + self.low_pass_span + self.trend_span)
+
 
 def stl(series: Column, settings: StlSettings) -> Column:
     """A struct of the ``trend`` and ``seasonal`` arrays of a gapless array of values."""

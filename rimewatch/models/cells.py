@@ -109,21 +109,21 @@ def neighbour_lists(
     features = ", ".join(f"`{name}` double" for name in columns)
     home_schema = f"{_MATCH_SCHEMA}, _radius double, _visits array<int>, {features}"
     placed = _with_cell(rows, cells, columns).select("_root", "_cell", "id", *columns)
-    home = checkpoint(_by_cell(placed).applyInArrow(search_at_home, home_schema))
+    home = checkpoint(_by_cell(placed, heavy).applyInArrow(search_at_home, home_schema))
 
     residents = home.select("_cell", "id", *columns)
     trips = F.col("_cell").alias("_home"), F.explode("_visits").alias("_cell")
     visitors = home.select(*trips, "id", "_radius", *columns)
-    abroad = _by_cell(residents).cogroup(_by_cell(visitors))
+    abroad = _by_cell(residents, heavy).cogroup(_by_cell(visitors, heavy))
     abroad = abroad.applyInArrow(search_for_visitors, _MATCH_SCHEMA)
     found = home.select(*abroad.columns).unionByName(abroad)
-    return _by_cell(found).applyInArrow(keep_best, _MATCH_SCHEMA).drop("_cell")
+    return _by_cell(found, heavy).applyInArrow(keep_best, _MATCH_SCHEMA).drop("_cell")
 
 
-def _by_cell(rows: DataFrame) -> GroupedData:
+def _by_cell(rows: DataFrame, heavy: HeavyGroups) -> GroupedData:
     """Cells are equally large, so dealing them out in turn loads tasks more evenly than a hash."""
-    fresh = rows.toDF(*rows.columns)
-    return fresh.repartitionById(task_count(rows.sparkSession), "_cell").groupBy("_cell")
+    fresh, tasks = rows.toDF(*rows.columns), task_count(rows.sparkSession, heavy.total_rows)
+    return fresh.repartitionById(tasks, "_cell").groupBy("_cell")
 
 
 def _match_table(cell: Sequence[int], ids: Sequence[int], matches: Matches) -> pa.Table:
@@ -146,7 +146,7 @@ def _plan_cells(
 ) -> tuple[DataFrame, CellMap]:
     """The heavy rows with their group's ``_root``, and the map. Each sample adds a few levels."""
     groups = heavy.sizes.toArrow().sort_by([(key, "ascending") for key in heavy.keys])
-    depth = np.ceil(np.log2(groups[GROUP_SIZE].to_numpy() / cell_rows)).astype(np.int64)
+    depth = np.ceil(np.log2(groups[GROUP_SIZE].to_numpy() / cell_rows)).clip(0).astype(np.int64)
     nodes = 2 ** (depth + 1) - 1
     root, entries = nodes.cumsum() - nodes - 1, nodes.sum()
     groups = groups.append_column("_depth", [depth]).append_column("_root", [root])
@@ -160,7 +160,7 @@ def _plan_cells(
         rate = _SAMPLE_PER_CELL * F.pow(2, target) / F.col(GROUP_SIZE)
         sample = rows.where((target > done) & (uniform_hash(F.lit("sample"), "id") < rate))
         sample = _with_cell(sample, cells, columns).withColumn("_levels", target - done)
-        halvings = _by_cell(sample).applyInArrow(
+        halvings = _by_cell(sample, heavy).applyInArrow(
             lambda cell: _halve(cell, columns), "entry long, axis long, cut double, tie double"
         )
         entry, *values = (column.to_numpy() for column in halvings.toArrow().columns)

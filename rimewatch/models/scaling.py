@@ -39,13 +39,26 @@ class Scaling:
     ) -> "Scaling":
         """Learn the statistics in one aggregation; the fill's effect is added arithmetically."""
         values = readings.select(*keys, *(F.col(name).cast("double") for name in features))
+        values = null_non_finite(values, features)
+        table = median_table(values, keys, features, also=cls.summaries(features))
+        return cls.from_medians(checkpoint(table), keys, features)
+
+    @staticmethod
+    def summaries(features: Sequence[str]) -> list[Column]:
+        """The aggregates that :meth:`from_medians` needs beside the medians."""
         summaries = [F.count("*").alias("n_rows")]
         for name in features:
             variance = F.when(F.min(name) < F.max(name), F.var_pop(name))
             summaries += [F.avg(name).alias(f"mean_{name}"), variance.alias(f"variance_{name}")]
-        table = median_table(null_non_finite(values, features), keys, features, also=summaries)
-        table = table.select(*keys, "n_rows", *(_after_filling(f).alias(f) for f in features))
-        return cls.from_table(checkpoint(table), keys)
+        return summaries
+
+    @classmethod
+    def from_medians(
+        cls, table: DataFrame, keys: Sequence[str], features: Sequence[str]
+    ) -> "Scaling":
+        """Use a stored table of each group's medians and :meth:`summaries`."""
+        fitted = (_after_filling(name).alias(name) for name in features)
+        return cls.from_table(table.select(*keys, "n_rows", *fitted), keys)
 
     @classmethod
     def from_table(cls, table: DataFrame, keys: Sequence[str]) -> "Scaling":

@@ -1,10 +1,11 @@
 """A separate isolation forest for every sensor, judged against that sensor's own scores.
 
-A light sensor is fitted and scored in one task. A heavy one has its samples drawn by Spark, its
-rows scored in slices that each get a copy of its trees, and its cut-off found by counting.
+A sensor's trees depend only on its number of rows and on those rows that a hash puts first. So
+they are the same whether a light sensor is fitted and scored in one task, or a heavy one hands over
+just these rows, is scored in slices that each get its trees, and has its cut-off found by counting.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,16 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.arrays import in_tasks, to_matrix
 from rimewatch.functions.values import flag
-from rimewatch.models.forest import FLAG, SCORE, ForestSettings, grow_forests
+from rimewatch.models.forest import FLAG, SCORE, ForestSettings, candidate_rate
 from rimewatch.models.scaling import Scaling
-from rimewatch.models.trees import Draws, Trees
-from rimewatch.partitioning.heavy import GROUP_SIZE, HeavyGroups, find_heavy_groups, max_group_rows
+from rimewatch.models.trees import NODE_SCHEMA, Draws, Trees
+from rimewatch.partitioning.heavy import (
+    GROUP_SIZE,
+    HeavyGroups,
+    find_heavy_groups,
+    max_group_rows,
+    uniform_hash,
+)
 from rimewatch.partitioning.joins import join_on
 from rimewatch.partitioning.quantiles import Quantile, exact_quantiles
 from rimewatch.runtime import checkpoint, materialize
@@ -30,34 +37,65 @@ def flag_outliers_per_sensor(
 ) -> DataFrame:
     """Each reading's identity, with the score and flag from its own sensor's forest."""
     scaling = Scaling.fit(readings, spec.keys, settings.features)
-    rows = scaling.standardize(readings).select(*spec.identity, *scaling.columns)
+    ticket = uniform_hash(F.lit(settings.seed), *spec.order).alias("_ticket")
+    rows = scaling.standardize(readings).select(*spec.identity, *scaling.columns, ticket)
     heavy = find_heavy_groups(readings, spec.keys)
-    scores = _score_whole(heavy.outside(rows) if heavy else rows, spec, scaling.columns, settings)
+    scores = _score_whole(heavy.outside(rows) if heavy else rows, spec, scaling, settings)
     if heavy:
         scores = scores.unionByName(_score_in_slices(rows, heavy, spec, scaling.columns, settings))
     return scores.withColumn(FLAG, flag(F.col(SCORE) < 0))
 
 
+def _grower(columns: Sequence[str], settings: ForestSettings) -> Callable[[pa.Table, int], Trees]:
+    """A function from a sensor's rows with the lowest tickets, and its size, to its trees."""
+    draws = Draws.make(settings.seed, range(settings.trees), settings.sample_size, len(columns))
+
+    def grow(rows: pa.Table, n_rows: int) -> Trees:
+        random, size = np.random.default_rng(settings.seed), min(settings.sample_size, n_rows)
+        drawn = [random.choice(n_rows, size, False, shuffle=False) for _ in range(settings.trees)]
+        # Tickets are a random order, so the rows that come first can stand for the places drawn.
+        _, stand_ins = np.unique(drawn, return_inverse=True)
+        by_ticket = to_matrix(rows[name] for name in columns)[rows["_ticket"].to_numpy().argsort()]
+        return Trees.grow(by_ticket[stand_ins.reshape(settings.trees, size)], draws)
+
+    return grow
+
+
 def _score_schema(rows: DataFrame, spec: SeriesSpec) -> str:
     return f"{rows.select(*spec.identity).schema.toDDL()}, {SCORE} double"
 
 
 def _score_whole(
-    rows: DataFrame, spec: SeriesSpec, columns: Sequence[str], settings: ForestSettings
+    rows: DataFrame, spec: SeriesSpec, scaling: Scaling, settings: ForestSettings
 ) -> DataFrame:
-    draws = Draws.make(settings.seed, range(settings.trees), settings.sample_size, len(columns))
-    identity, in_order = list(spec.identity), [(name, "ascending") for name in spec.order]
+    identity, columns = list(spec.identity), scaling.columns
+    grow = _grower(columns, settings)
 
     def fit_and_score(sensor: pa.Table) -> pa.Table:
-        sensor = sensor.sort_by(in_order)
-        points = to_matrix(sensor[name] for name in columns)
-        random, size = np.random.default_rng(settings.seed), min(settings.sample_size, len(points))
-        drawn = [random.choice(len(points), size, False, shuffle=False) for _ in draws.features]
-        raw = Trees.grow(points.take(drawn, axis=0), draws).raw_scores(points)
+        raw = grow(sensor, len(sensor)).raw_scores(to_matrix(sensor[name] for name in columns))
         scores = raw - np.quantile(raw, settings.contamination)
         return sensor.select(identity).append_column(SCORE, pa.array(scores))
 
-    return in_tasks(rows, *spec.keys).applyInArrow(fit_and_score, _score_schema(rows, spec))
+    sensors = in_tasks(rows, *spec.keys, row_count=scaling.n_rows)
+    return sensors.applyInArrow(fit_and_score, _score_schema(rows, spec))
+
+
+def _heavy_forests(
+    rows: DataFrame, heavy: HeavyGroups, columns: Sequence[str], settings: ForestSettings
+) -> DataFrame:
+    """The nodes of each heavy sensor's forest. ``rows`` carry their ``GROUP_SIZE``."""
+    grow, keys = _grower(columns, settings), heavy.keys
+
+    def fit(sensor: pa.Table) -> pa.Table:
+        nodes = grow(sensor, sensor[GROUP_SIZE][0].as_py()).to_nodes(np.arange(settings.trees))
+        for key in keys:
+            nodes = nodes.append_column(key, pa.repeat(sensor[key][0], len(nodes)))
+        return nodes
+
+    needed = settings.trees * settings.sample_size
+    firsts = rows.where(F.col("_ticket") < candidate_rate(needed, F.col(GROUP_SIZE)))
+    sensors = in_tasks(firsts, *keys, row_count=min(heavy.count * needed, heavy.total_rows))
+    return sensors.applyInArrow(fit, f"{NODE_SCHEMA}, {rows.select(*keys).schema.toDDL()}")
 
 
 def _score_in_slices(
@@ -74,13 +112,13 @@ def _score_in_slices(
         return part.select(identity).append_column(SCORE, pa.array(raw))
 
     rows = heavy.with_size(rows)
-    nodes = checkpoint(grow_forests(rows, spec.keys, spec.order, columns, settings))
+    nodes = checkpoint(_heavy_forests(rows, heavy, columns, settings))
     n_slices = F.ceil(F.col(GROUP_SIZE) / max_group_rows(rows.sparkSession))
     parts = rows.withColumn("_slice", F.pmod(F.xxhash64(*spec.order), n_slices))
     every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
     copies = heavy.with_size(nodes).withColumn("_slice", every_slice)
-    paired = in_tasks(parts, *group).cogroup(in_tasks(copies, *group))
-    raw = materialize(paired.applyInArrow(score, _score_schema(rows, spec)))
+    parts, copies = (in_tasks(side, *group, row_count=heavy.total_rows) for side in (parts, copies))
+    raw = materialize(parts.cogroup(copies).applyInArrow(score, _score_schema(rows, spec)))
 
     wanted = {"_cutoff": Quantile(F.col(SCORE), settings.contamination)}
     cutoffs = exact_quantiles(raw, spec.keys, wanted, heavy.count)

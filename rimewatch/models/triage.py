@@ -102,7 +102,9 @@ def triage_quality(reviewed: DataFrame) -> DataFrame:
     """One row on rated, reviewed alarms: their numbers, the ROC area, Brier score and accuracy."""
     probability, actual = F.col(PROBABILITY), F.col(ACTUAL)
     reviewed = materialize(reviewed.select(probability, actual))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=PROBABILITY, labelCol=ACTUAL)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol=PROBABILITY, labelCol=ACTUAL, numBins=0
+    )
     faults, false_alarms = F.count_if(actual == 1), F.count_if(actual == 0)
     area = F.when(F.least(faults, false_alarms) > 0, evaluator.evaluate(reviewed))
     return reviewed.agg(

@@ -85,15 +85,20 @@ def add_slopes(blocks: Blocks, rule: DriftRule) -> Blocks:
     return blocks.with_columns({name: denoise(F.col(name)) for name in rule.slopes})
 
 
-def add_drift_scores(blocks: Blocks, rule: DriftRule) -> Blocks:
-    """Add slopes and their robust z-scores. Row windows must come first: borrowed rows go here."""
-    blocks = with_series_median_mad(add_slopes(blocks, rule), rule.slopes)
+def score_slopes(rows: DataFrame, rule: DriftRule) -> DataFrame:
+    """Add robust z-scores to rows that have slopes with their series' medians and MADs."""
     scores = {
         score: robust_z(F.col(slope), F.col(f"median_{slope}"), F.col(f"mad_{slope}"))
         for slope, score in zip(rule.slopes, rule.scores)
     }
+    return rows.withColumns(scores)
+
+
+def add_drift_scores(blocks: Blocks, rule: DriftRule) -> Blocks:
+    """Add slopes and their robust z-scores. Row windows must come first: borrowed rows go here."""
+    blocks = with_series_median_mad(add_slopes(blocks, rule), rule.slopes)
     helpers = (f"{prefix}_{slope}" for prefix in ("n", "median", "mad") for slope in rule.slopes)
-    return blocks.with_rows(blocks.rows.withColumns(scores).drop(*helpers))
+    return blocks.with_rows(score_slopes(blocks.rows, rule).drop(*helpers))
 
 
 def drift_blocks(readings: DataFrame, spec: SeriesSpec, rule: DriftRule) -> Blocks:
@@ -142,7 +147,7 @@ def drift_thresholds(
     if rank_error:
         table = _sketched_median_table(materialize(slopes), keys, channels, round(1 / rank_error))
     else:
-        table = median_table(slopes, keys, channels, with_mad=True)
+        table = median_table(slopes, keys, channels, mad_of=channels)
     per_channel = rows_for(
         "channel",
         channels,

@@ -1,53 +1,74 @@
 """Regular time grids.
 
 Readings are averaged per slot before anything is grouped by series, so the length of a grid series
-depends on the calendar alone (35,040 quarter hours a year), however fast its sensor reports.
+depends on the calendar alone, however fast its sensor reports. One reset clock can stretch that to
+decades, so long calendars are filled in stretches and cut into blocks like any heavy series.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions import clock
-from rimewatch.functions.values import denoise, finite, flag
+from rimewatch.functions.values import denoise, finite, flag, record
+from rimewatch.partitioning.blocks import cut_into_blocks, uncut
+from rimewatch.partitioning.heavy import max_group_rows
+from rimewatch.partitioning.running import MAXIMUM, MINIMUM, Running, with_running
+from rimewatch.runtime import materialize, task_count
 from rimewatch.schema import CHANNELS, DOOR, SENSOR_SERIES, SeriesSpec
 
 SLOT_START = "slot_start"
 
-# A long pause, as after a clock reset, is filled in stretches of this many slots.
+# A long pause is filled in stretches of at most this many slots.
 _FILL_STRETCH = 4096
 
 
-def _slot_means(
-    readings: DataFrame, spec: SeriesSpec, channels: Sequence[str], every: timedelta, *also: Column
+def grid_series(keys: Sequence[str]) -> SeriesSpec:
+    """The series of a grid, in which the start of a slot identifies its row."""
+    return SeriesSpec(tuple(keys), SLOT_START, (SLOT_START,))
+
+
+def _long_calendar_slots(readings: DataFrame, spec: SeriesSpec, every: timedelta) -> int:
+    """How many slots lie in calendars that are too long for one task."""
+    first, last = (clock.slot_number(end(spec.time), every) for end in (F.min, F.max))
+    calendars = readings.groupBy(*spec.keys).agg((last - first + 1).alias("slots"))
+    long = calendars.where(F.col("slots") > max_group_rows(readings.sparkSession))
+    return long.agg(F.sum("slots")).first()[0] or 0
+
+
+def _grid(
+    readings: DataFrame, spec: SeriesSpec, every: timedelta, means: dict[str, Column], long: int
 ) -> DataFrame:
-    """The slots that hold readings, each with the number of the next such slot."""
-    means = (F.avg(finite(channel)).alias(channel) for channel in channels)
+    """Every slot of each calendar with its ``means``. Held slots fill the pauses after them."""
+    held, stretch, last = F.col("_held"), F.col("_stretch"), F.col("_next_held") - 1
     slots = (
         spec.timed(readings)
         .groupBy(*spec.keys, clock.slot_number(F.col(spec.time), every).alias("_held"))
-        .agg(F.count("*").alias("n_readings"), *means, *also)
+        .agg(F.count("*").alias("n_readings"), *(mean.alias(name) for name, mean in means.items()))
+        .withColumn(SLOT_START, clock.slot_start(held, every))
+    )
+    series, spark = grid_series(spec.keys), readings.sparkSession
+    blocks = cut_into_blocks(materialize(slots), series, after=1) if long else uncut(slots, series)
+    following = F.coalesce(F.lead(held).over(blocks.window), held + 1)
+    step = min(_FILL_STRETCH, max_group_rows(spark))
+    stretches = (
+        blocks.with_columns({"_next_held": following})
+        .to_rows()
+        .withColumn("_stretch", F.explode(F.sequence(held, last, F.lit(step))))
     )
-    following = F.lead("_held").over(Window.partitionBy(*spec.keys).orderBy("_held"))
-    return slots.withColumn("_next_held", F.coalesce(following, F.col("_held") + 1))
-
-
-def _fill_pauses(slots: DataFrame, every: timedelta) -> DataFrame:
-    """Repeat each held slot for the empty ones after it, which get no readings."""
-    last, stretch = F.col("_next_held") - 1, F.col("_stretch")
-    return (
-        slots.withColumn("_stretch", F.explode(F.sequence("_held", last, F.lit(_FILL_STRETCH))))
-        .withColumn(
-            "_slot", F.explode(F.sequence(stretch, F.least(stretch + (_FILL_STRETCH - 1), last)))
-        )
-        .withColumns(
-            {
-                SLOT_START: clock.slot_start(F.col("_slot"), every),
-                "n_readings": F.col("n_readings") * flag(F.col("_slot") == F.col("_held")),
-            }
-        )
+    if long:
+        stretches = stretches.repartition(task_count(spark, long), *spec.keys, stretch)
+    is_held = F.col("_slot") == held
+    return stretches.withColumn(
+        "_slot", F.explode(F.sequence(stretch, F.least(stretch + (step - 1), last)))
+    ).select(
+        *spec.keys,
+        "_slot",
+        clock.slot_start(F.col("_slot"), every).alias(SLOT_START),
+        (F.col("n_readings") * flag(is_held)).alias("n_readings"),
+        *(F.when(is_held, F.col(name)).alias(name) for name in means),
     )
 
 
@@ -59,11 +80,11 @@ def resample(
     door: str | None = DOOR,
 ) -> DataFrame:
     """Means per slot from a series' first reading to its last. Empty slots stay, with nulls."""
-    shares = {"door_open_share": F.avg((F.col(door) == 1).cast("int"))} if door else {}
-    slots = _slot_means(readings, spec, channels, every, *(v.alias(n) for n, v in shares.items()))
-    is_held = F.col("n_readings") > 0
-    means = (F.when(is_held, denoise(F.col(name))).alias(name) for name in (*channels, *shares))
-    return _fill_pauses(slots, every).select(*spec.keys, SLOT_START, "n_readings", *means)
+    means = {channel: F.avg(finite(channel)) for channel in channels}
+    if door:
+        means["door_open_share"] = F.avg((F.col(door) == 1).cast("int"))
+    grid = _grid(readings, spec, every, means, _long_calendar_slots(readings, spec, every))
+    return grid.drop("_slot").withColumns({name: denoise(F.col(name)) for name in means})
 
 
 def interpolate(
@@ -73,24 +94,20 @@ def interpolate(
     every: timedelta = clock.QUARTER_HOUR,
 ) -> DataFrame:
     """Means per slot, with gaps of any length bridged linearly. The ends are not extrapolated."""
-    series = Window.partitionBy(*spec.keys)
-    up_to_here = series.orderBy("_held").rowsBetween(Window.unboundedPreceding, 0)
-    beyond_here = series.orderBy(F.desc("_held")).rowsBetween(Window.unboundedPreceding, -1)
-    slots = _slot_means(readings, spec, channels, every)
-    for side, frame in (("_from", up_to_here), ("_to", beyond_here)):
-        ends = {}
-        for c in channels:
-            known_at = F.when(F.isnotnull(c), F.col("_held"))
-            ends[f"{side}_slot_{c}"] = F.last(known_at, ignorenulls=True).over(frame)
-            ends[f"{side}_{c}"] = F.last(c, ignorenulls=True).over(frame)
-        slots = slots.withColumns(ends)
+    long, slot = _long_calendar_slots(readings, spec, every), F.col("_slot")
+    grid = _grid(readings, spec, every, {c: F.avg(finite(c)) for c in channels}, long)
+    series, ends = grid_series(spec.keys), {}
+    blocks = cut_into_blocks(materialize(grid), series) if long else uncut(grid, series)
+    for c in channels:
+        known = F.when(F.isnotnull(c), record(slot=slot, value=F.col(c)))
+        ends[f"_from_{c}"] = Running(MAXIMUM, known)
+        ends[f"_to_{c}"] = Running(MINIMUM, known, onward=True)
 
     def on_line(c: str) -> Column:
-        start, origin = F.col(f"_from_{c}"), F.col(f"_from_slot_{c}")
-        steps, span = F.col("_slot") - origin, F.col(f"_to_slot_{c}") - origin
-        rise = F.col(f"_to_{c}") - start
-        return F.when(steps == 0, start).otherwise(start + rise * steps / span)
+        start, end = F.col(f"_from_{c}"), F.col(f"_to_{c}")
+        rise, span = end["value"] - start["value"], end["slot"] - start["slot"]
+        return F.coalesce(c, start["value"] + F.try_divide(rise * (slot - start["slot"]), span))
 
-    grid = _fill_pauses(slots, every).withColumns({c: on_line(c) for c in channels})
+    grid = with_running(blocks, **ends).to_rows().withColumns({c: on_line(c) for c in channels})
     values = (denoise(F.col(c)).alias(c) for c in channels)
     return grid.select(*spec.keys, SLOT_START, "n_readings", *values)

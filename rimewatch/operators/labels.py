@@ -1,24 +1,38 @@
 """People's verdicts on readings. They serve for scoring; no detector reads them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.values import flag
-from rimewatch.partitioning.joins import join_on
+from rimewatch.partitioning.heavy import find_heavy_groups, max_group_rows
+from rimewatch.partitioning.joins import broadcast_if_small, join_on, split_skewed_joins
 from rimewatch.schema import LABEL_SERIES, SeriesSpec
 
 ACTUAL = "is_anomaly"
 FAULT_TYPES = "anomaly_type"
 
+# A heavy instant leaves this many rows in a sample, and a quarter of that marks it as a crowd.
+_SAMPLE_PER_CROWD = 256
 
-def first_labels(labels: DataFrame, spec: SeriesSpec = LABEL_SERIES) -> DataFrame:
-    """The first label entered for each series and time, even if later ones disagree.
 
-    Each column is picked on its own, so that those a report does not use are never read.
-    """
+def _firsts(labels: DataFrame, spec: SeriesSpec) -> list[Column]:
+    """Each column is picked on its own, so that those a report does not use are never read."""
     others = (name for name in labels.columns if name not in spec.instant)
-    firsts = (F.min_by(name, spec.input_order()).alias(name) for name in others)
-    return labels.groupBy(*spec.instant).agg(*firsts)
+    return [F.min_by(name, spec.input_order()).alias(name) for name in others]
+
+
+def first_labels(labels: DataFrame, spec: SeriesSpec = LABEL_SERIES) -> DataFrame:
+    """The first label entered for each series and time, even if later ones disagree."""
+    return labels.groupBy(*spec.instant).agg(*_firsts(labels, spec))
+
+
+def _never_null(labels: DataFrame, spec: SeriesSpec) -> dict[str, Column]:
+    """Columns without nulls that are equal exactly where series and time are, null or not."""
+    columns = {}
+    for name, kind in labels.select(*spec.instant).dtypes:
+        filler = F.lit("1970-01-01" if kind.startswith(("date", "time")) else "0").cast(kind)
+        columns |= {f"_{name}_or_filler": F.coalesce(name, filler), f"_no_{name}": F.isnull(name)}
+    return columns
 
 
 def attach_labels(
@@ -27,12 +41,24 @@ def attach_labels(
     """Give every reading its first label, without repeated timestamps multiplying rows.
 
     ``spec`` describes the labels. Unlabelled and undecided readings count as normal. Label columns
-    whose names the readings already use get the suffix ``_truth``.
+    whose names the readings already use get the suffix ``_truth``. Labels are grouped and joined on
+    the same columns, so each side is shuffled once. Crowds of readings at one instant get their
+    labels by broadcast instead.
     """
     taken = (set(readings.columns) & set(labels.columns)) - set(spec.instant)
-    firsts = first_labels(labels, spec).withColumnsRenamed({c: f"{c}_truth" for c in taken})
-    actual = f"{ACTUAL}_truth" if ACTUAL in taken else ACTUAL
-    labelled = join_on(readings, firsts, spec.instant, "left")
+    renamed, keys = {name: f"{name}_truth" for name in taken}, _never_null(labels, spec)
+    rate = min(1.0, _SAMPLE_PER_CROWD / max_group_rows(readings.sparkSession))
+    sample = readings.select(*spec.instant).sample(rate, seed=0)
+    crowds = find_heavy_groups(sample, spec.instant, _SAMPLE_PER_CROWD // 4)
+
+    firsts = labels.withColumns(keys).groupBy(*keys).agg(*_firsts(labels, spec))
+    ordinary = (crowds.outside(readings) if crowds else readings).withColumns(keys)
+    labelled = ordinary.join(firsts.withColumnsRenamed(renamed), list(keys), "left").drop(*keys)
+    if crowds:
+        few = first_labels(crowds.inside(labels), spec).withColumnsRenamed(renamed)
+        few = broadcast_if_small(few, crowds.count)
+        labelled = labelled.unionByName(join_on(crowds.inside(readings), few, spec.instant, "left"))
+    actual = renamed.get(ACTUAL, ACTUAL)
     return labelled.withColumn(actual, flag(F.col(actual) == 1))
 
 
@@ -44,7 +70,7 @@ def labelled_faults(labels: DataFrame, spec: SeriesSpec = LABEL_SERIES) -> DataF
 
 def mark_faults(rows: DataFrame, labels: DataFrame, spec: SeriesSpec = LABEL_SERIES) -> DataFrame:
     """Add ``is_anomaly``, and ``anomaly_type`` on faults. Cheaper than :func:`attach_labels`."""
-    marked = join_on(rows, labelled_faults(labels, spec), spec.instant, "left")
+    marked = join_on(split_skewed_joins(rows), labelled_faults(labels, spec), spec.instant, "left")
     return marked.withColumn(ACTUAL, flag(F.col(ACTUAL) == 1))
 
 

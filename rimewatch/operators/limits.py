@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.values import any_of, finite, flag, null_non_finite, rows_for
-from rimewatch.partitioning.joins import broadcast_if_small, join_on
+from rimewatch.partitioning.joins import broadcast_if_small, lookup_join
 from rimewatch.schema import CHANNELS, SENSOR_SERIES, SeriesSpec
 
 
@@ -22,10 +22,21 @@ class Limits:
     ranges: DataFrame
     sensors: DataFrame
 
-    def attach(self, readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    def lowest_ceiling(self, channel: str) -> float | None:
+        """The least high limit of a channel: no measurement up to it is too high anywhere."""
+        ranges = self.ranges.where(F.col("channel") == channel)
+        return ranges.agg(F.min(finite("high_limit"))).first()[0]
+
+    def attach(
+        self,
+        readings: DataFrame,
+        channels: Sequence[str] = CHANNELS,
+        spec: SeriesSpec = SENSOR_SERIES,
+    ) -> DataFrame:
         """Add ``zone_kind`` and the tightest ``low_<channel>`` and ``high_<channel>`` that apply.
 
-        Non-finite measurements become null. ``readings`` may be a stream.
+        Non-finite measurements become null. ``readings`` may be a stream. If the register is too
+        large to broadcast, a busy sensor's rows are dealt out by their time.
         """
         ranges = null_non_finite(self.ranges, ("low_limit", "high_limit"))
         tightest = []
@@ -36,13 +47,13 @@ class Limits:
 
         general = ranges.where(F.isnull("zone_kind")).agg(*tightest).first().asDict()
         by_zone = broadcast_if_small(ranges.groupBy("zone_kind").agg(*tightest), ranges.count())
-        zones = broadcast_if_small(self.sensors.select("sensor_id", "zone_kind"))
+        zones = self.sensors.select("sensor_id", "zone_kind")
         bounds = {
             name: (F.greatest if name.startswith("low_") else F.least)(name, F.lit(bound))
             for name, bound in general.items()
             if bound is not None
         }
-        zoned = join_on(null_non_finite(readings, channels), zones, ["sensor_id"], "left")
+        zoned = lookup_join(null_non_finite(readings, channels), zones, ["sensor_id"], spec.time)
         return zoned.join(by_zone, "zone_kind", "left").withColumns(bounds)
 
 
@@ -105,7 +116,7 @@ def threshold_alerts(
         return missing.when(is_low(channel), "low").when(is_high(channel), "high")
 
     return (
-        limits.attach(readings, channels)
+        limits.attach(readings, channels, spec)
         .select(*spec.identity, rows_for("channel", channels, value=F.col, alert=alert))
         .where(F.col("alert").isNotNull())
     )

@@ -33,7 +33,7 @@ def attention_list(
     by_need = Window.partitionBy("facility").orderBy(F.desc("n_drifting"), "sensor_id")
     counts = ("n_pressure_drift", "n_vibration_drift", "n_drifting")
     return (
-        join_on(drifting, broadcast_if_small(units, sensors.count()), ["sensor_id"], "inner")
+        join_on(drifting, broadcast_if_small(units), ["sensor_id"], "inner")
         .where(F.isnull("last_repair_at") | (F.col("ts") > F.col("last_repair_at")))
         .groupBy("facility", "sensor_id", "last_repair_at")
         .agg(

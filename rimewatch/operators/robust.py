@@ -35,7 +35,7 @@ def median_mad(
     channels: Sequence[str] = CHANNELS,
 ) -> DataFrame:
     """One row per group and channel with the count, exact median and MAD of its values."""
-    table = median_table(null_non_finite(readings, channels), keys, channels, with_mad=True)
+    table = median_table(null_non_finite(readings, channels), keys, channels, mad_of=channels)
     per_channel = rows_for(
         "channel", channels, n_values=prefixed("n"), median=prefixed("median"), mad=prefixed("mad")
     )

@@ -1,25 +1,31 @@
 """Separate recurring patterns from slow trends.
 
-These operators take the grid of :func:`rimewatch.operators.grids.interpolate`. Its series have
-no inner gaps, are bounded by the calendar and are already partitioned, so nothing is shuffled.
+These operators take the grid of :func:`rimewatch.operators.grids.interpolate`, whose series have
+no inner gaps. Short ones stay where they are; long ones are cut into blocks with borrowed edges.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimewatch.functions import clock
 from rimewatch.functions.stl import StlSettings, stl
-from rimewatch.functions.values import NOISE, denoise, flag, record, rows_for
-from rimewatch.operators.grids import SLOT_START
+from rimewatch.functions.values import NOISE, denoise, flag, record
+from rimewatch.operators.grids import SLOT_START, grid_series
 from rimewatch.operators.robust import robust_z
-from rimewatch.partitioning.medians import windowed_median_mad
+from rimewatch.partitioning.blocks import OWN, Blocks, cut_into_blocks
+from rimewatch.partitioning.medians import with_series_median_mad
+from rimewatch.partitioning.running import with_series_aggregates
 from rimewatch.schema import POWER, SENSOR_SERIES, WEAR_CHANNELS
 
 
-def _observations(grid: DataFrame, keys: Sequence[str], channels: Sequence[str]) -> DataFrame:
-    observed = grid.select(*keys, SLOT_START, rows_for("channel", channels, observed=F.col))
-    return observed.where(F.isnotnull("observed"))
+def _observations(
+    grid: DataFrame, keys: Sequence[str], channels: Sequence[str], reach: int
+) -> Blocks:
+    blocks = cut_into_blocks(grid, grid_series(keys), reach, reach).by_channel(channels, "observed")
+    return blocks.with_rows(blocks.rows.where(F.isnotnull("observed")))
 
 
 def classical_decomposition(
@@ -27,37 +33,36 @@ def classical_decomposition(
     keys: Sequence[str] = SENSOR_SERIES.keys,
     channels: Sequence[str] = WEAR_CHANNELS,
     period: int = 96,
+    every: timedelta = clock.QUARTER_HOUR,
 ) -> DataFrame:
     """Trend by centred moving average, seasonal part by phase means, and the remainder.
 
-    ``period`` is in slots, a day by default. Series shorter than two periods give no rows.
+    ``period`` counts slots of length ``every``. Series shorter than two periods give no rows.
     """
-    series = Window.partitionBy(*keys, "channel")
-    in_order, half = series.orderBy(SLOT_START), period // 2
+    half = period // 2
+    blocks = _observations(grid, keys, channels, half)
+    in_order = blocks.window
     # An even period centres by giving half weight to both ends. Lacking an end, there is no trend.
     ends = F.lag("observed", half).over(in_order) + F.lead("observed", half).over(in_order)
     inner = F.sum("observed").over(in_order.rowsBetween(1 - half, half - 1))
     trend = (inner + ends * (1.0 if period % 2 else 0.5)) / period
-
-    index, detrended = F.col("_index"), F.col("observed") - F.col("trend")
-    same_phase = Window.partitionBy(*keys, "channel", index % period)
-    level = F.avg(F.when(index <= period, F.col("_phase_mean"))).over(series)
-    return (
-        _observations(grid, keys, channels)
-        .withColumns({"trend": trend, "_index": F.row_number().over(in_order)})
-        .withColumn("_phase_mean", F.avg(detrended).over(same_phase))
-        .withColumn("seasonal", F.col("_phase_mean") - level)
-        .withColumn("_slots", F.max(index).over(series))
-        .where(F.col("_slots") >= 2 * period)
-        .select(
-            *keys,
-            "channel",
-            SLOT_START,
-            "observed",
-            denoise(F.col("trend")).alias("trend"),
-            denoise(F.col("seasonal")).alias("seasonal"),
-            denoise(detrended - F.col("seasonal")).alias("residual"),
-        )
+    phase = F.pmod(clock.slot_number(F.col(SLOT_START), every), period)
+    blocks = blocks.with_columns({"trend": trend, "_phase": phase})
+
+    detrended = F.col("observed") - F.col("trend")
+    of_phase = {"_phase_mean": F.avg(detrended), "_phase_slots": F.count(detrended)}
+    blocks = with_series_aggregates(blocks, of_phase, by=["_phase"])
+    all_means = F.sum(F.try_divide(detrended, "_phase_slots"))
+    blocks = with_series_aggregates(blocks, {"_all_means": all_means, "_slots": F.count("*")})
+    seasonal = F.col("_phase_mean") - F.col("_all_means") / period
+    return blocks.rows.where(F.col("_slots") >= 2 * period).select(
+        *keys,
+        "channel",
+        SLOT_START,
+        "observed",
+        denoise(F.col("trend")).alias("trend"),
+        denoise(seasonal).alias("seasonal"),
+        denoise(detrended - seasonal).alias("residual"),
     )
 
 
@@ -69,26 +74,28 @@ def stl_decomposition(
     threshold: float = 3.0,
 ) -> DataFrame:
     """Trend, seasonal part and remainder by STL. ``flag_drift`` marks an unusual trend level."""
-    slots, observed = F.col(f"_points.{SLOT_START}"), F.col("_points.observed")
-    columns = {
-        SLOT_START: slots,
-        "observed": observed,
-        "trend": F.col("_parts.trend"),
-        "seasonal": F.col("_parts.seasonal"),
-    }
+    blocks = _observations(grid, keys, channels, settings.reach)
+    point = SLOT_START, "observed", OWN
+    columns = {name: F.col("_points")[name] for name in point}
+    columns |= {name: F.col("_parts")[name] for name in ("trend", "seasonal")}
     parts = (
-        _observations(grid, keys, channels)
-        .groupBy(*keys, "channel")
-        .agg(F.sort_array(F.collect_list(F.struct(SLOT_START, "observed"))).alias("_points"))
+        blocks.rows.groupBy(*blocks.partition)
+        .agg(F.sort_array(F.collect_list(F.struct(*point))).alias("_points"))
         .where(F.size("_points") >= settings.min_length)
-        .withColumn("_parts", stl(observed, settings))
+        .withColumn("_parts", stl(columns["observed"], settings))
         .withColumns(columns)
-        .select(*keys, "channel", F.inline(F.arrays_zip(*columns)))
-        .withColumn("residual", F.col("observed") - F.col("trend") - F.col("seasonal"))
+        .select(*blocks.partition, F.inline(F.arrays_zip(*columns)))
     )
     score = robust_z(F.col("trend"), F.col("median_trend"), F.col("mad_trend"))
-    return windowed_median_mad(parts, (*keys, "channel"), ["trend"]).select(
-        *parts.columns, flag(F.abs(score) > threshold).alias("flag_drift")
+    return with_series_median_mad(blocks.with_rows(parts), ["trend"]).rows.select(
+        *keys,
+        "channel",
+        SLOT_START,
+        "observed",
+        "trend",
+        "seasonal",
+        (F.col("observed") - F.col("trend") - F.col("seasonal")).alias("residual"),
+        flag(F.abs(score) > threshold).alias("flag_drift"),
     )
 
 
@@ -100,9 +107,12 @@ def cycle_period(
     min_slots: int = 48,
 ) -> DataFrame:
     """The lag, in slots, at which a channel best repeats itself; the shortest if several tie."""
-    series = Window.partitionBy(*keys)
-    in_order, centred = series.orderBy(SLOT_START), F.col("_centred")
-    products = {f"_lag{lag}": centred * F.lag(centred, lag).over(in_order) for lag in lags}
+    blocks = cut_into_blocks(grid.where(F.isnotnull(channel)), grid_series(keys), max(lags))
+    blocks = blocks.with_columns({f"_lag{n}": F.lag(channel, n).over(blocks.window) for n in lags})
+    blocks = with_series_aggregates(blocks, {"_mean": F.avg(channel)})
+
+    def products(earlier: str) -> Column:
+        return F.sum((F.col(channel) - F.col("_mean")) * (F.col(earlier) - F.col("_mean")))
 
     def candidate(lag: int) -> Column:
         correlation = F.try_divide(f"_lag{lag}", "_squares")
@@ -110,14 +120,11 @@ def cycle_period(
 
     n_slots = F.col("n_slots")
     return (
-        grid.where(F.isnotnull(channel))
-        .withColumn("_centred", F.col(channel) - F.avg(channel).over(series))
-        .withColumns(products)
-        .groupBy(*keys)
+        blocks.rows.groupBy(*keys)
         .agg(
             F.count("*").alias("n_slots"),
-            F.sum(centred * centred).alias("_squares"),
-            *(F.sum(name).alias(name) for name in products),
+            products(channel).alias("_squares"),
+            *(products(f"_lag{lag}").alias(f"_lag{lag}") for lag in lags),
         )
         .where((n_slots >= min_slots) & (F.col("_squares") > (n_slots - 1) * NOISE**2))
         .withColumn("_best", F.array_min(F.array(*map(candidate, lags))))

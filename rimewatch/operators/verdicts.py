@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.values import any_of, flag, null_non_finite
-from rimewatch.operators.drift import DriftRule, add_drift_scores
+from rimewatch.operators.drift import DriftRule, add_slopes, score_slopes
 from rimewatch.operators.quality import shares_timestamp
 from rimewatch.operators.rolling import FlatlineRule, ZScoreRule, add_zscores, is_flatline, is_spike
 from rimewatch.partitioning.blocks import Blocks, cut_into_blocks
+from rimewatch.partitioning.medians import with_series_median_mad
 from rimewatch.schema import CHANNELS, SENSOR_SERIES, TEMPERATURE, SeriesSpec
 
 PREDICTED = "predicted_anomaly"
@@ -58,6 +59,18 @@ class Rules:
         """All detectors, in the order in which a verdict names them."""
         return self.quality_detectors + self.drift_detectors + self.spike_detectors
 
+    @property
+    def scores(self) -> list[str]:
+        """The columns of slopes and z-scores behind the drift and spike flags."""
+        spikes = (f"z_{channel}" for channel in self.channels if self.spike_detectors)
+        return [*self.drift.slopes, *self.drift.scores, *spikes]
+
+    @property
+    def reach(self) -> tuple[int, int]:
+        """How many rows the rules need before and after a reading."""
+        before, after = self.zscore.reach if self.spike_detectors else (1, 1)
+        return max(before, self.drift.window - 1, self.flatline.window - 1), max(after, 1)
+
 
 def flag_columns(detectors: Sequence[str]) -> list[str]:
     """The names of the detectors' 0/1 columns."""
@@ -91,37 +104,57 @@ def positives(rows: DataFrame, column: str = PREDICTED) -> DataFrame:
 
 def rule_blocks(readings: DataFrame, spec: SeriesSpec, rules: Rules) -> Blocks:
     """The readings in blocks that reach far enough for every rule."""
-    before, after = rules.zscore.reach if rules.spike_detectors else (1, 1)
-    before = max(before, rules.drift.window - 1, rules.flatline.window - 1)
-    return cut_into_blocks(null_non_finite(readings, rules.columns), spec, before, max(after, 1))
+    return cut_into_blocks(null_non_finite(readings, rules.columns), spec, *rules.reach)
 
 
-def add_rule_flags(blocks: Blocks, rules: Rules) -> Blocks:
-    """Add every rule's flag and the scores behind it. All rules share one shuffle and sort."""
+def add_quality_flags(blocks: Blocks, rules: Rules) -> Blocks:
+    """Add the flags for repeated timestamps, missing values and stuck probes."""
     tests = [
         shares_timestamp(blocks),
         any_of(F.isnull(channel) for channel in rules.channels),
         *(is_flatline(blocks, channel, rules.flatline) for channel in rules.flatline_channels),
     ]
+    return blocks.with_columns(dict(zip(flag_columns(rules.quality_detectors), map(flag, tests))))
+
+
+def add_local_evidence(blocks: Blocks, rules: Rules) -> Blocks:
+    """Add all that depends only on nearby rows: the quality and spike flags, and the slopes."""
     if rules.spike_detectors:
+        spikes = (flag(is_spike(channel, rules.zscore.threshold)) for channel in rules.channels)
         blocks = add_zscores(blocks, rules.channels, rules.zscore)
-        tests += [is_spike(channel, rules.zscore.threshold) for channel in rules.channels]
-    names = flag_columns(rules.quality_detectors + rules.spike_detectors)
-    blocks = blocks.with_columns({name: flag(test) for name, test in zip(names, tests)})
+        blocks = blocks.with_columns(dict(zip(flag_columns(rules.spike_detectors), spikes)))
+    return add_slopes(add_quality_flags(blocks, rules), rules.drift)
+
+
+def with_drift_flags(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add the drift scores and flags, given the slopes with their series' medians and MADs."""
     drifting = {f"flag_{name}": flag(test) for name, test in rules.drift.fires().items()}
-    return add_drift_scores(blocks, rules.drift).with_columns(drifting)
+    return score_slopes(rows, rules.drift).withColumns(drifting)
+
+
+def add_rule_flags(blocks: Blocks, rules: Rules) -> Blocks:
+    """Add every rule's flag and the scores behind it. All rules share one shuffle and sort."""
+    blocks = with_series_median_mad(add_local_evidence(blocks, rules), rules.drift.slopes)
+    return blocks.with_rows(with_drift_flags(blocks.rows, rules))
 
 
 def flag_rules(
-    readings: DataFrame, spec: SeriesSpec = SENSOR_SERIES, rules: Rules = Rules()
+    readings: DataFrame,
+    spec: SeriesSpec = SENSOR_SERIES,
+    rules: Rules = Rules(),
+    with_scores: bool = False,
 ) -> DataFrame:
-    """The readings, non-finite values as null, with a flag for each rule."""
+    """The readings, non-finite values as null, with a flag for each rule and perhaps its scores."""
     flagged = add_rule_flags(rule_blocks(readings, spec, rules), rules).to_rows()
-    return flagged.select(*readings.columns, *flag_columns(rules.detectors))
+    scores = rules.scores if with_scores else ()
+    return flagged.select(*readings.columns, *scores, *flag_columns(rules.detectors))
 
 
 def detect_rules(
-    readings: DataFrame, spec: SeriesSpec = SENSOR_SERIES, rules: Rules = Rules()
+    readings: DataFrame,
+    spec: SeriesSpec = SENSOR_SERIES,
+    rules: Rules = Rules(),
+    with_scores: bool = False,
 ) -> DataFrame:
     """The readings with the rules' flags and verdict. It needs neither labels nor Python tasks."""
-    return with_verdict(flag_rules(readings, spec, rules), rules.detectors)
+    return with_verdict(flag_rules(readings, spec, rules, with_scores), rules.detectors)

@@ -8,12 +8,13 @@ any two rows, even within one repeated or missing timestamp.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rimewatch.functions.values import flag, record
+from rimewatch.functions.values import flag, record, rows_for
 from rimewatch.partitioning.heavy import (
     GROUP_SIZE,
     HeavyGroups,
@@ -74,6 +75,16 @@ class Blocks:
         """Add columns, usually computed over ``window``."""
         return self.with_rows(self.rows.withColumns(columns))
 
+    def by_channel(self, channels: Sequence[str], value: str) -> "Blocks":
+        """Make each channel a series of its own, in the same blocks, with one ``value`` column."""
+        rows = self.rows.select("*", rows_for("channel", channels, **{value: F.col}))
+        spec, heavy = replace(self.spec, keys=(*self.spec.keys, "channel")), self.heavy
+        if heavy:
+            sizes = heavy.sizes.withColumn("channel", F.explode(F.lit(list(channels))))
+            count, total_rows = heavy.count * len(channels), heavy.total_rows * len(channels)
+            heavy = HeavyGroups(spec.keys, sizes, count, heavy.largest, total_rows)
+        return Blocks(rows.drop(*channels), spec, heavy)
+
     def without_borrowed(self) -> "Blocks":
         """Let go of the borrowed rows once all row windows are computed."""
         return self.with_rows(self.rows.where(OWN))
@@ -83,12 +94,17 @@ class Blocks:
         return self.rows.where(OWN).drop(CUT, BLOCK, OWN)
 
 
+def uncut(rows: DataFrame, spec: SeriesSpec) -> Blocks:
+    """One block per series, for series that are known to be light."""
+    helpers = {CUT: F.lit(False), BLOCK: F.lit(None).cast("int"), OWN: F.lit(True)}
+    return Blocks(rows.withColumns(helpers), spec, None)
+
+
 def cut_into_blocks(rows: DataFrame, spec: SeriesSpec, before: int = 0, after: int = 0) -> Blocks:
     """Prepare ``rows`` for windows that reach ``before`` rows back and ``after`` rows ahead."""
     heavy = find_heavy_groups(rows, spec.keys)
     if heavy is None:
-        helpers = {CUT: F.lit(False), BLOCK: F.lit(None).cast("int"), OWN: F.lit(True)}
-        return Blocks(rows.withColumns(helpers), spec, None)
+        return uncut(rows, spec)
 
     block_rows = max_group_rows(rows.sparkSession)
     cuts = checkpoint(_choose_cuts(heavy.with_size(rows), spec, block_rows, before, after))

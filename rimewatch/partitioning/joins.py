@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rimewatch.functions.values import all_of, total
-from rimewatch.runtime import task_count
+from rimewatch.runtime import SKEW_SETTING, task_count
 
 MAX_BROADCAST_BYTES = 64_000_000
 
 # What a number or a short key takes in a hash table.
 _BYTES_PER_CELL = 16
 _SALT = "_salt"
+_STREAM_SALTS = 32
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -46,25 +47,36 @@ def is_small(table: DataFrame, row_count: int | None = None) -> bool:
     return size <= MAX_BROADCAST_BYTES
 
 
+def split_skewed_joins(rows: DataFrame) -> DataFrame:
+    """Have Spark split skewed joins even if that costs a shuffle, unless the session says no."""
+    settings = rows.sparkSession.conf
+    settings.set(SKEW_SETTING, settings.get(SKEW_SETTING, "true"))
+    return rows
+
+
 def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
     """Hint a broadcast if the table :func:`is_small`.
 
     A larger table is joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    return F.broadcast(table) if is_small(table, row_count) else table
+    return F.broadcast(table) if is_small(table, row_count) else split_skewed_joins(table)
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """:func:`join_on` that deals the rows of each key over all tasks, by the column ``spread_by``.
+    """:func:`join_on` that deals the rows of each key over many tasks, by the column ``spread_by``.
 
     A row of ``table`` is copied only to the salts with which its key occurs, so rare keys cost
-    nothing extra. The keys of ``rows`` are read twice.
+    nothing extra, but the keys of ``rows`` are read twice. A stream cannot be; it gets a few salts,
+    each with a copy of the table.
     """
-    salt = F.pmod(F.xxhash64(spread_by), task_count(rows.sparkSession))
-    salted = rows.withColumn(_SALT, salt)
-    copies = join_on(salted.select(*keys, _SALT).distinct(), table, keys, "inner")
+    salts = _STREAM_SALTS if rows.isStreaming else task_count(rows.sparkSession)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    if rows.isStreaming:
+        copies = table.withColumn(_SALT, F.explode(F.lit(list(range(salts)))))
+    else:
+        copies = join_on(salted.select(*keys, _SALT).distinct(), table, keys, "inner")
     return join_on(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 

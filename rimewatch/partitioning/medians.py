@@ -7,40 +7,58 @@ through :mod:`rimewatch.partitioning.quantiles`. Both ways give the same numbers
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from rimewatch.partitioning.blocks import CUT, Blocks
+from rimewatch.partitioning.blocks import BLOCK, CUT, Blocks
 from rimewatch.partitioning.heavy import HeavyGroups, find_heavy_groups
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.partitioning.quantiles import Quantile, exact_quantiles
-from rimewatch.runtime import checkpoint, materialize
+from rimewatch.runtime import Scratch, checkpoint, materialize, run_together
 
 
 def median_table(
     rows: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
-    with_mad: bool = False,
+    mad_of: Sequence[str] = (),
     also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group. The aggregates in ``also`` are computed on the way."""
-    rows = rows.select(*keys, *columns)
-    aggregates = [*_counts(columns), *also]
+    rows, aggregates = rows.select(*keys, *columns), [*_counts(columns), *also]
     heavy = find_heavy_groups(rows, keys)
-    light = heavy.outside(rows) if heavy else rows
-
-    lists = (F.sort_array(F.collect_list(c)).alias(c) for c in columns)
-    table = light.repartition(*keys).groupBy(*keys).agg(*aggregates, *lists)
-    table = table.withColumns({f"median_{c}": _middle(c) for c in columns})
-    if with_mad:
-        table = table.withColumns({c: _sorted_distances(c) for c in columns})
-        table = table.withColumns({f"mad_{c}": _middle(c) for c in columns})
-    table = table.drop(*columns)
+    light = (heavy.outside(rows) if heavy else rows).repartition(*keys).groupBy(*keys)
+    table = _light_table(light, columns, aggregates, mad_of)
     if heavy is None:
         return table
-    heavy_rows = materialize(heavy.inside(rows))
-    return table.unionByName(_heavy_table(heavy_rows, heavy, columns, aggregates, with_mad))
+    with Scratch() as scratch:
+        heavy_rows = scratch.store(heavy.inside(rows))
+        return table.unionByName(_heavy_table(heavy_rows, heavy, columns, aggregates, mad_of))
+
+
+def series_median_table(
+    blocks: Blocks, columns: Sequence[str], mad_of: Sequence[str], also: Sequence[Column]
+) -> DataFrame:
+    """:func:`median_table` per series of cached blocks, which are neither counted nor shuffled."""
+    rows, aggregates = blocks.without_borrowed().rows, [*_counts(columns), *also]
+    light = rows.where(~F.col(CUT)).groupBy(*blocks.partition)
+    table = _light_table(light, columns, aggregates, mad_of).drop(CUT, BLOCK)
+    if blocks.heavy is None:
+        return table
+    cut = _heavy_table(rows.where(CUT), blocks.heavy, columns, aggregates, mad_of)
+    return table.unionByName(cut)
+
+
+def _light_table(
+    groups: GroupedData, columns: Sequence[str], aggregates: Sequence[Column], mad_of: Sequence[str]
+) -> DataFrame:
+    return (
+        groups.agg(*aggregates, *(F.sort_array(F.collect_list(c)).alias(c) for c in columns))
+        .withColumns({f"median_{c}": _middle(c) for c in columns})
+        .withColumns({c: _sorted_distances(c) for c in mad_of})
+        .withColumns({f"mad_{c}": _middle(c) for c in mad_of})
+        .drop(*columns)
+    )
 
 
 def with_median_mad(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -91,7 +109,7 @@ def _distance(column: str) -> Column:
 
 def _by_counting(rows: DataFrame, heavy: HeavyGroups, columns: Sequence[str]) -> DataFrame:
     rows = materialize(rows)
-    table = _heavy_table(rows, heavy, columns, _counts(columns), with_mad=True)
+    table = _heavy_table(rows, heavy, columns, _counts(columns), mad_of=columns)
     return join_on(rows, broadcast_if_small(table, heavy.count), heavy.keys, "inner")
 
 
@@ -100,15 +118,21 @@ def _heavy_table(
     heavy: HeavyGroups,
     columns: Sequence[str],
     aggregates: Sequence[Column],
-    with_mad: bool,
+    mad_of: Sequence[str],
 ) -> DataFrame:
-    """One row per heavy group. ``rows`` is read several times."""
+    """One row per heavy group. ``rows`` is read several times, and is not needed afterwards."""
     keys = heavy.keys
-    wanted = {f"median_{c}": Quantile(F.col(c)) for c in columns}
-    medians = exact_quantiles(rows, keys, wanted, heavy.count)
-    table = join_on(rows.groupBy(*keys).agg(*aggregates), medians, keys, "left")
-    if with_mad:
-        wanted = {f"mad_{c}": Quantile(_distance(c)) for c in columns}
+
+    def search() -> DataFrame:
+        wanted = {f"median_{c}": Quantile(F.col(c)) for c in columns}
+        medians = exact_quantiles(rows, keys, wanted, heavy.count)
+        if not mad_of:
+            return medians
+        wanted = {f"mad_{c}": Quantile(_distance(c)) for c in mad_of}
         mads = exact_quantiles(join_on(rows, medians, keys, "inner"), keys, wanted, heavy.count)
-        table = join_on(table, mads, keys, "left")
-    return checkpoint(table)
+        return join_on(medians, mads, keys, "left")
+
+    def add_up() -> DataFrame:
+        return checkpoint(rows.groupBy(*keys).agg(*aggregates), heavy.count)
+
+    return join_on(*run_together(rows.sparkSession, [add_up, search]), keys, "left")

@@ -46,22 +46,24 @@ def exact_quantiles(
     buckets = _histogram(values, by, F.signum(value) * F.ceil(octaves * _BUCKETS_PER_OCTAVE))
     fraction = F.get(F.lit([float(quantile.fraction) for quantile in wanted.values()]), "_which")
     rank = fraction * (F.sum("_count").over(Window.partitionBy(*by)) - 1)
-    searches = [checkpoint(_zoom(buckets.withColumn("_rank", rank), by))]
+    n_searches = groups * len(wanted)
+    searches = [checkpoint(_zoom(buckets.withColumn("_rank", rank), by), n_searches)]
 
     few_left = F.col("_count") <= max_group_rows(rows.sparkSession)
     part_of_range = F.floor((value - low) / (high - low) * _BUCKETS_PER_RANGE)
     finer = F.when(few_left, value).otherwise(part_of_range)
     while not (ranges := searches[-1].where(F.isnull("_quantile"))).isEmpty():
-        inside = join_on(values, broadcast_if_small(ranges, groups * len(wanted)), by, "inner")
+        inside = join_on(values, broadcast_if_small(ranges, n_searches), by, "inner")
         buckets = _histogram(inside.where(value.between(low, high)), (*by, "_rank"), finer)
-        searches.append(checkpoint(_zoom(buckets, by)))
+        searches.append(checkpoint(_zoom(buckets, by), n_searches))
 
     found = reduce(DataFrame.unionByName, searches).groupBy(*keys)
     answers = (
         F.max(F.when(F.col("_which") == which, F.col("_quantile"))).alias(name)
         for which, name in enumerate(wanted)
     )
-    return broadcast_if_small(found.agg(*answers), groups) if keys else found.agg(*answers)
+    table = found.agg(*answers)
+    return broadcast_if_small(checkpoint(table, groups), groups) if keys else table
 
 
 def table_quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[float | None]:

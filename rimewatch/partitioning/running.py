@@ -1,6 +1,6 @@
 """Aggregates over all earlier rows, all later rows or all rows of a series that may be cut."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -72,15 +72,21 @@ def with_running(blocks: Blocks, **columns: Running) -> Blocks:
     return blocks.with_rows(blocks.rows.withColumns(whole).drop(*(f"_carry_{n}" for n in columns)))
 
 
-def with_series_aggregates(blocks: Blocks, aggregates: dict[str, Column]) -> Blocks:
-    """Give every row aggregates of its whole series: by window, or merged from its blocks."""
+def with_series_aggregates(
+    blocks: Blocks, aggregates: dict[str, Column], by: Sequence[str] = ()
+) -> Blocks:
+    """Give every row aggregates of its whole series, or of its rows that agree on ``by``.
+
+    They come from a window, or are merged from the series' blocks.
+    """
     rows, uncut = blocks.without_borrowed().rows, ~F.col(CUT)
-    block = Window.partitionBy(*blocks.partition)
+    block = Window.partitionBy(*blocks.partition, *by)
     if not blocks.heavy:
         return blocks.with_rows(rows.withColumns({n: a.over(block) for n, a in aggregates.items()}))
-    keys = blocks.spec.keys
+    keys = (*blocks.spec.keys, *by)
     totals = rows.where(CUT).groupBy(*keys).agg(record(**aggregates).alias("_whole"))
-    totals = broadcast_if_small(totals, blocks.heavy.count * len(aggregates))
+    groups = blocks.heavy.total_rows if by else blocks.heavy.count
+    totals = broadcast_if_small(totals, groups * len(aggregates))
     columns = {
         name: F.when(uncut, aggregate.over(block)).otherwise(F.col("_whole")[name])
         for name, aggregate in aggregates.items()

@@ -1,19 +1,32 @@
 """The full detector, and the job that runs it, scores it and publishes results and reports."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimewatch.models.forest import DETECTOR, Forest, ForestSettings
+from rimewatch.functions.values import null_non_finite
+from rimewatch.models.forest import DETECTOR, SCORE, Forest, ForestSettings
+from rimewatch.models.scaling import Scaling
 from rimewatch.operators import evaluation
 from rimewatch.operators.labels import ACTUAL, FAULT_TYPES, attach_labels
 from rimewatch.operators.quality import load_summary
-from rimewatch.operators.verdicts import PREDICTED, REASONS, Rules, flag_rules, with_verdict
-from rimewatch.plans.loading import load_labels, load_readings
-from rimewatch.runtime import checkpoint, materialize, run_together
+from rimewatch.operators.verdicts import (
+    PREDICTED,
+    REASONS,
+    Rules,
+    add_local_evidence,
+    flag_columns,
+    rule_blocks,
+    with_drift_flags,
+    with_verdict,
+)
+from rimewatch.partitioning.joins import broadcast_if_small, join_on
+from rimewatch.partitioning.medians import series_median_table
+from rimewatch.plans import loading
+from rimewatch.runtime import Scratch, checkpoint, materialize, run_together
 from rimewatch.schema import (
     LABEL_SERIES,
     MEASUREMENTS,
@@ -28,13 +41,29 @@ from rimewatch.sources.tables import make_room, publish
 # Stores rows under a name in a folder and reads them back.
 Publisher = Callable[[DataFrame, str, str], DataFrame]
 
+# What only a run with labels writes. A run without them must not leave these behind.
+_LABEL_TABLES = (
+    "labels",
+    "labels_quarantine",
+    "metrics",
+    "confusion_matrix",
+    "class_report",
+    "recall_by_type",
+    "false_positives",
+    "chart_points",
+)
+
 
 @dataclass(frozen=True)
 class Detector:
-    """Rules for faults that show on one channel, and a forest for those that show only jointly."""
+    """Rules for faults that show on one channel, and a forest for those that show only jointly.
+
+    ``with_scores`` keeps the slopes and scores behind the flags beside each verdict.
+    """
 
     rules: Rules = field(default_factory=Rules)
     forest: ForestSettings = ForestSettings()
+    with_scores: bool = False
 
     @property
     def detectors(self) -> list[str]:
@@ -45,30 +74,53 @@ class Detector:
 
 
 def detect(
-    readings: DataFrame, spec: SeriesSpec = SENSOR_SERIES, detector: Detector = Detector()
+    readings: DataFrame,
+    spec: SeriesSpec = SENSOR_SERIES,
+    detector: Detector = Detector(),
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """The readings with every detector's flag, the forest's score and one explained verdict."""
-    forest = Forest.grow(readings, spec, detector.forest)
-    raw_scores = forest.raw_scores(flag_rules(readings, spec, detector.rules))
-    _, flagged = forest.calibrate(raw_scores, detector.forest.contamination)
+    """The readings with every detector's flag, the forest's score and one explained verdict.
+
+    Series are counted and shuffled once. That serves the row windows, the medians of the slopes
+    and the scaling of the features. The forest's cut-off needs all scores first, so the scored
+    rows go through ``store``.
+    """
+    rules, features, slopes = detector.rules, detector.forest.features, detector.rules.drift.slopes
+    others = [name for name in features if name not in rules.columns]
+    blocks = rule_blocks(null_non_finite(readings, others), spec, rules)
+    blocks = add_local_evidence(blocks, rules).without_borrowed()
+    blocks.rows.persist()
+    try:
+        summaries = Scaling.summaries(features)
+        medians = checkpoint(series_median_table(blocks, [*features, *slopes], slopes, summaries))
+        scaling = Scaling.from_medians(medians, spec.keys, features)
+        forest = Forest.grow(readings, spec, detector.forest, scaling)
+
+        usual = medians.select(*spec.keys, *(f"{p}_{s}" for p in ("median", "mad") for s in slopes))
+        rows = join_on(blocks.rows, broadcast_if_small(usual, scaling.n_groups), spec.keys, "left")
+        scores = rules.scores if detector.with_scores else ()
+        kept = (*readings.columns, *scores, *flag_columns(rules.detectors))
+        raw_scores = store(forest.raw_scores(with_drift_flags(rows, rules).select(*kept)))
+    finally:
+        blocks.rows.unpersist()
+    flagged = forest.calibrate(raw_scores, detector.forest.contamination).judge(raw_scores)
     return with_verdict(flagged, detector.detectors)
 
 
-def result_table(scored: DataFrame, spec: SeriesSpec = SENSOR_SERIES) -> DataFrame:
+def result_table(
+    scored: DataFrame, spec: SeriesSpec = SENSOR_SERIES, also: Sequence[str] = ()
+) -> DataFrame:
     """What is published of each reading: identity, measurements, verdict and any label."""
     label = [name for name in (ACTUAL, FAULT_TYPES) if name in scored.columns]
     place = (*spec.order, *spec.keys, "facility", spec.time)
-    return scored.select(*place, *MEASUREMENTS, PREDICTED, REASONS, *label)
+    return scored.select(*place, *MEASUREMENTS, PREDICTED, REASONS, *label, *also)
 
 
 def write_results(
-    results: DataFrame,
-    folder: str,
-    spec: SeriesSpec = SENSOR_SERIES,
-    publisher: Publisher = csv_files.publish_csv,
+    results: DataFrame, folder: str, publisher: Publisher = csv_files.publish_csv
 ) -> DataFrame:
-    """Publish the table ``results`` and read it back. Empty keys and reasons do not turn null."""
-    return publisher(results, folder, "results").fillna("", [*spec.keys, REASONS])
+    """Publish the table ``results`` and read it back. Empty reasons do not turn null."""
+    return publisher(results, folder, "results").fillna("", REASONS)
 
 
 def run_detection(
@@ -91,12 +143,14 @@ def run_detection(
     if labels is not None:
         require_columns(labels, (*label_spec.identity, ACTUAL, FAULT_TYPES), "labels")
 
-    scored = detect(readings.select(*needed), spec, detector)
-    if labels is not None:
-        scored = attach_labels(scored, labels, label_spec)
-
-    make_room(spark, output, "manifest")
-    results = write_results(result_table(scored, spec), output, spec, publisher)
+    with Scratch() as scratch:
+        scored = detect(readings.select(*needed), spec, detector, scratch.store)
+        if labels is not None:
+            scored = attach_labels(scored, labels, label_spec)
+        for name in ("manifest", *(_LABEL_TABLES if labels is None else ())):
+            make_room(spark, output, name)
+        scores = [*detector.rules.scores, SCORE] if detector.with_scores else ()
+        results = write_results(result_table(scored, spec, scores), output, publisher)
     reports = build_reports(results, spec)
     run_together(spark, (partial(publisher, rows, output, name) for name, rows in reports.items()))
     tables = F.explode(F.lit(["results", *reports])).alias("table")
@@ -140,13 +194,10 @@ def run_on_uploads(
     detector: Detector = Detector(),
 ) -> DataFrame:
     """The whole job from tables of raw uploads to CSV, with bad files and lines in quarantine."""
-    loads = (
-        lambda: load_readings(spark.read.parquet(readings_path), output).rows,
-        lambda: load_labels(spark.read.parquet(labels_path), output).rows if labels_path else None,
-    )
-    readings, labels = run_together(spark, loads)
-    series = UPLOAD_SERIES
-    return run_detection(readings, labels, output, series, series, detector, csv_files.publish_csv)
+    loads = [lambda: loading.load_readings(spark.read.parquet(readings_path), output)]
+    if labels_path:
+        loads.append(lambda: loading.load_labels(spark.read.parquet(labels_path), output))
+    return _run_on_lines(run_together(spark, loads), output, detector)
 
 
 def run_on_csv(
@@ -156,8 +207,14 @@ def run_on_csv(
     output: str,
     detector: Detector = Detector(),
 ) -> DataFrame:
-    """The whole job from plain CSV files, or folders of them, to CSV."""
-    readings = materialize(csv_files.read_readings(spark, readings_path))
-    labels = csv_files.read_labels(spark, labels_path) if labels_path else None
-    series = csv_files.CSV_SERIES
+    """The same from plain CSV logs, or folders of them. Logs that name no sensor are one series."""
+    loads = [lambda: loading.load_reading_logs(spark, readings_path, output)]
+    if labels_path:
+        loads.append(lambda: loading.load_label_logs(spark, labels_path, output))
+    return _run_on_lines(run_together(spark, loads), output, detector)
+
+
+def _run_on_lines(loaded: list[loading.Loaded], output: str, detector: Detector) -> DataFrame:
+    readings, labels = loaded[0].rows, loaded[1].rows if loaded[1:] else None
+    series = UPLOAD_SERIES
     return run_detection(readings, labels, output, series, series, detector, csv_files.publish_csv)

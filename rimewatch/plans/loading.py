@@ -1,13 +1,14 @@
-"""Load uploaded CSV exports into typed tables, keeping what is rejected beside them."""
+"""Load CSV exports and logs into typed tables, keeping what is rejected beside them."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from rimewatch.runtime import materialize, run_together
+from rimewatch.runtime import Scratch, run_together
 from rimewatch.schema import require_columns
 from rimewatch.sources import uploads
+from rimewatch.sources.csv_logs import check_log_lines
 from rimewatch.sources.tables import publish
 
 
@@ -28,11 +29,29 @@ def load_labels(files: DataFrame, folder: str) -> Loaded:
     return _load(files, uploads.LABEL_FIELDS, folder, "labels")
 
 
+def load_reading_logs(spark: SparkSession, location: str, folder: str) -> Loaded:
+    """:func:`load_readings` from a plain CSV file, or a folder of them."""
+    with Scratch() as scratch:
+        lines = check_log_lines(spark, location, uploads.READING_FIELDS, scratch)
+        return _publish(scratch.store(lines), folder, "readings")
+
+
+def load_label_logs(spark: SparkSession, location: str, folder: str) -> Loaded:
+    """:func:`load_labels` from a plain CSV file, or a folder of them."""
+    with Scratch() as scratch:
+        lines = check_log_lines(spark, location, uploads.LABEL_FIELDS, scratch)
+        return _publish(scratch.store(lines), folder, "labels")
+
+
 def _load(files: DataFrame, fields: Sequence[uploads.Field], folder: str, name: str) -> Loaded:
     require_columns(files, uploads.UPLOAD_COLUMNS, f"uploaded {name}")
-    lines = materialize(uploads.check_lines(files, fields))
+    with Scratch() as scratch:
+        return _publish(scratch.store(uploads.check_lines(files, fields)), folder, name)
+
+
+def _publish(lines: DataFrame, folder: str, name: str) -> Loaded:
     writes = (
         lambda: publish(uploads.accepted(lines), folder, name),
         lambda: publish(uploads.rejected(lines), folder, f"{name}_quarantine"),
     )
-    return Loaded(*run_together(files.sparkSession, writes))
+    return Loaded(*run_together(lines.sparkSession, writes))

@@ -1,85 +1,170 @@
-"""Keep a stored table of rule verdicts current as each day's readings arrive."""
+"""Keep a stored table of rule verdicts current as readings arrive."""
 
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rimewatch.operators.verdicts import PREDICTED, REASONS, Rules, detect_rules
-from rimewatch.partitioning.joins import join_on
+from rimewatch.functions import clock
+from rimewatch.operators.verdicts import (
+    PREDICTED,
+    REASONS,
+    Rules,
+    add_local_evidence,
+    flag_columns,
+    rule_blocks,
+    with_drift_flags,
+    with_verdict,
+)
+from rimewatch.partitioning.joins import broadcast_if_small, join_on
+from rimewatch.partitioning.medians import median_table
+from rimewatch.runtime import Scratch, checkpoint
 from rimewatch.schema import SENSOR_SERIES
 from rimewatch.sources.tables import BatchTable
 
+_VERDICT = (*SENSOR_SERIES.identity, "load_date", PREDICTED, REASONS)
 _VERDICT_SCHEMA = (
     "reading_id bigint, sensor_id string, ts timestamp_ntz, load_date date, "
     f"{PREDICTED} int, {REASONS} string"
 )
+# A reading's ``place`` is its time in microseconds; readings without a time come last.
+_FIRST, _LAST = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
 class VerdictStore:
-    """The readings received so far and their verdicts, both in one batch per daily load.
+    """Readings and their verdicts, in tables that grow by one numbered batch per load.
 
-    Any new row can move its sensor's drift thresholds, so a load judges the sensors it touches
-    anew, and no others. Only the verdicts that are new or have changed are written. A load's
-    complete batch of verdicts is also the record that it is done, so the two cannot disagree.
+    ``received`` has each reading once. ``evidence`` has the flags and slopes that depend only on
+    nearby rows; a load rewrites it from just before each sensor's earliest new row, and sorts no
+    more than that. ``sensors`` notes where that was, and the sensor's new drift thresholds. Older
+    rows are judged again by a filter on their stored slopes, and ``verdicts`` gets only what is new
+    or has changed. Its complete batch is also the record that the load is done.
     """
 
     spark: SparkSession
     folder: str
     rules: Rules = field(default_factory=Rules)
 
-    @property
-    def _received(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/received")
-
-    @property
-    def _verdicts(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/verdicts")
+    def table(self, name: str) -> BatchTable:
+        """One of the four tables."""
+        return BatchTable(self.spark, f"{self.folder}/{name}")
 
-    def done_loads(self) -> list[date]:
-        """The dates of the loads that are fully applied."""
-        return [date.fromisoformat(f"{batch:08}") for batch in self._verdicts.batches()]
+    def done_loads(self) -> list[int]:
+        """The numbers of the loads that are fully applied."""
+        return self.table("verdicts").batches()
 
     def read(self) -> DataFrame:
         """The current verdict on every reading received so far."""
-        if not self._verdicts.batches():
+        if not self.done_loads():
             return self.spark.createDataFrame([], _VERDICT_SCHEMA)
-        return self._verdicts.current(SENSOR_SERIES.order)
-
-    def apply(self, load: DataFrame, load_date: date) -> None:
-        """Take in one day's readings. Applying a load again changes nothing."""
-        done, batch = self._verdicts.batches(), _batch(load_date)
-        if batch in done:
-            return
-        if done and batch < done[-1]:
-            raise ValueError(f"loads must come oldest first, but {load_date} follows a later one")
-
-        columns = (*SENSOR_SERIES.identity, *self.rules.columns)
-        self._received.write(load.select(*columns, F.lit(load_date).alias("load_date")), batch)
-        touched = self._received.read([batch]).select("sensor_id").distinct()
-        series = join_on(self._received.read([*done, batch]), touched, ["sensor_id"], "left_semi")
-        verdicts = detect_rules(series, rules=self.rules)
-        if done:
-            verdicts = verdicts.join(self.read(), [*SENSOR_SERIES.order, REASONS], "left_anti")
-        revised = verdicts.select(*SENSOR_SERIES.identity, "load_date", PREDICTED, REASONS)
-        self._verdicts.write(revised, batch)
+        return self.table("verdicts").current(SENSOR_SERIES.order)
 
     def catch_up(self, readings: DataFrame, through: date = date.max) -> DataFrame:
-        """Apply the loads that are not done yet, one per date of arrival, and return the table.
+        """Take in the readings with unseen ids, one load per date of arrival, and return the table.
 
-        A day is applied only once, so it must be over: ``through`` holds back later ones.
+        Rows may turn up for any day at any time. ``through`` holds back those of later days.
         """
-        arrival_date, done = F.col("received_at").cast("date"), self.done_loads()
-        sizes = dict(readings.groupBy(arrival_date).count().collect())
-        if done and sizes.get(done[-1], 0) > self._received.read([_batch(done[-1])]).count():
-            raise ValueError(f"the load of {done[-1]} has grown since it was applied")
-        for load_date in sorted(sizes.keys() - done):
-            if load_date <= through:
-                self.apply(readings.where(arrival_date == load_date), load_date)
+        received, load = self.table("received"), len(self.done_loads())
+        if received.has(load):
+            self._judge(load)
+            load += 1
+
+        arrival_date = F.col("received_at").cast("date")
+        place = F.coalesce(clock.to_micros(F.col("ts")), F.lit(_LAST)).alias("place")
+        unseen = readings.where(arrival_date <= through).select(
+            *SENSOR_SERIES.identity, *self.rules.columns, place, arrival_date.alias("load_date")
+        )
+        with Scratch() as scratch:
+            if load:
+                unseen = scratch.store(unseen.join(received.read(), "reading_id", "left_anti"))
+            days = sorted(day for (day,) in unseen.select("load_date").distinct().collect())
+            for number, day in enumerate(days, start=load):
+                received.write(unseen.where(F.col("load_date") == day), number)
+                self._judge(number)
         return self.read()
 
-
-def _batch(load_date: date) -> int:
-    return int(f"{load_date:%Y%m%d}")
+    def _judge(self, load: int) -> None:
+        """Every step reads stored tables only, so a stopped load is simply judged again."""
+        earliest = F.min("place").alias("since")
+        starts = self.table("received").read([load]).groupBy("sensor_id").agg(earliest)
+        rewritten = self._one_window_back(starts, load)
+        context = self._one_window_back(rewritten, load)
+        self.table("evidence").write(self._evidence(rewritten, context, load), load)
+
+        evidence = self._standing_evidence(rewritten, load)
+        current, slopes = evidence.where("NOT replaced"), self.rules.drift.slopes
+        medians = median_table(current, ["sensor_id"], slopes, mad_of=slopes)
+        thresholds = F.struct(*medians.drop("sensor_id").columns).alias("thresholds")
+        sensors = medians.select("sensor_id", F.lit(load).alias("load"), thresholds)
+        self.table("sensors").write(_by_sensor(sensors, rewritten), load)
+
+        now = self.table("sensors").read([load]).select("sensor_id", "thresholds")
+        judged = self._with_verdict(_by_sensor(evidence, now), "earlier_thresholds")
+        judged = self._with_verdict(judged.withColumn("earlier", F.col(REASONS)), "thresholds")
+        is_old = F.col("load") < load
+        revised = judged.where(is_old & ~F.col("replaced") & (F.col(REASONS) != F.col("earlier")))
+        known = judged.where("replaced").select("reading_id", F.col("earlier").alias(REASONS))
+        fresh = judged.where(~is_old).join(known, ["reading_id", REASONS], "left_anti")
+        self.table("verdicts").write(revised.unionByName(fresh).select(*_VERDICT), load)
+
+    def _one_window_back(self, starts: DataFrame, load: int) -> DataFrame:
+        """Move each sensor's ``since`` back past as many earlier rows as any rule reaches."""
+        nothing_earlier = starts.select("sensor_id", F.lit(_FIRST).alias("reach"))
+        if load:
+            earlier = _by_sensor(self.table("evidence").read(range(load)), starts)
+            earlier = earlier.where(F.col("place") < F.col("since")).select("sensor_id", "reach")
+            nothing_earlier = nothing_earlier.union(earlier)
+        return checkpoint(nothing_earlier.groupBy("sensor_id").agg(F.max("reach").alias("since")))
+
+    def _evidence(self, rewritten: DataFrame, context: DataFrame, load: int) -> DataFrame:
+        def from_on(rows: DataFrame, starts: DataFrame) -> DataFrame:
+            return _by_sensor(rows, starts).where(F.col("place") >= F.col("since")).drop("since")
+
+        rules, stretch = self.rules, from_on(self.table("received").read(range(load + 1)), context)
+        blocks = add_local_evidence(rule_blocks(stretch, SENSOR_SERIES, rules), rules)
+        reach = F.lag("place", max(rules.reach)).over(blocks.window)
+        rows = blocks.with_columns({"reach": reach, "load": F.lit(load)}).to_rows()
+        local = flag_columns(rules.quality_detectors + rules.spike_detectors) + rules.drift.slopes
+        kept = (*SENSOR_SERIES.identity, "load_date", "load", "place", "reach", *local)
+        return from_on(rows, rewritten).select(*kept)
+
+    def _standing_evidence(self, rewritten: DataFrame, load: int) -> DataFrame:
+        """The touched sensors' evidence as it stood before this load, and the load's own.
+
+        Rows say whether the load has ``replaced`` them, and carry their ``earlier_thresholds``.
+        """
+        loads = rewritten.withColumn("load", F.lit(load))
+        if load:
+            earlier = _by_sensor(self.table("sensors").read(range(load)), rewritten, "left_semi")
+            loads = loads.unionByName(earlier, allowMissingColumns=True)
+        else:
+            names = (f"{p}_{s} double" for p in ("median", "mad") for s in self.rules.drift.slopes)
+            loads = loads.withColumn("thresholds", F.lit(None).cast(f"struct<{', '.join(names)}>"))
+        sensor = Window.partitionBy("sensor_id").orderBy(F.desc("load"))
+        whole = sensor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        later = sensor.rowsBetween(Window.unboundedPreceding, -1)
+        is_old, place = F.col("load") < load, F.col("place")
+        spans = loads.select(
+            "sensor_id",
+            "load",
+            F.min(F.when(is_old, F.col("since"))).over(later).alias("until"),
+            F.first("since").over(whole).alias("rewritten_from"),
+            F.first("thresholds", ignorenulls=True).over(whole).alias("earlier_thresholds"),
+        )
+        evidence, spans = self.table("evidence").read(range(load + 1)), checkpoint(spans)
+        return (
+            join_on(evidence, broadcast_if_small(spans), ["sensor_id", "load"], "inner")
+            .where(F.isnull("until") | (place < F.col("until")))
+            .withColumn("replaced", is_old & (place >= F.col("rewritten_from")))
+        )
+
+    def _with_verdict(self, rows: DataFrame, thresholds: str) -> DataFrame:
+        names = rows.schema[thresholds].dataType.names
+        rows = rows.withColumns({name: F.col(thresholds)[name] for name in names})
+        return with_verdict(with_drift_flags(rows, self.rules), self.rules.detectors)
+
+
+def _by_sensor(rows: DataFrame, sensors: DataFrame, how: str = "inner") -> DataFrame:
+    return join_on(rows, broadcast_if_small(sensors), ["sensor_id"], how)

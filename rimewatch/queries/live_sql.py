@@ -68,3 +68,20 @@ SELECT sensor_id, received_at AS last_heard_at,
     lead(received_at) OVER (PARTITION BY sensor_id ORDER BY received_at) AS resumed_at
 FROM (SELECT DISTINCT sensor_id, received_at FROM readings)
 QUALIFY coalesce(resumed_at, max(received_at) OVER ()) > received_at + INTERVAL 1 HOUR"""
+
+_DRIFT_FLAGS = ", ".join(
+    f"if(reading_id IN (SELECT reading_id FROM drifts WHERE channel = '{channel}'), 1, 0)"
+    f" AS flag_{name}_drift"
+    for name, channel in DRIFT_CHANNELS.items()
+)
+
+LIVE_RULE_FLAGS = f"""
+WITH drifts AS MATERIALIZED ({DRIFT_ALERTS})
+SELECT reading_id, sensor_id, ts,
+    if(count(*) OVER (PARTITION BY sensor_id, ts) > 1, 1, 0) AS flag_duplicate_timestamp,
+    if({each("@ IS NULL", separator=" OR ")}, 1, 0) AS flag_missing_data,
+    if(count(temperature_c) OVER last_4 = 4 AND stddev_samp(temperature_c) OVER last_4 < 1e-6, 1, 0)
+        AS flag_temperature_flatline,
+    {_DRIFT_FLAGS}
+FROM {_ON_TIME} WINDOW last_4 AS ({SERIES} ROWS 3 PRECEDING)
+QUALIFY ts >= (SELECT max(ts)::DATE - 1 FROM readings)"""

@@ -11,19 +11,22 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # Results do not depend on these settings; they only make jobs quicker and tidier.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SKEW_SETTING: "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _BYTES_PER_SPLIT = 8 * 2**20
 _ROWS_PER_TASK = 1_000_000
+_MAX_LOCAL_ROWS = 10_000
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -117,8 +120,13 @@ class Scratch(AbstractContextManager):
             self.release(table)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """:func:`materialize` with less overhead, for summaries that are always read whole."""
+def checkpoint(rows: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """:func:`materialize` for tables that are read whole; Spark's cleaner releases it.
+
+    Rows that are known to be few are kept in the plan itself, where looking at them costs no job.
+    """
+    if most_rows is not None and most_rows <= _MAX_LOCAL_ROWS:
+        return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -126,11 +134,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession, row_count: int = 0) -> int:
     """Partitions for a stage that is bound by computing and must not be coalesced by size.
 
-    They occupy all cores and grow with the rows, however few executors are up at the moment.
+    They occupy all cores and grow with the rows. A cluster's cores come and go, so there Spark's
+    default number of shuffle partitions counts as well.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    needed = math.ceil(row_count / _ROWS_PER_TASK)
-    return max(configured, spark.sparkContext.defaultParallelism, needed)
+    context, needed = spark.sparkContext, math.ceil(row_count / _ROWS_PER_TASK)
+    unset = context.master.startswith("local") and not spark.conf.get(_PARTITIONS_SETTING, None)
+    configured = 0 if unset else int(spark.conf.get(_PARTITIONS_SETTING))
+    return max(configured, context.defaultParallelism, needed)
 
 
 def spread(rows: DataFrame, by: Sequence[str], source: DataFrame | None = None) -> DataFrame:

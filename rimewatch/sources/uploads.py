@@ -4,6 +4,7 @@ Each file has its own header, and every line must be accounted for by its number
 CSV reader cannot do. So files are exploded into lines and checked with built-in functions.
 """
 
+import string
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -28,11 +29,16 @@ _VERDICT = r"\A[01]\z"
 
 
 class Field(NamedTuple):
-    """A column to load. ``convert`` gives null for bad text; only ``blanks`` may mean null."""
+    """A column to load. ``convert`` gives null for bad text; only ``blanks`` may mean null.
+
+    Headers call it ``heading`` if that is given, and may lack it if it is ``optional``.
+    """
 
     name: str
     convert: Callable[[Column], Column]
     blanks: tuple[str, ...] = ("",)
+    heading: str | None = None
+    optional: bool = False
 
 
 def _text(text: Column) -> Column:
@@ -77,30 +83,33 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _with_layout(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Read each file's header once: its width, each field's index, and any fault of the file."""
+def with_layout(
+    files: DataFrame, first_line: Column, fields: Sequence[Field], ignore_case: bool = False
+) -> DataFrame:
+    """Read each file's header once: its width, each field's index, and any fault of the file.
+
+    ``first_line`` is null for an empty file.
+    """
     header, raw, names = F.col("_header"), F.col("_raw_names"), F.col("_names")
-    wanted = F.lit([field.name for field in fields])
-    once = F.forall(wanted, lambda name: F.size(F.array_remove(names, name)) == F.size(names) - 1)
-    fault = (
-        F.when(F.col("content") == "", "empty")
-        .when((F.array_join(raw, ",") != header) | ~once, "bad_header")
-        .alias("_file_fault")
+    headings = [field.heading or field.name for field in fields]
+    named_once = all_of(
+        (F.size(names) - F.size(F.array_remove(names, heading))).between(1 - field.optional, 1)
+        for heading, field in zip(headings, fields)
     )
-    first_line = F.split("content", _LINE_END, 2)[0]
+    is_bad = (F.array_join(raw, ",") != header) | ~named_once
+    layout = {
+        "_file_fault": F.when(header.isNull(), "empty").when(is_bad, "bad_header"),
+        "_width": F.size(names),
+        "_indexes": F.array(*(F.array_position(names, h).cast("int") - 1 for h in headings)),
+    }
+    if ignore_case:
+        first_line = F.translate(first_line, string.ascii_uppercase, string.ascii_lowercase)
     return (
-        files.fillna("", "content")
-        .withColumn("_header", F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""))
+        files.withColumn("_header", F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""))
         .withColumn("_raw_names", _split_fields(header))
         .withColumn("_names", F.transform(raw, _unquote))
-        .select(
-            *UPLOAD_COLUMNS,
-            fault,
-            F.size(names).alias("_width"),
-            F.transform(wanted, lambda name: F.array_position(names, name) - 1)
-            .cast("array<int>")
-            .alias("_indexes"),
-        )
+        .withColumns(layout)
+        .drop("_header", "_raw_names", "_names")
     )
 
 
@@ -109,14 +118,21 @@ def check_lines(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     A rejected line has a ``reason`` and its ``text``; an accepted one has the typed fields.
     """
-    text, raw, line_no = F.col("text"), F.col("_raw"), F.col("line_no")
+    content, line_no = F.col("content"), F.col("line_no")
+    first_line = F.when(content != "", F.split(content, _LINE_END, 2)[0])
     lines = (
-        _with_layout(files, fields)
-        .select("*", F.posexplode(F.split("content", _LINE_END)).alias("line_no", "text"))
+        with_layout(files.select(*UPLOAD_COLUMNS).fillna("", "content"), first_line, fields)
+        .select("*", F.posexplode(F.split(content, _LINE_END)).alias("line_no", "text"))
         .drop("content")
         .withColumn("line_no", line_no + 1)
-        .where((line_no == 1) | (text != ""))
+        .where((line_no == 1) | (F.col("text") != ""))
     )
+    return check_numbered_lines(spread(lines, UPLOAD_SERIES.order, source=files), fields)
+
+
+def check_numbered_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """:func:`check_lines` for rows of ``line_no`` and ``text`` with their file's layout."""
+    text, raw, line_no = F.col("text"), F.col("_raw"), F.col("line_no")
     cells = {field: F.col(f"_cell_{field.name}") for field in fields}
     unquoted = F.when(text.contains('"'), F.transform(raw, _unquote)).otherwise(raw)
     picked = {
@@ -129,19 +145,16 @@ def check_lines(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .when(F.size(raw) != F.col("_width"), "wrong_field_count")
     )
     for field, cell in cells.items():
-        is_bad = all_of([F.isnull(field.name), *(cell != blank for blank in field.blanks)])
-        reason = reason.when(is_bad, f"bad_{field.name}")
+        is_filled = all_of([cell.isNotNull(), *(cell != blank for blank in field.blanks)])
+        reason = reason.when(F.isnull(field.name) & is_filled, f"bad_{field.name}")
     return (
-        spread(lines, UPLOAD_SERIES.order, source=files)
-        .withColumn("_raw", _split_fields(text))
+        lines.withColumn("_raw", _split_fields(text))
         .withColumn("_cells", unquoted)
         .withColumns(picked)
         .withColumns({field.name: field.convert(cell) for field, cell in cells.items()})
         .withColumn("reason", reason)
         .select(
-            "file_id",
-            "file_name",
-            "uploaded_at",
+            *(name for name in UPLOAD_COLUMNS if name in lines.columns),
             "line_no",
             "reason",
             F.when(F.isnotnull("reason"), text).alias("text"),

@@ -10,6 +10,8 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +55,8 @@ class RowWindowAlerts(EventTimeJob):
     sorted in before it any more. The tail holds the unjudged rows and the window behind them.
     """
 
+    OUTPUT: ClassVar[str] = "alerts"
+
     @property
     @abstractmethod
     def columns(self) -> Sequence[str]:
@@ -67,18 +71,23 @@ class RowWindowAlerts(EventTimeJob):
     def examine(self, blocks: Blocks) -> tuple[Blocks, list[tuple[Column, Column]]]:
         """Add scores, and give each detector's test and the struct that describes its alert."""
 
+    def report(self, findings: DataFrame) -> DataFrame:
+        """What to store for the findings, each of which is a reading's identity and an alert."""
+        return findings
+
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         readings = null_non_finite(feed.where(self.is_on_time()), self.columns).select(
             *SENSOR_SERIES.identity, ARRIVAL, *self.columns, F.lit(False).alias("judged")
         )
-        return super().writers(feed) | {"alerts": readings.writeStream.foreachBatch(self._advance)}
+        judging = readings.writeStream.foreachBatch(self._advance)
+        return super().writers(feed) | {self.OUTPUT: judging}
 
     def has_begun(self) -> bool:
         """Whether any batch was processed."""
-        return bool(self.table("alerts").batches())
+        return self.table(self.OUTPUT).has(0)
 
     def stored(self) -> DataFrame:
-        return self.table("alerts").read()
+        return self.table(self.OUTPUT).read()
 
     def pending(self) -> DataFrame:
         tails = self.table("tail")
@@ -94,7 +103,7 @@ class RowWindowAlerts(EventTimeJob):
         notable = self._with_findings(blocks).where("_in_tail OR size(_findings) > 0").persist()
         try:
             settled = F.col("ts") < horizon
-            self.table("alerts").write(self._alerts(notable.where(settled)), batch)
+            self.table(self.OUTPUT).write(self._alerts(notable.where(settled)), batch)
             tail = notable.where("_in_tail").withColumn("judged", F.col("judged") | settled)
             tails.write(tail.select(*arrivals.columns), batch)
         finally:
@@ -108,9 +117,8 @@ class RowWindowAlerts(EventTimeJob):
         findings = F.array_compact(F.array(*(F.when(fires, alert) for fires, alert in detectors)))
         return blocks.to_rows().withColumn("_findings", F.when(~F.col("judged"), findings))
 
-    @staticmethod
-    def _alerts(rows: DataFrame) -> DataFrame:
-        return rows.select(*SENSOR_SERIES.identity, F.inline("_findings"))
+    def _alerts(self, rows: DataFrame) -> DataFrame:
+        return self.report(rows.select(*SENSOR_SERIES.identity, F.inline("_findings")))
 
 
 @dataclass(frozen=True)
@@ -152,9 +160,18 @@ class DriftAlerts(RowWindowAlerts):
     def fit(self, history: DataFrame) -> DataFrame:
         """Store the table ``thresholds``, learned from the history's on-time readings."""
         thresholds = drift_thresholds(history.where(self.is_on_time()), rule=self.rule)
-        by_sensor = thresholds.groupBy("sensor_id").pivot("channel", self.columns)
+        by_sensor = thresholds.groupBy("sensor_id").pivot("channel", list(self.rule.channels))
         fitted = by_sensor.agg(F.max("median_slope").alias("median"), F.max("mad").alias("mad"))
-        return publish(fitted, self.folder, "thresholds")
+        return publish(fitted, self.thresholds_folder, "thresholds")
+
+    @property
+    def thresholds_folder(self) -> str:
+        """Where the thresholds are kept."""
+        return self.folder
+
+    @cached_property
+    def _thresholds(self) -> DataFrame:
+        return broadcast_if_small(self.spark.read.parquet(f"{self.thresholds_folder}/thresholds"))
 
     @property
     def columns(self) -> Sequence[str]:
@@ -165,8 +182,7 @@ class DriftAlerts(RowWindowAlerts):
         return self.rule.window - 1
 
     def examine(self, blocks: Blocks) -> tuple[Blocks, list[tuple[Column, Column]]]:
-        fitted = broadcast_if_small(self.spark.read.parquet(f"{self.folder}/thresholds"))
-        rows = join_on(add_slopes(blocks, self.rule).rows, fitted, ["sensor_id"], "left")
+        rows = join_on(add_slopes(blocks, self.rule).rows, self._thresholds, ["sensor_id"], "left")
 
         def detector(channel: str) -> tuple[Column, Column]:
             slope = F.col(self.rule.slope(channel))
@@ -175,7 +191,7 @@ class DriftAlerts(RowWindowAlerts):
             alert = record(channel=F.lit(channel), slope=slope, robust_z=score)
             return fires if self.wanted is None else fires & self.wanted, alert
 
-        return blocks.with_rows(rows), list(map(detector, self.columns))
+        return blocks.with_rows(rows), list(map(detector, self.rule.channels))
 
 
 @dataclass(frozen=True)

@@ -25,12 +25,18 @@ def test_one_units_log_is_judged_and_scored(spark, tmp_path, capsys):
     lines = [csv_line(ts=str(START + n * STEP), temperature_c=str(n % 2)) for n in range(30)]
     lines[7] = csv_line(ts=str(START + 7 * STEP), temperature_c="1", airflow_ms="")
     labelled = [f"{line},{'1,dropout' if n == 7 else '0,'}" for n, line in enumerate(lines)]
-    (tmp_path / "log.csv").write_text("\n".join([header, *lines]))
+    (tmp_path / "log.csv").write_text("\n".join([header, *lines, "2025-03"]))
     (tmp_path / "key.csv").write_text("\n".join([f"{header},is_anomaly,anomaly_type", *labelled]))
 
     files = [f"--readings={tmp_path}/log.csv", f"--labels={tmp_path}/key.csv"]
-    main(["run", "--input-format=csv", *files, f"--output={tmp_path}/out"])
-    assert capsys.readouterr().out == "Flagged 1 of 30 readings.\n"
+    options = ["--scores", "--drift-window=5", "--zscore-window=12", "--trees=20"]
+    main(["run", "--input-format=csv", *files, *options, f"--output={tmp_path}/out"])
+    assert capsys.readouterr().out.splitlines() == [
+        "Flagged 1 of 30 readings.",
+        f"Rejected 1 lines; see {tmp_path}/out/readings_quarantine.",
+    ]
+    results = read_csv_folder(tmp_path / "out" / "results")
+    assert (results["slope_co2"].count(), results["z_temperature_c"].count()) == (26, 30)
     recall = read_csv_folder(tmp_path / "out" / "recall_by_type")
     assert recall.to_numpy().tolist() == [["dropout", 1, 1, 0, 100.0]]
 

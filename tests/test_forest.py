@@ -20,8 +20,11 @@ from rimewatch.models.forest import (
 from rimewatch.models.scaling import Scaling
 from rimewatch.models.sensor_forests import flag_outliers_per_sensor
 from rimewatch.models.trees import Draws, Trees
+from rimewatch.partitioning.heavy import GROUP_ROWS_SETTING
+from rimewatch.plans.holdout import score_with_forest
 from rimewatch.queries import models
 from rimewatch.queries.models_sql import SCALED_FEATURES
+from rimewatch.runtime import session_settings
 from rimewatch.schema import CHANNELS, CO2, POWER, TEMPERATURE
 from tests import brute_force
 from tests.building import series, values
@@ -168,8 +171,18 @@ def test_sensor_forests_agree_with_independent_ones(spark, odd_dir, odd_readings
     assert_same_rows(flag_outliers_per_sensor(odd_readings.where(only)), scored.where(only))
 
 
-def test_heavy_sensors_get_their_own_forests_too(spark, odd_dir, features, tiny_groups):
-    check_sensor_forests(by_reading(models.per_sensor_isolation_forest(spark, odd_dir)), features)
+@pytest.mark.parametrize("settings", [ForestSettings(), ForestSettings(trees=5, sample_size=16)])
+def test_heavy_sensors_get_the_same_scores(spark, odd_readings, settings):
+    light = flag_outliers_per_sensor(odd_readings, settings=settings).toArrow()
+    with session_settings(spark, {GROUP_ROWS_SETTING: "150"}):
+        assert_same_rows(flag_outliers_per_sensor(odd_readings, settings=settings), light)
+
+
+def test_the_saved_fleet_model_can_score(spark, odd_dir, odd_readings, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "new_work_folder", lambda *_: str(tmp_path))
+    models.isolation_forest_model(spark, odd_dir)
+    flags = by_reading(score_with_forest(odd_readings, str(tmp_path)))[FLAG]
+    assert flags.mean() == pytest.approx(0.05, abs=0.001)
 
 
 def test_a_forest_too_large_to_hand_to_every_task_is_refused():

@@ -1,12 +1,17 @@
 """The whole batch jobs: what they publish, and how they take a stop or a repeat."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from rimewatch.models.triage import PROBABILITY, Triage, describe_alarms
+from rimewatch.operators.rolling import ZScoreRule
+from rimewatch.operators.verdicts import Rules, detect_rules, rule_blocks
+from rimewatch.plans import refresh
 from rimewatch.plans.backfill import History
 from rimewatch.plans.detection import run_detection, run_on_tables, run_on_uploads
 from rimewatch.plans.holdout import triage_recent_alarms
@@ -15,9 +20,11 @@ from rimewatch.queries import detection, inputs, scoring
 from rimewatch.queries.detection_sql import VERDICTS_BY_LOAD
 from rimewatch.queries.ingest_sql import BACKFILLED_HISTORY, LOADED_LABELS, LOADED_READINGS
 from rimewatch.queries.scoring_sql import LABELLED_VERDICTS
+from rimewatch.runtime import session_settings, shared_folder
 from rimewatch.schema import MissingColumnsError
 from rimewatch.sources.tables import publish, read_table, table_path
-from tests.comparing import assert_same_rows, by_reading, run_sql
+from tests.building import series
+from tests.comparing import TABLES, assert_same_rows, by_reading, run_sql
 
 
 def assert_rules_plus_forest(results, labelled_verdicts) -> None:
@@ -64,6 +71,12 @@ def test_a_stopped_run_is_completed_by_running_it_again(spark, odd_dir, odd_read
     assert stored("load_summary")["n_readings"].sum() == len(rows)
     assert len(stored("false_positives")) == fp and len(stored("chart_points")) == 4 * len(rows)
 
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("scratch-*"))
+    run_detection(some, None, str(tmp_path))
+    assert {p.name for p in tmp_path.glob("[a-z]*")} == {"results", "load_summary", "manifest"}
+    assert set(scratch.rglob("scratch-*")) == before
+
 
 def test_an_absent_column_stops_a_run_before_it_writes(odd_readings, tmp_path):
     with pytest.raises(MissingColumnsError, match="readings: .* door_status"):
@@ -134,26 +147,76 @@ def test_backfill_ignores_grouping_order_and_repeats(spark, odd_dir, odd_reading
     assert rejects.index.is_unique and rejects.loc[(0, 4), "reason"] == "bad_ts"
 
 
-def test_a_refresh_resumes_and_writes_only_what_changed(spark, odd_dir, odd_readings, tmp_path):
-    store, arrival = VerdictStore(spark, str(tmp_path)), F.col("received_at").cast("date")
+def test_the_run_on_plain_logs_equals_that_on_the_same_lines(spark, small_dir, tmp_path):
+    # The SQL for uploads serves if the logs get its header, and the unnamed logger a name.
+    for name in TABLES:
+        (tmp_path / f"{name}.parquet").symlink_to(table_path(small_dir, name))
+    pieces = pd.read_parquet(table_path(small_dir, "csv_pieces")).sort_values("piece_id")
+    logs = pieces.groupby(["folder", "file_id"])["content"].agg("".join).map(as_upload)
+    logs.reset_index().assign(file_name="", uploaded_at=0).to_parquet(tmp_path / "logs.parquet")
+    number = "row_number() OVER (ORDER BY file_id, line_no)"
+    sql = f"""
+        WITH reading_files AS (FROM '{tmp_path}/logs.parquet' WHERE folder = 'readings'),
+            label_files AS (FROM '{tmp_path}/logs.parquet' WHERE folder = 'labels'),
+            readings AS (SELECT *, {number} AS reading_id FROM ({LOADED_READINGS})),
+            reading_labels AS (SELECT *, {number} AS label_id FROM ({LOADED_LABELS}))
+        SELECT * REPLACE (line_no::BIGINT AS line_no, nullif(sensor_id, 'unnamed') AS sensor_id)
+        FROM {LABELLED_VERDICTS}"""
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        results = detection.plain_csv_detection_run(spark, small_dir)
+    assert not results.where("sensor_id IS NULL AND is_anomaly = 1").isEmpty()
+    assert_rules_plus_forest(results, run_sql(sql, str(tmp_path)))
+
+
+def as_upload(log: str) -> str:
+    header, *lines = log.removeprefix("\ufeff").split("\n")
+    header = re.sub(r"\bts\b", "other", header.lower()).replace("timestamp", "ts")
+    for name, value in {"sensor_id": "unnamed", "facility": ""}.items():
+        if name not in header:
+            header = f"{name},{header}"
+            lines = [f"{value},{line}" if line.strip("\r") else line for line in lines]
+    return "\n".join([header, *lines])
+
+
+def test_a_refresh_resumes_takes_stragglers_and_writes_only_what_changed(
+    spark, odd_dir, odd_readings, tmp_path
+):
+    def assert_verdicts_of(condition: str) -> None:
+        so_far = f"WITH readings AS (FROM main.readings WHERE {condition})"
+        assert_same_rows(store.read(), run_sql(so_far + VERDICTS_BY_LOAD, odd_dir))
+
+    store = VerdictStore(spark, str(tmp_path))
     assert store.read().isEmpty()
-    so_far = """WITH readings AS (FROM main.readings WHERE received_at < '2025-03-31')"""
-    verdicts = store.catch_up(odd_readings, through=date(2025, 3, 30))
-    assert_same_rows(verdicts, run_sql(so_far + VERDICTS_BY_LOAD, odd_dir))
-
-    (tmp_path / "verdicts" / "batch=20250330" / "_SUCCESS").unlink()
-    assert store.done_loads() == [date(2025, 3, 28), date(2025, 3, 29)]
+    by_midday = "received_at < '2025-03-30 12:00:00' AND reading_id % 50 <> 7"
+    store.catch_up(odd_readings.where(by_midday))
+    assert_verdicts_of(by_midday)
+
+    (tmp_path / "verdicts" / "batch=2" / "_SUCCESS").unlink()
+    assert store.done_loads() == [0, 1]
+    store.catch_up(odd_readings, through=date(2025, 3, 30))
+    assert_verdicts_of("received_at < '2025-03-31'")
     store.catch_up(odd_readings)
-    store.apply(odd_readings.where(arrival == date(2025, 3, 30)), date(2025, 3, 30))
-    assert_same_rows(store.read(), run_sql(VERDICTS_BY_LOAD, odd_dir))
+    done = store.done_loads()
+    store.catch_up(odd_readings.unionByName(odd_readings))
+    assert store.done_loads() == done
+    assert_verdicts_of("true")
 
     written = spark.read.parquet(f"{tmp_path}/verdicts").toPandas().sort_values("batch")
     previous = written.groupby("reading_id")["flagged_by"].shift()
     assert previous.notna().any() and (previous != written["flagged_by"]).all()
-    with pytest.raises(ValueError, match="oldest first"):
-        store.apply(odd_readings, date(2025, 1, 1))
-    with pytest.raises(ValueError, match="has grown"):
-        store.catch_up(odd_readings.unionByName(odd_readings))
+
+
+def test_a_load_sorts_only_its_rows_and_their_neighbours(spark, tmp_path, monkeypatch):
+    def counting(rows, spec, rules):
+        sorted_rows.append(rows.count())
+        return rule_blocks(rows, spec, rules)
+
+    sorted_rows, rules = [], Rules(zscore=ZScoreRule(window=15, threshold=2))
+    monkeypatch.setattr(refresh, "rule_blocks", counting)
+    readings = series(spark, refrigerant_pressure_psi=[(n * n % 17) ** 3 for n in range(3 * 96)])
+    verdicts = VerdictStore(spark, str(tmp_path), rules).catch_up(readings).drop("load_date")
+    assert sorted_rows == [96, 96 + 2 * 12, 96 + 2 * 12]
+    assert_same_rows(verdicts, detect_rules(readings, rules=rules).select(verdicts.columns))
 
 
 def test_triage_ranks_later_alarms_well_without_seeing_their_labels(spark, medium_dir, tmp_path):
@@ -171,7 +234,7 @@ def test_triage_ranks_later_alarms_well_without_seeing_their_labels(spark, mediu
     assert area > 0.85
 
     quality = spark.read.parquet(f"{tmp_path}/triage_quality").first()
-    assert quality[:3] == pytest.approx((len(faults), len(false_alarms), area), abs=0.002)
+    assert quality[:3] == pytest.approx((len(faults), len(false_alarms), area), abs=0.001)
     is_later = F.col("ts").cast("date") >= "2025-04-01"
     later_alarms = describe_alarms(readings).where(is_later)
     earlier_labels = labels.where(~is_later)

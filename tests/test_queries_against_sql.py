@@ -34,6 +34,7 @@ from tests.comparing import assert_same_rows, run_sql
 SQL = {
     detection.detect_rule_anomalies: detection_sql.RULE_VERDICTS,
     detection.detect_rule_and_spike_anomalies: detection_sql.RULE_AND_SPIKE_VERDICTS,
+    detection.rule_flag_evidence: detection_sql.FLAG_EVIDENCE,
     detection.export_results_csv: detection_sql.EXPORTED_RESULTS,
     detection.incremental_verdict_refresh: detection_sql.VERDICTS_BY_LOAD,
     ingest.load_reading_files: ingest_sql.LOADED_READINGS,

@@ -4,10 +4,20 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rimewatch.operators.labels import attach_labels
+from rimewatch.partitioning import blocks, medians
+from rimewatch.partitioning.joins import is_small
+from rimewatch.plans.detection import detect
 from rimewatch.queries import baselines, detection, operations, outliers, quality, trends
-from rimewatch.runtime import CHECKPOINT_SETTING, materialize, session_settings, shared_folder
+from rimewatch.runtime import (
+    CHECKPOINT_SETTING,
+    materialize,
+    session_settings,
+    shared_folder,
+    task_count,
+)
 
 
 @pytest.fixture
@@ -48,22 +58,49 @@ def test_scans_read_only_what_is_needed(spark, odd_dir, tiny_groups, plan_of):
     assert "PushedFilters: [IsNotNull(ts)]" in scan[0]
 
 
-def test_the_label_join_splits_a_crowd_of_copies(spark, plan_of):
+def test_the_label_join_shuffles_each_side_once_and_spares_a_crowd(spark, plan_of):
     def rows(id_column: str, sensor: str) -> DataFrame:
         columns = (f"xxhash64(id) AS {id_column}", f"string({sensor}) AS sensor_id")
-        return spark.range(90_000, numPartitions=6).selectExpr(*columns, "localtimestamp() AS ts")
+        return spark.range(90_000, numPartitions=6).selectExpr(*columns, "timestamp(NULL) AS ts")
 
     like_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    labels = rows("label_id", "id").selectExpr("*", "1 AS is_anomaly")
+    labels = materialize(rows("label_id", "id").selectExpr("*", "1 AS is_anomaly"))
     with session_settings(spark, like_a_cluster):
+        even = attach_labels(materialize(rows("reading_id", "id")), labels)
+        assert plan_of(even).count("Exchange") == 2
         labelled = attach_labels(rows("reading_id", "if(id % 3 = 0, 0, id)"), labels)
-        assert len(labelled.toArrow()) == 90_000
-        assert "skew=true" in plan_of(labelled)
+        tasks = labelled.select(F.spark_partition_id().alias("task"), "is_anomaly").toPandas()
+    assert tasks["is_anomaly"].sum() == len(tasks) == 90_000
+    assert tasks["task"].value_counts().max() < 10_000
+
+
+def test_the_full_detector_counts_and_shuffles_its_series_once(odd_readings, plan_of, monkeypatch):
+    counts, plans = [], []
+    for module in (blocks, medians):
+        monkeypatch.setattr(module, "find_heavy_groups", lambda _, keys: counts.append(keys))
+
+    def noting(rows: DataFrame) -> DataFrame:
+        rows.collect()
+        plans.append(plan_of(rows).split("== Initial Plan")[0].split("InMemoryTableScan", 1))
+        return materialize(rows)
+
+    monkeypatch.setattr("rimewatch.plans.detection.checkpoint", noting)
+    detect(odd_readings, store=noting)
+    (statistics, shared), (scoring, _) = plans
+    assert counts == [("sensor_id",)] and shared.count("Exchange") == 1
+    assert "Exchange hashpartitioning" not in statistics + scoring
+
+
+def test_tasks_grow_with_the_rows(spark):
+    assert task_count(spark) == task_count(spark, 1000) < task_count(spark, 10**10) == 10_000
+
+
+def test_long_texts_count_against_a_broadcast(spark):
+    names = spark.range(1000).select(F.repeat(F.col("id").cast("string"), 30_000).alias("name"))
+    assert is_small(names.select(F.length("name"))) and not is_small(names.select(F.array("name")))
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

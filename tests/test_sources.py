@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from rimewatch.operators.quality import keep_first
-from rimewatch.plans.loading import load_readings
+from rimewatch.plans.loading import load_reading_logs, load_readings
 from rimewatch.runtime import session_settings
-from rimewatch.schema import MissingColumnsError
+from rimewatch.schema import UPLOAD_SERIES
 from rimewatch.sources import csv_files
+from rimewatch.sources.archives import unpack_files
 from rimewatch.sources.tables import REPLACED, BatchTable, read_table
 from tests.building import series
 from tests.comparing import assert_same_rows
@@ -49,24 +49,45 @@ def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, tmp_path):
     assert "\n0,2025-03-30 02:30:00,unit," in text and "\n7,,unit,,," in text
 
 
-def test_plain_csv_keeps_file_order_across_splits(spark, tmp_path):
-    header = HEADER.replace("ts,", "timestamp,", 1).replace("_kwh", "_kWh")
-    odd_fields = {"door_status": "1.0", "airflow_ms": "NaN"}
-    lines = [csv_line(temperature_c=str(number), **odd_fields) for number in range(500)]
-    (tmp_path / "log.csv").write_text("\n".join([header, *lines]))
+def test_plain_logs_are_numbered_and_checked_across_splits(spark, tmp_path):
+    # Made up for the test, the damaged lines and the odd file names included.
+    header = HEADER.replace("ts,", "Timestamp,", 1).replace("_kwh", "_kWh")
+    lines = [csv_line(temperature_c=str(n), airflow_ms="NaN") for n in range(2, 502)]
+    damaged = BAD_LINES | {"2025-03": "wrong_field_count", csv_line(ts="2025-03"): "bad_ts"}
+    unnamed = f"{header}\n{csv_line()}\n".replace("sensor_id,facility,", "")
+    files = {
+        "a log.csv": "\ufeff" + "\r\n".join([header, *lines, "", *damaged]),
+        "b%20é.csv": unnamed.replace("plain,Quay,", ""),
+        "c.csv": "",
+        "d.csv": f"{HEADER}\n{csv_line()}",
+    }
+    (tmp_path / "logs").mkdir()
+    for name, text in files.items():
+        (tmp_path / "logs" / name).write_bytes(text.encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        readings = csv_files.read_readings(spark, str(tmp_path / "log.csv"))
-        ordered = readings.orderBy(*csv_files.CSV_SERIES.order).collect()
-        first = keep_first(readings, csv_files.CSV_SERIES).first()
-    assert [row.temperature_c for row in ordered] == list(range(500))
-    assert (first.ts, first.temperature_c) == (datetime(2025, 3, 30, 2, 30), 0)
-    assert (first.door_status, first.airflow_ms) == (1, None)
-
-
-def test_plain_csv_without_a_needed_column_fails_clearly(spark, tmp_path):
-    (tmp_path / "log.csv").write_text(f"{HEADER}\n{csv_line()}")
-    with pytest.raises(MissingColumnsError, match="is_anomaly, anomaly_type"):
-        csv_files.read_labels(spark, str(tmp_path / "log.csv"))
+        rows, quarantine = load_reading_logs(spark, f"{tmp_path}/logs", str(tmp_path))
+
+    *named, last = rows.orderBy("file_id", "line_no").collect()
+    assert [(row.line_no, row.temperature_c) for row in named] == [(n, n) for n in range(2, 502)]
+    assert (last.file_id, last.sensor_id, last.facility, last.temperature_c) == (1, None, None, -20)
+    first = keep_first(rows, UPLOAD_SERIES).where("sensor_id = 'plain'").first()
+    assert (first.ts, first.line_no, first.airflow_ms) == (datetime(2025, 3, 30, 2, 30), 2, None)
+    rejects = sorted(quarantine.select("file_id", "line_no", "text", "reason").collect())
+    assert rejects == [
+        *((0, line_no, *reject) for line_no, reject in enumerate(damaged.items(), start=503)),
+        (2, 1, "", "empty"),
+        (3, 1, HEADER, "bad_header"),
+        (3, 2, csv_line(), "bad_header"),
+    ]
+
+
+def test_archived_files_are_restored_byte_for_byte(spark, tmp_path):
+    pieces = [(9, "a", 1, "é\nend"), (2, "a", 1, "\ufeffone\r"), (3, "a", -4, ""), (1, "x", 1, "")]
+    rows = spark.createDataFrame(pieces, ["piece_id", "folder", "file_id", "content"])
+    unpack_files(rows, ["a", "b"], f"{tmp_path}/some logs")
+    files = {path.name: path.read_bytes().decode() for path in tmp_path.glob("*/*/*")}
+    assert files == {"1.csv": "\ufeffone\ré\nend", "-4.csv": ""}
+    assert load_reading_logs(spark, f"{tmp_path}/some logs/b", str(tmp_path)).rows.isEmpty()
 
 
 def test_batches_count_once_and_only_when_complete(spark, tmp_path):
