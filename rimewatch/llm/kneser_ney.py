@@ -84,22 +84,7 @@ class KneserNey:
     def fit(cls, docs: DataFrame, order: int = 3) -> Self:
         """Learn from every n-gram of ``docs``. Without any text, each token has probability 1."""
         with Scratch() as scratch, session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
-            grams = scratch.store(_adjusted(scratch.store(_counted(docs, order))))
-            discount, n_words = _discount(grams, order)
-            grams = grams.withColumn("discount", discount)
-            contexts = scratch.store(
-                grams.groupBy("context").agg(
-                    F.sum("count").alias("uses"),
-                    F.sum("adjusted").alias("total"),
-                    (F.sum("discount") / F.sum("adjusted")).alias("backoff"),
-                )
-            )
-            own = (F.col("adjusted") - F.col("discount")) / F.col("total")
-            parts = scratch.store(
-                grams.join(contexts, "context").select(
-                    "n", "key", "lower", "count", "backoff", own.alias("own")
-                )
-            )
+            parts, contexts, n_words = _discounted(docs, order, scratch)
             uniform = 1 / (n_words + 1)
             as_contexts = contexts.select("context", "uses", F.log10("backoff"))
             table = materialize(
@@ -126,6 +111,29 @@ class KneserNey:
         return sums.select(*IDENTITY, "n_tokens", score.alias("score"))
 
 
+def _discounted(docs: DataFrame, order: int, scratch: Scratch) -> tuple[DataFrame, DataFrame, int]:
+    """Each n-gram's ``own`` share of its context, each context's ``backoff``, and the word count.
+
+    Every table on the way is as large as the model, and goes as soon as the next one is stored.
+    """
+    counted = scratch.store(_counted(docs, order))
+    grams = scratch.store(_adjusted(counted))
+    scratch.release(counted)
+    discount, n_words = _discount(grams, order)
+    contexts = scratch.store(
+        grams.groupBy("context").agg(
+            F.sum("count").alias("uses"),
+            F.sum("adjusted").alias("total"),
+            (F.sum(discount) / F.sum("adjusted")).alias("backoff"),
+        )
+    )
+    own = ((F.col("adjusted") - discount) / F.col("total")).alias("own")
+    parts = grams.join(contexts, "context").select("n", "key", "lower", "count", "backoff", own)
+    parts = scratch.store(parts)
+    scratch.release(grams)
+    return parts, contexts, n_words
+
+
 def _counted(docs: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches):
