@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models.
 
-Operators are functions from DataFrame to DataFrame. Documents have a ``doc_id`` and a ``text``;
-some operators also read ``lang`` or ``source``. Other columns are ignored or passed on unchanged,
-whatever their names. A null text counts as empty, and an empty table gives an empty result.
+Operators are functions from DataFrame to DataFrame. Documents have an integer ``doc_id`` and a
+``text``; some operators also read ``lang`` or ``source``. Other columns are ignored or passed on
+unchanged, whatever their names. A null text counts as empty, and an empty table gives no rows.
 """

@@ -24,7 +24,7 @@ def whole_text() -> Column:
 def identified(docs: DataFrame, *others: str) -> DataFrame:
     """``IDENTITY``, a ``text`` that is never null and ``others``, in enough tasks for all cores."""
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *others)
-    return spread(rows, ["doc_id"], docs).withColumn(VARIANT, F.hash("text"))
+    return spread(rows, ["doc_id"], docs).withColumn(VARIANT, F.xxhash64("text"))
 
 
 def seniority() -> Column:
@@ -34,7 +34,7 @@ def seniority() -> Column:
 
 def _is_listed(docs: DataFrame, listed: DataFrame) -> Column:
     text = F.coalesce(docs["text"], F.lit(""))
-    identity = record(doc_id=docs["doc_id"].cast("long"), variant=F.hash(text))
+    identity = record(doc_id=docs["doc_id"].cast("long"), variant=F.xxhash64(text))
     return identity == record(doc_id=listed["doc_id"], variant=listed[VARIANT])
 
 
@@ -61,7 +61,7 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = broadcast_if_small(repeated)
     once = (
         docs.join(repeated, _is_listed(docs, repeated), "left_semi")
-        .select("doc_id", F.hash(whole_text()).alias(VARIANT), F.struct("*").alias("row"))
+        .select("doc_id", F.xxhash64(whole_text()).alias(VARIANT), F.struct("*").alias("row"))
         .groupBy(*IDENTITY)
         .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     )

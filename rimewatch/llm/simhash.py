@@ -65,7 +65,7 @@ def _verdicts(docs: DataFrame, settings: SimHash) -> DataFrame:
             prints = pa.array(_fingerprints(rows["text"], settings))
             yield rows.select(IDENTITY).append_column("fingerprint", prints)
 
-    schema = f"doc_id long, {VARIANT} int, fingerprint long"
+    schema = f"doc_id long, {VARIANT} long, fingerprint long"
     rows = materialize(identified(docs).mapInArrow(fingerprinted, schema))
     with Scratch() as scratch:
         nodes = scratch.store(rows.groupBy("fingerprint").agg(F.min(seniority()).alias("first")))

@@ -25,7 +25,7 @@ _MAX_FILTER_WORDS = 2**20
 _BIT_CHOOSERS = (32, 38, 44, 50)
 
 _SUMMARY = "struct<n_tokens: long, n_found: long, weight: double, local: double>"
-_LOOKUPS = f"doc_id long, {VARIANT} int, key long, times long, summary {_SUMMARY}"
+_LOOKUPS = f"doc_id long, {VARIANT} long, key long, times long, summary {_SUMMARY}"
 
 
 class Features(NamedTuple):
