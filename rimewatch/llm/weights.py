@@ -1,10 +1,14 @@
 """Sum a language model's weights over documents, where the model is a table of any size.
 
-Keys are looked up by a join that is sharded by key. Two things of bounded size keep that shuffle
-small. The most frequent keys, which are the hot ones, are answered where the text is read, and a
-Bloom filter holds back keys that the model does not have. Neither changes a result.
+Keys are looked up by a join on shards of the table. A document sends one row to each shard that it
+needs, with all its keys for it, and shards are copied to more salts as the corpus grows. So however
+hot a key is, no task gets more than a row from each document of its salt.
+
+Two things of bounded size keep the shuffle small, and change no result. The most frequent keys are
+answered where the text is read, and a Bloom filter holds back keys that the model does not have.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -14,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimewatch.functions.arrays import to_lists
 from rimewatch.llm.documents import IDENTITY, VARIANT, identified
 from rimewatch.llm.words import row_slices
+from rimewatch.runtime import materialize, session_settings, task_count
 
 # 4 MB of keys and weights.
 MAX_FREQUENT_KEYS = 2**18
@@ -25,7 +31,13 @@ _MAX_FILTER_WORDS = 2**20
 _BIT_CHOOSERS = (32, 38, 44, 50)
 
 _SUMMARY = "struct<n_tokens: long, n_found: long, weight: double, local: double>"
-_LOOKUPS = f"doc_id long, {VARIANT} long, key long, times long, summary {_SUMMARY}"
+_LOOKUPS = f"doc_id long, {VARIANT} long, shard long, keys array<long>, summary {_SUMMARY}"
+
+_KEYS_PER_SHARD = 2**18
+# All copies of the table together have at most this many rows per document.
+_COPIED_KEYS_PER_DOC = 8
+# Rows that are dealt by their shard need no second shuffle to be joined on shard and key.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 class Features(NamedTuple):
@@ -55,8 +67,8 @@ def most_frequent(table: DataFrame, limit: int, min_count: int) -> pa.Table:
     return table.where(wanted).toArrow().sort_by("key")
 
 
-def _bloom_filter(table: DataFrame) -> np.ndarray:
-    words = np.zeros(min(_MAX_FILTER_WORDS, 1 << (table.count() // 4).bit_length()), np.int64)
+def _bloom_filter(table: DataFrame, n_keys: int) -> np.ndarray:
+    words = np.zeros(min(_MAX_FILTER_WORDS, 1 << (n_keys // 4).bit_length()), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in _BIT_CHOOSERS)
     word = F.col("key").bitwiseAND(len(words) - 1)
     filled = table.groupBy(word.alias("word")).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
@@ -76,13 +88,15 @@ def sum_weights(
 ) -> DataFrame:
     """Look up each document's features in ``table``, a stored table of key, count and weight.
 
-    Gives one row per ``IDENTITY``, with ``repeats`` (its rows in ``docs``), ``n_tokens``,
-    ``local``, ``n_found`` (its keys that the table has) and ``weight`` (their sum). A key that is
-    rare in the model but common in ``docs`` is left to Spark's splitting of skewed joins.
+    Gives a stored row per ``IDENTITY``, with ``repeats`` (its rows in ``docs``), ``n_tokens``,
+    ``local``, ``n_found`` (its keys that the table has) and ``weight`` (their sum).
     """
+    spark, n_keys = docs.sparkSession, max(table.count(), 1)
+    shards = math.ceil(n_keys / _KEYS_PER_SHARD)
+    salts = max(1, docs.count() * _COPIED_KEYS_PER_DOC // max(n_keys, _KEYS_PER_SHARD))
     frequent = most_frequent(table.select("key", "count", "weight"), MAX_FREQUENT_KEYS, 2)
-    shipped = docs.sparkSession.sparkContext.broadcast(
-        (frequent["key"].to_numpy(), frequent["weight"].to_numpy(), _bloom_filter(table))
+    shipped = spark.sparkContext.broadcast(
+        (frequent["key"].to_numpy(), frequent["weight"].to_numpy(), _bloom_filter(table, n_keys))
     )
 
     def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,37 +115,51 @@ def sum_weights(
                 "weight": weight.astype(float),
                 "local": seen.local,
             }
-            yield from _lookup_rows(rows.select(IDENTITY), summary, keys[~found], owners[~found])
-
-    summary, times, repeats = F.col("summary"), F.col("times"), F.count("summary")
-    n_found = F.coalesce(summary["n_found"], F.when(F.isnotnull("weight"), times))
-    weight = F.coalesce(summary["weight"], times * F.col("weight"))
-    return (
-        identified(docs)
-        .mapInArrow(lookups, _LOOKUPS)
-        # Summaries ride through the join under arbitrary keys, so that texts are read only once.
-        .withColumn("key", F.coalesce("key", F.xxhash64(*IDENTITY)))
-        .join(table.select("key", "weight"), "key", "left")
-        .groupBy(*IDENTITY)
-        .agg(
-            repeats.alias("repeats"),
-            F.max(summary["n_tokens"]).alias("n_tokens"),
-            F.max(summary["local"]).alias("local"),
-            (F.sum(n_found) / repeats).cast("long").alias("n_found"),
-            (F.sum(weight) / repeats).alias("weight"),
+            asking, rare = rows.select(IDENTITY), (keys[~found], owners[~found])
+            yield from _lookup_rows(asking, pa.record_batch(summary), *rare, shards)
+
+    asked = identified(docs).mapInArrow(lookups, _LOOKUPS)
+    summary, repeats = F.col("summary"), F.count("summary")
+    n_found = F.sum(summary["n_found"]) + F.count("weight")
+    with session_settings(spark, _JOIN_IN_PLACE):
+        return materialize(
+            _sharded_join(asked, table, shards, salts)
+            .groupBy(*IDENTITY)
+            .agg(
+                repeats.alias("repeats"),
+                F.max(summary["n_tokens"]).alias("n_tokens"),
+                F.max(summary["local"]).alias("local"),
+                (n_found / repeats).cast("long").alias("n_found"),
+                (F.sum(F.coalesce(summary["weight"], "weight")) / repeats).alias("weight"),
+            )
         )
-    )
 
 
 def _lookup_rows(
-    docs: pa.RecordBatch, summary: dict, keys: np.ndarray, owners: np.ndarray
+    docs: pa.RecordBatch, summary: pa.RecordBatch, keys: np.ndarray, owners: np.ndarray, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row for each document's summary, and one for each distinct key that it still needs."""
-    names = [*IDENTITY, "key", "times", "summary"]
-    summaries, no_number = pa.record_batch(summary).to_struct_array(), pa.nulls(len(docs), "int64")
-    yield pa.record_batch([*docs.columns, no_number, no_number, summaries], names)
-
-    pairs = pa.table({"owner": owners, "key": keys}).group_by(["owner", "key"], use_threads=False)
-    for part in pairs.aggregate([([], "count_all")]).to_batches():
-        asking, no_summary = docs.take(part["owner"]), pa.nulls(len(part), summaries.type)
-        yield pa.record_batch([*asking.columns, part["key"], part["count_all"], no_summary], names)
+    """A row for each document's summary, and one for each shard of which it still needs keys."""
+    names, summaries = [*IDENTITY, "shard", "keys", "summary"], summary.to_struct_array()
+    errands = owners * np.int64(shards) + keys % shards
+    distinct, sizes = np.unique(errands, return_counts=True)
+    owner, shard = np.divmod(distinct, shards)
+    lists = to_lists(keys[errands.argsort()], sizes)
+    no_summary = pa.nulls(len(lists), summaries.type)
+    yield pa.record_batch([*docs.take(owner).columns, shard, lists, no_summary], names)
+    nothing = [pa.nulls(len(docs), kind) for kind in (pa.int64(), lists.type)]
+    yield pa.record_batch([*docs.columns, *nothing, summaries], names)
+
+
+def _sharded_join(asked: DataFrame, table: DataFrame, shards: int, salts: int) -> DataFrame:
+    """Each key that is asked for with its weight. Lists become rows only after the shuffle.
+
+    Summaries ride along with any shard, so that texts are read only once.
+    """
+    tasks = max(task_count(table.sparkSession), shards * salts)
+    shard = F.coalesce("shard", F.pmod(F.hash(*IDENTITY), shards))
+    asked = asked.withColumn("cell", shard * salts + F.pmod(F.xxhash64(*IDENTITY), salts))
+    keys = asked.repartition(tasks, "cell").withColumn("key", F.explode_outer("keys"))
+    first = F.pmod("key", shards) * salts
+    copies = table.select("key", "weight", F.explode(F.sequence(first, first + (salts - 1))))
+    copies = copies.toDF("key", "weight", "cell").repartition(tasks, "cell")
+    return keys.join(copies.hint("shuffle_hash"), ["cell", "key"], "left")

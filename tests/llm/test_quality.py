@@ -1,6 +1,7 @@
 """Kneser-Ney scores against the textbook recursion, and the classifier on held-out labels."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -69,6 +70,8 @@ def test_discounts_follow_the_counts_of_counts():
 def test_joined_weights_equal_the_recursion(spark, monkeypatch, order, frequent, filter_words):
     monkeypatch.setattr(weights, "MAX_FREQUENT_KEYS", frequent)
     monkeypatch.setattr(weights, "_MAX_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(weights, "_KEYS_PER_SHARD", 2000)
+    monkeypatch.setattr(weights, "_COPIED_KEYS_PER_DOC", 3000)
     training = [prose(n, 3 * n) for n in range(60)] + [None, "One", "One"]
     texts = [*training[:5], prose(99, 300), None, "new Words here", "One One One One"]
     expected = TextbookModel(training, order)
@@ -81,6 +84,13 @@ def test_joined_weights_equal_the_recursion(spark, monkeypatch, order, frequent,
     assert [row.score for row in rows] == pytest.approx(list(map(expected.score, texts)), 1e-9)
 
 
+def test_keys_are_shuffled_only_as_lists(spark, stored_plans):
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(9)])
+    KneserNey.fit(docs, order=1).score(docs)
+    dealt_by = re.findall(r"Exchange hashpartitioning\((.*?)\)", stored_plans[-1])
+    assert sum("cell" in keys for keys in dealt_by) == 2 and "key" not in "".join(dealt_by)
+
+
 def test_held_out_labels_are_told_apart_by_each_languages_quantile(spark, medium_dir):
     rows = queries.quality_verdicts(spark, medium_dir).toPandas().set_index("doc_id")
     assert len(rows) == len(stored_rows(medium_dir, "documents", "doc_id"))
