@@ -5,7 +5,8 @@ known by what their markup says about them, or by consisting of links.
 """
 
 import re
-from collections.abc import Container
+from collections.abc import Callable, Container
+from itertools import takewhile
 from typing import NamedTuple
 
 import xxhash
@@ -24,7 +25,7 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pager pagination popup promo related replies share "
     "sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Class names that begin with these describe a layout or a topic, as "has-sidebar" does.
+# From one of these on, a class name describes a layout or a topic, as "has-sidebar" does.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -32,29 +33,32 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TELLING = re.compile(r"class|id|role|style|hidden", re.IGNORECASE)
 _MAX_LINK_SHARE = 0.7
+# With less of the page's prose than this, an element is a teaser or a byline and not the article.
+_MIN_PROSE_SHARE = 0.25
 
 
 class _Content(NamedTuple):
-    """What lies in a subtree: characters, those within links, a title, and a main element."""
+    """A subtree's characters, those within links and titles, and whether it has a main element."""
 
     chars: int
     link_chars: int
-    has_title: bool
+    title_chars: int
     has_main: bool
 
 
 def _contents(root: Element) -> dict[Element, _Content]:
     found = {}
     for element in reversed(list(root.descendants())):
-        chars, links, title, main = 0, 0, element.tag == "h1", _is_main(element)
+        chars, links, title, main = 0, 0, 0, _is_main(element)
         for child in element.children:
             if type(child) is str:
                 chars += len(child.strip())
             elif not child.dropped:
                 inner = found[child]
                 chars, links = chars + inner.chars, links + inner.link_chars
-                title, main = title or inner.has_title, main or inner.has_main
-        found[element] = _Content(chars, chars if element.tag == "a" else links, title, main)
+                title, main = title + inner.title_chars, main or inner.has_main
+        links = chars if element.tag == "a" else links
+        found[element] = _Content(chars, links, chars if element.tag == "h1" else title, main)
     return found
 
 
@@ -78,9 +82,9 @@ def _furniture_marks(element: Element) -> set[str]:
         # The id of a heading repeats its words, so that links can point at it.
         own_id = "" if element.tag in _HEADINGS else attributes.get("id", "")
         for name in [own_id, *attributes.get("class", "").split()]:
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if words and words[0] not in _DESCRIBING_WORDS:
-                marks |= _FURNITURE_WORDS.intersection(words)
+            words = map(str.lower, _NAME_WORD.findall(name))
+            naming = takewhile(lambda word: word not in _DESCRIBING_WORDS, words)
+            marks |= _FURNITURE_WORDS.intersection(naming)
     return marks
 
 
@@ -125,14 +129,17 @@ class Page:
         return " ".join(block for part in self._main_parts() for block in part.blocks())
 
     def _drop_furniture(self, contents: dict[Element, _Content]) -> None:
+        # Highlighted source code has class names such as "comment".
+        listings = _outermost(self._root, lambda element: element.tag in ("pre", "code"))
+        verbatim = {inner for listing in listings for inner in listing.descendants()}
         for element in self._root.descendants():
             marks, content = _furniture_marks(element), contents[element]
             # Whatever it is called, an element around the bulk of the page is only a wrapper.
-            bulk = content.has_title and 2 * content.chars > contents[self._root].chars
-            if not marks or content.has_main or bulk and marks != {"header"}:
+            bulk = content.title_chars and 2 * content.chars > contents[self._root].chars
+            if not marks or element in verbatim or content.has_main or bulk and marks != {"header"}:
                 continue
             if marks == {"header"} and element in self._in_article:
-                element.children = _outermost(element, lambda inner: inner.tag in _HEADINGS, False)
+                element.children = _outermost(element, lambda inner: inner.tag in _HEADINGS)
             else:
                 element.dropped = True
 
@@ -145,26 +152,26 @@ class Page:
         def prose(element: Element) -> int:
             return contents[element].chars - contents[element].link_chars
 
-        articles = _outermost(scope, _is_article)
-        titled = [article for article in articles if contents[article].has_title]
-        if titled or articles and 2 * sum(map(prose, articles)) >= prose(scope):
+        articles, enough = _outermost(scope, _is_article), _MIN_PROSE_SHARE * prose(scope)
+        titled = [article for article in articles if contents[article].title_chars]
+        if titled or articles and sum(map(prose, articles)) >= enough:
             return titled or articles
 
-        # The innermost element with the title and most of the prose; they come in page order.
-        enough = prose(scope) / 2
+        # The innermost element with a title and enough prose beside it; they come in page order.
         for element in list(scope.descendants()) if scope is self._root else ():
-            if contents[element].has_title and prose(element) > enough and element.tag != "h1":
+            title_chars = contents[element].title_chars
+            if title_chars and prose(element) - title_chars > enough:
                 scope = element
         for element in scope.descendants():
-            chars, link_chars, has_title, _ = contents[element]
-            if element.is_block and element is not scope and not has_title:
+            chars, link_chars, title_chars, _ = contents[element]
+            if element.is_block and element is not scope and not title_chars:
                 element.dropped = link_chars > _MAX_LINK_SHARE * chars and prose(element) <= enough
         return [scope]
 
 
-def _outermost(top: Element, wanted, may_be_top: bool = True) -> list[Element]:
+def _outermost(top: Element, wanted: Callable[[Element], bool]) -> list[Element]:
     """The wanted elements that lie in no other wanted one, in page order."""
-    found, pending = [], [top] if may_be_top else top.children[::-1]
+    found, pending = [], [top]
     while pending:
         element = pending.pop()
         if type(element) is not str and not element.dropped:

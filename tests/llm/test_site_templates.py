@@ -33,6 +33,8 @@ def pages(spark, rows):
         ('<div class="cookie-notice">Yes?</div><p class="download headline">ok</p>', "ok"),
         ('<div role="navigation">x</div><p hidden>x</p><p style="display: none">x</p>y', "y"),
         ('<div class="has-sidebar"><h2 id="related-work">Related work</h2></div>', "Related work"),
+        ('<div class="page-with-menu"><pre>x <span class="comment">// y</span></pre>', "x // y"),
+        ("<div><h1>A rather long title</h1></div><p>Short.", "A rather long title Short."),
         (f"<form><h1>Title</h1><p>{STORY}</p></form><form>Search</form>", f"Title {STORY}"),
         (f"<nav>never closed<article><h1>Title</h1><p>{STORY}</article>", f"Title {STORY}"),
         (
