@@ -5,7 +5,8 @@ an unequal-probability sample without replacement: documents are ranked by rando
 their inclusion odds, and taken in that order. The sample's size is fixed in words, so a source
 misses its target by at most half a document.
 
-The plan comes down to a few numbers per source. Applying it needs no sort and moves no text.
+Targets are shared out on a table of one row per source, and the plan comes down to a few numbers
+in each. Applying it needs no sort and moves no text.
 """
 
 import math
@@ -156,7 +157,7 @@ def _cutoffs(ranked: DataFrame, scratch: Scratch) -> DataFrame:
     ascending = Window.partitionBy("source").orderBy("rank")
     earlier = F.sum(words).over(ascending) - words
     ranked = ranked.where(rank < math.inf)
-    ranked = ranked.withColumn("band", F.rint(rank * F.sqrt("source_docs") / 4))
+    ranked = ranked.withColumn("band", F.rint(rank * F.sqrt("source_docs") / 8))
     edges = scratch.store(
         ranked.groupBy("source", "remainder", "band")
         .agg(F.sum("size").alias("words"), F.max(rank).alias("rank"))
