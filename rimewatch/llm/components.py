@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimewatch.partitioning.joins import salted_join
 from rimewatch.runtime import Scratch
 
 
@@ -23,16 +24,17 @@ def connected_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into one link to its component's smallest.
 
     In each step a node keeps only its lowest link, hands its other neighbours over to that one,
-    and skips a level. Links never multiply, and chains shrink geometrically. The steps are stored
-    in ``scratch``. Spark splits the one join in which a large component's root is a hot key.
+    and skips a level. Links never multiply, and chains shrink geometrically. A large component's
+    root is a hot key only where levels are skipped, so that join is salted. The result is stored
+    in ``scratch``.
     """
     node, root, lowest, beyond = map(F.col, ("node", "root", "lowest", "beyond"))
     links = scratch.store(links.distinct().withColumn("changed", F.lit(True)))
     while not links.where("changed").isEmpty():
         parents = links.groupBy(node).agg(F.min(root).alias("lowest"))
+        previous, above = links, parents.toDF("lowest", "beyond")
         links = scratch.store(
-            links.join(parents, "node")
-            .join(parents.toDF("lowest", "beyond"), "lowest", "left")
+            salted_join(links.join(parents, "node"), above, ["lowest"], "node")
             .select(
                 F.when(root == lowest, node).otherwise(root).alias("node"),
                 F.coalesce(beyond, lowest).alias("root"),
@@ -41,4 +43,5 @@ def connected_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
             .groupBy(node, root)
             .agg(F.bool_or("changed").alias("changed"))
         )
+        scratch.release(previous)
     return links.drop("changed")

@@ -4,8 +4,8 @@ The objective is that of Brown et al. (1992), and the exchange step that of Mart
 Ney (1998). As in Uszkoreit and Brants (2008), each task holds the neighbour counts of some words
 and finds their best classes, and only a share of the words moves in each sweep.
 
-Words are numbered from 0, the boundary between texts, which has class 0 to itself. The driver
-holds only a class per word and the counts of class pairs.
+Words are numbered from 0, the boundary between texts, which has class 0 to itself. Only a class per
+word and the counts of class pairs are ever collected.
 """
 
 from collections.abc import Callable, Iterable, Iterator
