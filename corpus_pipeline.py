@@ -54,6 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with Scratch() as scratch:
-        for _, stage in earlier:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+        for number, (_, stage) in enumerate(earlier):
+            previous, docs = docs, scratch.store(stage(spark, docs, sf_dir))
+            if number:
+                scratch.release(previous)
         return materialize(last(spark, docs, sf_dir))
