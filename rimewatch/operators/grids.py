@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions import clock
 from rimewatch.functions.values import denoise, finite, flag, record
-from rimewatch.partitioning.blocks import cut_into_blocks, uncut
+from rimewatch.partitioning.blocks import Blocks, cut_into_blocks, uncut
 from rimewatch.partitioning.heavy import max_group_rows
 from rimewatch.partitioning.running import MAXIMUM, MINIMUM, Running, with_running
 from rimewatch.runtime import materialize, task_count
@@ -23,11 +23,16 @@ SLOT_START = "slot_start"
 
 # A long pause is filled in stretches of at most this many slots.
 _FILL_STRETCH = 4096
+# Noted on a grid's ``SLOT_START`` column, so that later steps need not count its rows again.
+_ALL_SHORT = {"short_calendars": True}
 
 
-def grid_series(keys: Sequence[str]) -> SeriesSpec:
-    """The series of a grid, in which the start of a slot identifies its row."""
-    return SeriesSpec(tuple(keys), SLOT_START, (SLOT_START,))
+def grid_blocks(grid: DataFrame, keys: Sequence[str], before: int = 0, after: int = 0) -> Blocks:
+    """A grid's series, cut into blocks unless they are known to be short."""
+    series = SeriesSpec(tuple(keys), SLOT_START, (SLOT_START,))
+    if grid.schema[SLOT_START].metadata == _ALL_SHORT:
+        return uncut(grid, series)
+    return cut_into_blocks(materialize(grid), series, before, after)
 
 
 def _long_calendar_slots(readings: DataFrame, spec: SeriesSpec, every: timedelta) -> int:
@@ -43,14 +48,17 @@ def _grid(
 ) -> DataFrame:
     """Every slot of each calendar with its ``means``. Held slots fill the pauses after them."""
     held, stretch, last = F.col("_held"), F.col("_stretch"), F.col("_next_held") - 1
+
+    def start_of(slot: Column) -> Column:
+        return clock.slot_start(slot, every).alias(SLOT_START, metadata={} if long else _ALL_SHORT)
+
     slots = (
         spec.timed(readings)
         .groupBy(*spec.keys, clock.slot_number(F.col(spec.time), every).alias("_held"))
         .agg(F.count("*").alias("n_readings"), *(mean.alias(name) for name, mean in means.items()))
-        .withColumn(SLOT_START, clock.slot_start(held, every))
+        .select("*", start_of(held))
     )
-    series, spark = grid_series(spec.keys), readings.sparkSession
-    blocks = cut_into_blocks(materialize(slots), series, after=1) if long else uncut(slots, series)
+    blocks, spark = grid_blocks(slots, spec.keys, after=1), readings.sparkSession
     following = F.coalesce(F.lead(held).over(blocks.window), held + 1)
     step = min(_FILL_STRETCH, max_group_rows(spark))
     stretches = (
@@ -66,7 +74,7 @@ def _grid(
     ).select(
         *spec.keys,
         "_slot",
-        clock.slot_start(F.col("_slot"), every).alias(SLOT_START),
+        start_of(F.col("_slot")),
         (F.col("n_readings") * flag(is_held)).alias("n_readings"),
         *(F.when(is_held, F.col(name)).alias(name) for name in means),
     )
@@ -96,8 +104,7 @@ def interpolate(
     """Means per slot, with gaps of any length bridged linearly. The ends are not extrapolated."""
     long, slot = _long_calendar_slots(readings, spec, every), F.col("_slot")
     grid = _grid(readings, spec, every, {c: F.avg(finite(c)) for c in channels}, long)
-    series, ends = grid_series(spec.keys), {}
-    blocks = cut_into_blocks(materialize(grid), series) if long else uncut(grid, series)
+    blocks, ends = grid_blocks(grid, spec.keys), {}
     for c in channels:
         known = F.when(F.isnotnull(c), record(slot=slot, value=F.col(c)))
         ends[f"_from_{c}"] = Running(MAXIMUM, known)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from rimewatch.functions import clock
 from rimewatch.functions.stl import StlSettings, stl
 from rimewatch.functions.values import NOISE, denoise, flag, record
-from rimewatch.operators.grids import SLOT_START, grid_series
+from rimewatch.operators.grids import SLOT_START, grid_blocks
 from rimewatch.operators.robust import robust_z
-from rimewatch.partitioning.blocks import OWN, Blocks, cut_into_blocks
+from rimewatch.partitioning.blocks import OWN, Blocks
 from rimewatch.partitioning.medians import with_series_median_mad
 from rimewatch.partitioning.running import with_series_aggregates
 from rimewatch.schema import POWER, SENSOR_SERIES, WEAR_CHANNELS
@@ -24,7 +24,7 @@ from rimewatch.schema import POWER, SENSOR_SERIES, WEAR_CHANNELS
 def _observations(
     grid: DataFrame, keys: Sequence[str], channels: Sequence[str], reach: int
 ) -> Blocks:
-    blocks = cut_into_blocks(grid, grid_series(keys), reach, reach).by_channel(channels, "observed")
+    blocks = grid_blocks(grid, keys, reach, reach).by_channel(channels, "observed")
     return blocks.with_rows(blocks.rows.where(F.isnotnull("observed")))
 
 
@@ -107,7 +107,7 @@ def cycle_period(
     min_slots: int = 48,
 ) -> DataFrame:
     """The lag, in slots, at which a channel best repeats itself; the shortest if several tie."""
-    blocks = cut_into_blocks(grid.where(F.isnotnull(channel)), grid_series(keys), max(lags))
+    blocks = grid_blocks(grid.where(F.isnotnull(channel)), keys, before=max(lags))
     blocks = blocks.with_columns({f"_lag{n}": F.lag(channel, n).over(blocks.window) for n in lags})
     blocks = with_series_aggregates(blocks, {"_mean": F.avg(channel)})
 

@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimewatch.functions import clock
+from rimewatch.functions.values import flag
 from rimewatch.operators.verdicts import (
     PREDICTED,
     REASONS,
@@ -23,13 +25,32 @@ from rimewatch.runtime import Scratch, checkpoint
 from rimewatch.schema import SENSOR_SERIES
 from rimewatch.sources.tables import BatchTable
 
-_VERDICT = (*SENSOR_SERIES.identity, "load_date", PREDICTED, REASONS)
 _VERDICT_SCHEMA = (
     "reading_id bigint, sensor_id string, ts timestamp_ntz, load_date date, "
     f"{PREDICTED} int, {REASONS} string"
 )
 # A reading's ``place`` is its time in microseconds; readings without a time come last.
 _FIRST, _LAST = -(2**63), 2**63 - 1
+# Allows for the struct of thresholds in the size of a table of sensors.
+_CELLS_PER_COLUMN = 4
+
+
+class _Starts(NamedTuple):
+    """A ``table`` with a place, ``since``, for each of the ``sensors`` that a load touches."""
+
+    table: DataFrame
+    sensors: int
+
+    @classmethod
+    def of(cls, table: DataFrame, sensors: int) -> "_Starts":
+        return cls(checkpoint(table, sensors), sensors)
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        table = broadcast_if_small(self.table, self.sensors * _CELLS_PER_COLUMN)
+        return join_on(rows, table, ["sensor_id"], how)
+
+    def onward(self, rows: DataFrame) -> DataFrame:
+        return self.attach(rows).where("place >= since").drop("since")
 
 
 @dataclass(frozen=True)
@@ -89,7 +110,7 @@ class VerdictStore:
         """Every step reads stored tables only, so a stopped load is simply judged again."""
         earliest = F.min("place").alias("since")
         starts = self.table("received").read([load]).groupBy("sensor_id").agg(earliest)
-        rewritten = self._one_window_back(starts, load)
+        rewritten = self._one_window_back(_Starts.of(starts, starts.count()), load)
         context = self._one_window_back(rewritten, load)
         self.table("evidence").write(self._evidence(rewritten, context, load), load)
 
@@ -98,46 +119,37 @@ class VerdictStore:
         medians = median_table(current, ["sensor_id"], slopes, mad_of=slopes)
         thresholds = F.struct(*medians.drop("sensor_id").columns).alias("thresholds")
         sensors = medians.select("sensor_id", F.lit(load).alias("load"), thresholds)
-        self.table("sensors").write(_by_sensor(sensors, rewritten), load)
-
-        now = self.table("sensors").read([load]).select("sensor_id", "thresholds")
-        judged = self._with_verdict(_by_sensor(evidence, now), "earlier_thresholds")
-        judged = self._with_verdict(judged.withColumn("earlier", F.col(REASONS)), "thresholds")
-        is_old = F.col("load") < load
-        revised = judged.where(is_old & ~F.col("replaced") & (F.col(REASONS) != F.col("earlier")))
-        known = judged.where("replaced").select("reading_id", F.col("earlier").alias(REASONS))
-        fresh = judged.where(~is_old).join(known, ["reading_id", REASONS], "left_anti")
-        self.table("verdicts").write(revised.unionByName(fresh).select(*_VERDICT), load)
-
-    def _one_window_back(self, starts: DataFrame, load: int) -> DataFrame:
+        self.table("sensors").write(rewritten.attach(sensors), load)
+
+        now = rewritten._replace(table=self.table("sensors").read([load]).drop("load"))
+        self.table("verdicts").write(self._changed_verdicts(now.attach(evidence), load), load)
+
+    def _one_window_back(self, starts: _Starts, load: int) -> _Starts:
         """Move each sensor's ``since`` back past as many earlier rows as any rule reaches."""
-        nothing_earlier = starts.select("sensor_id", F.lit(_FIRST).alias("reach"))
+        reaches = starts.table.select("sensor_id", F.lit(_FIRST).alias("reach"))
         if load:
-            earlier = _by_sensor(self.table("evidence").read(range(load)), starts)
-            earlier = earlier.where(F.col("place") < F.col("since")).select("sensor_id", "reach")
-            nothing_earlier = nothing_earlier.union(earlier)
-        return checkpoint(nothing_earlier.groupBy("sensor_id").agg(F.max("reach").alias("since")))
-
-    def _evidence(self, rewritten: DataFrame, context: DataFrame, load: int) -> DataFrame:
-        def from_on(rows: DataFrame, starts: DataFrame) -> DataFrame:
-            return _by_sensor(rows, starts).where(F.col("place") >= F.col("since")).drop("since")
+            earlier = starts.attach(self.table("evidence").read(range(load)))
+            reaches = reaches.union(earlier.where("place < since").select("sensor_id", "reach"))
+        moved = reaches.groupBy("sensor_id").agg(F.max("reach").alias("since"))
+        return _Starts.of(moved, starts.sensors)
 
-        rules, stretch = self.rules, from_on(self.table("received").read(range(load + 1)), context)
+    def _evidence(self, rewritten: _Starts, context: _Starts, load: int) -> DataFrame:
+        rules, stretch = self.rules, context.onward(self.table("received").read(range(load + 1)))
         blocks = add_local_evidence(rule_blocks(stretch, SENSOR_SERIES, rules), rules)
         reach = F.lag("place", max(rules.reach)).over(blocks.window)
         rows = blocks.with_columns({"reach": reach, "load": F.lit(load)}).to_rows()
         local = flag_columns(rules.quality_detectors + rules.spike_detectors) + rules.drift.slopes
         kept = (*SENSOR_SERIES.identity, "load_date", "load", "place", "reach", *local)
-        return from_on(rows, rewritten).select(*kept)
+        return rewritten.onward(rows).select(*kept)
 
-    def _standing_evidence(self, rewritten: DataFrame, load: int) -> DataFrame:
+    def _standing_evidence(self, rewritten: _Starts, load: int) -> DataFrame:
         """The touched sensors' evidence as it stood before this load, and the load's own.
 
         Rows say whether the load has ``replaced`` them, and carry their ``earlier_thresholds``.
         """
-        loads = rewritten.withColumn("load", F.lit(load))
+        loads = rewritten.table.withColumn("load", F.lit(load))
         if load:
-            earlier = _by_sensor(self.table("sensors").read(range(load)), rewritten, "left_semi")
+            earlier = rewritten.attach(self.table("sensors").read(range(load)), "left_semi")
             loads = loads.unionByName(earlier, allowMissingColumns=True)
         else:
             names = (f"{p}_{s} double" for p in ("median", "mad") for s in self.rules.drift.slopes)
@@ -153,18 +165,31 @@ class VerdictStore:
             F.first("since").over(whole).alias("rewritten_from"),
             F.first("thresholds", ignorenulls=True).over(whole).alias("earlier_thresholds"),
         )
-        evidence, spans = self.table("evidence").read(range(load + 1)), checkpoint(spans)
+        cells = rewritten.sensors * (load + 1) * _CELLS_PER_COLUMN
+        evidence = self.table("evidence").read(range(load + 1))
         return (
-            join_on(evidence, broadcast_if_small(spans), ["sensor_id", "load"], "inner")
+            join_on(evidence, broadcast_if_small(spans, cells), ["sensor_id", "load"], "inner")
             .where(F.isnull("until") | (place < F.col("until")))
             .withColumn("replaced", is_old & (place >= F.col("rewritten_from")))
         )
 
+    def _changed_verdicts(self, evidence: DataFrame, load: int) -> DataFrame:
+        """Judge each row by the old thresholds and the new. Only what may differ is shuffled."""
+        before, after = F.col("before"), F.col("after")
+        reading = (*SENSOR_SERIES.identity, "load_date")
+        return (
+            evidence.transform(self._with_verdict, "earlier_thresholds")
+            .withColumn("before", F.when(F.col("load") < load, F.col(REASONS)))
+            .transform(self._with_verdict, "thresholds")
+            .withColumn("after", F.when(~F.col("replaced"), F.col(REASONS)))
+            .where(~before.eqNullSafe(after))
+            .groupBy(*reading)
+            .agg(F.max(before).alias("before"), F.max(after).alias("after"))
+            .where(~before.eqNullSafe(after))
+            .select(*reading, flag(after != "").alias(PREDICTED), after.alias(REASONS))
+        )
+
     def _with_verdict(self, rows: DataFrame, thresholds: str) -> DataFrame:
         names = rows.schema[thresholds].dataType.names
         rows = rows.withColumns({name: F.col(thresholds)[name] for name in names})
         return with_verdict(with_drift_flags(rows, self.rules), self.rules.detectors)
-
-
-def _by_sensor(rows: DataFrame, sensors: DataFrame, how: str = "inner") -> DataFrame:
-    return join_on(rows, broadcast_if_small(sensors), ["sensor_id"], how)
