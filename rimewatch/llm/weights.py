@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.arrays import to_lists
@@ -155,11 +155,16 @@ def _sharded_join(asked: DataFrame, table: DataFrame, shards: int, salts: int) -
 
     Summaries ride along with any shard, so that texts are read only once.
     """
-    tasks = max(task_count(table.sparkSession), shards * salts)
+
+    def dealt(rows: DataFrame, cell: Column) -> DataFrame:
+        """Cells are equally large, so each gets a task of its own."""
+        tasks = max(task_count(rows.sparkSession), shards * salts)
+        return rows.withColumn("cell", cell.cast("int")).repartitionById(tasks, "cell")
+
     shard = F.coalesce("shard", F.pmod(F.hash(*IDENTITY), shards))
-    asked = asked.withColumn("cell", shard * salts + F.pmod(F.xxhash64(*IDENTITY), salts))
-    keys = asked.repartition(tasks, "cell").withColumn("key", F.explode_outer("keys"))
-    first = F.pmod("key", shards) * salts
-    copies = table.select("key", "weight", F.explode(F.sequence(first, first + (salts - 1))))
-    copies = copies.toDF("key", "weight", "cell").repartition(tasks, "cell")
+    asked = dealt(asked, shard * salts + F.pmod(F.xxhash64(*IDENTITY), salts))
+    salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
+    copies = table.select("key", "weight", salt)
+    copies = dealt(copies, F.pmod("key", shards) * salts + F.col("salt"))
+    keys = asked.withColumn("key", F.explode_outer("keys"))
     return keys.join(copies.hint("shuffle_hash"), ["cell", "key"], "left")

@@ -87,7 +87,7 @@ def test_joined_weights_equal_the_recursion(spark, monkeypatch, order, frequent,
 def test_keys_are_shuffled_only_as_lists(spark, stored_plans):
     docs = documents(spark, [(n, prose(n, 30)) for n in range(9)])
     KneserNey.fit(docs, order=1).score(docs)
-    dealt_by = re.findall(r"Exchange hashpartitioning\((.*?)\)", stored_plans[-1])
+    dealt_by = re.findall(r"Exchange \w+\((.*?)\)", stored_plans[-1])
     assert sum("cell" in keys for keys in dealt_by) == 2 and "key" not in "".join(dealt_by)
 
 
