@@ -90,14 +90,15 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) ->
 
 def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
     """Each language's exact quantile of log10 perplexity."""
-    held_out = F.when(F.col("trusted") & ~F.col("in_training"), F.col("surprise"))
-    languages = materialize(scored.groupBy("lang").agg(F.count(held_out).alias("held_out")))
-    wanted = {
-        "of_trusted": Quantile(held_out, settings.keep_share),
-        "of_all": Quantile(F.col("surprise"), settings.fallback_share),
-    }
-    quantiles = exact_quantiles(scored, ["lang"], wanted, languages.count())
-    enough = F.col("held_out") >= settings.min_held_out
-    limit = F.coalesce(F.when(enough, F.col("of_trusted")), "of_all")
-    both = join_on(languages, quantiles, ["lang"], "inner")
-    return materialize(both.select("lang", limit.alias("limit")))
+    surprise = F.col("surprise")
+    held_out = F.when(F.col("trusted") & ~F.col("in_training"), surprise)
+    enough = F.count(held_out) >= max(settings.min_held_out, 1)
+    with Scratch() as scratch:
+        languages = scratch.store(scored.groupBy("lang").agg(enough.alias("enough")))
+        wanted = {
+            "of_trusted": Quantile(F.when(F.col("enough"), held_out), settings.keep_share),
+            "of_all": Quantile(F.when(~F.col("enough"), surprise), settings.fallback_share),
+        }
+        rows = lookup_join(scored, languages, ["lang"], "doc_id")
+        quantiles = exact_quantiles(rows, ["lang"], wanted, languages.count())
+        return materialize(quantiles.select("lang", F.coalesce(*wanted).alias("limit")))
