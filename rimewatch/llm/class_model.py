@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rimewatch.llm.documents import identified
 from rimewatch.llm.exchange import BOUNDARY, Exchange, cluster_words
 from rimewatch.llm.weights import Features, most_frequent, sum_weights
-from rimewatch.llm.words import END, hashes, owners, row_slices, split_words
+from rimewatch.llm.words import END, hashes, owners, row_slices, split_words, use_small_batches
 from rimewatch.runtime import materialize
 
 _ENDING_BYTES = 2
@@ -95,6 +95,7 @@ class ClassModel:
     @classmethod
     def fit(cls, docs: DataFrame, settings: ClassSettings = ClassSettings()) -> Self:
         """Learn from every token of ``docs``, in two passes. Repeated rows count each time."""
+        use_small_batches(docs.sparkSession)
         texts, added, size = identified(docs), settings.added_count, settings.exchange.classes
         vocabulary = materialize(
             texts.select("text")

@@ -30,7 +30,9 @@ from rimewatch.llm.words import raw_bytes
 # What SentencePiece writes for a space. The machines here use the space itself.
 _SPACE_MARK = "▁"
 _FALLBACK = -1
-_MAX_REMEMBERED = 400_000
+# A task remembers this many paths, and junctions in a table of this prime size.
+_REMEMBERED_PATHS = 170_000
+_JUNCTION_SLOTS = 1_048_573
 
 
 class PieceTransducer:
@@ -63,7 +65,7 @@ class PieceTransducer:
             surfaces.append(surface)
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._compile_lexicon(ids)
-        self._junctions, self._paths = {}, {}
+        self._histories, self._junctions, self._paths = {}, array("q"), {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null counts as empty."""
@@ -96,15 +98,13 @@ class PieceTransducer:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _compile_lexicon(self, ids: dict[str, int]) -> None:
-        self._lexicon, self._histories = ahocorasick.Automaton(), {}
+        self._lexicon = ahocorasick.Automaton()
         self._lengths = {number: len(letters) for letters, number in ids.items()}
         spanned = np.zeros((256, 256), bool)
         spanned[:, 0x80:0xC0] = True  # the later bytes of a character
         for letters, number in ids.items():
-            if self._merges:
-                self._histories[number] = self._merge_history(letters)
-                if self._histories[number][-1][1] != letters:
-                    continue
+            if self._merges and self._merge_history(letters)[-1][1] != letters:
+                continue
             cost = 0.0 if self._merges else self._costs[letters]
             self._lexicon.add_word(letters, (number, len(letters), cost))
             encoded = list(letters.encode())
@@ -126,6 +126,9 @@ class PieceTransducer:
 
     def _junction(self, left: int, right: int) -> float:
         """The BPE grammar: infinite if a merge across two pieces comes before they are complete."""
+        for piece in (left, right):
+            if piece not in self._histories:
+                self._histories[piece] = self._merge_history(self._surfaces[piece].as_py().decode())
         lefts, rights = iter(self._histories[left]), iter(self._histories[right])
         (left_rank, _, last), (right_rank, first, _) = next(lefts), next(rights)
         while True:
@@ -156,10 +159,9 @@ class PieceTransducer:
         return pc.replace_substring(texts, _SPACE_MARK, " ")
 
     def _remembered_path(self, stretch: bytes) -> bytes:
-        if len(self._paths) > _MAX_REMEMBERED:
+        if len(self._paths) > _REMEMBERED_PATHS:
             self._paths.clear()
-        if len(self._junctions) > _MAX_REMEMBERED:
-            self._junctions.clear()
+        self._junctions = self._junctions or array("q", [0]) * _JUNCTION_SLOTS
         ids = self._shortest_path(stretch.decode(errors="replace"))
         path = self._paths[stretch] = array("i", ids).tobytes()
         return path
@@ -180,12 +182,14 @@ class PieceTransducer:
                 continue
             before = arrival[start]
             if merges and before != _FALLBACK:
-                junction = junctions.get(pair := before * size + piece)
-                if junction is None:
-                    junction = junctions[pair] = self._junction(before, piece)
-                cost += junction
-            if cost < math.inf:
-                distance[end], arrival[end] = cost, piece
+                # The slot of a known pair holds its number, negated if the grammar forbids it.
+                pair = before * size + piece + 1
+                known = junctions[slot := pair % _JUNCTION_SLOTS]
+                if known != pair and known != -pair:
+                    known = junctions[slot] = -pair if self._junction(before, piece) else pair
+                if known < 0:
+                    continue
+            distance[end], arrival[end] = cost, piece
         return self._walk_back(text, arrival)
 
     def _walk_back(self, text: str, arrival: list[int]) -> list[int]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.llm.piece_transducer import PieceTransducer
 from rimewatch.llm.vocabularies import read_vocabulary
-from rimewatch.llm.words import text_slices
+from rimewatch.llm.words import text_slices, use_small_batches
 
 _LISTS_AT_ONCE = 512
 
@@ -46,6 +46,7 @@ class PieceCodec:
                 lossless = pc.equal(transducer.decode(ids), texts.fill_null(""))
                 yield pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
 
+        use_small_batches(docs.sparkSession)
         ids, lossless = F.col("piece_ids.ids"), F.col("piece_ids.lossless")
         return docs.withColumn("piece_ids", encoded(column)).withColumns(
             {"piece_ids": ids, "n_pieces": F.size(ids).cast("long"), "lossless": lossless}
@@ -61,4 +62,5 @@ class PieceCodec:
                 for start in range(0, len(ids), _LISTS_AT_ONCE):
                     yield transducer.decode(ids.slice(start, _LISTS_AT_ONCE))
 
+        use_small_batches(rows.sparkSession)
         return rows.withColumn("decoded", decoded(column))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.llm.components import connected_roots, local_roots
 from rimewatch.llm.documents import IDENTITY, VARIANT, identified, seniority, survivors
-from rimewatch.llm.words import owners, raw_bytes, row_slices, split_words
+from rimewatch.llm.words import owners, raw_bytes, row_slices, split_words, use_small_batches
 from rimewatch.partitioning.joins import broadcast_if_small, salted_join
 from rimewatch.runtime import Scratch, materialize, task_count
 
@@ -65,6 +65,7 @@ def _verdicts(docs: DataFrame, settings: SimHash) -> DataFrame:
             prints = pa.array(_fingerprints(rows["text"], settings))
             yield rows.select(IDENTITY).append_column("fingerprint", prints)
 
+    use_small_batches(docs.sparkSession)
     schema = f"doc_id long, {VARIANT} long, fingerprint long"
     rows = materialize(identified(docs).mapInArrow(fingerprinted, schema))
     with Scratch() as scratch:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.arrays import to_lists
 from rimewatch.llm.documents import IDENTITY, VARIANT, identified
-from rimewatch.llm.words import row_slices
+from rimewatch.llm.words import row_slices, use_small_batches
 from rimewatch.runtime import materialize, session_settings, task_count
 
 # 4 MB of keys and weights.
@@ -118,6 +118,7 @@ def sum_weights(
             asking, rare = rows.select(IDENTITY), (keys[~found], owners[~found])
             yield from _lookup_rows(asking, pa.record_batch(summary), *rare, shards)
 
+    use_small_batches(spark)
     asked = identified(docs).mapInArrow(lookups, _LOOKUPS)
     summary, repeats = F.col("summary"), F.count("summary")
     n_found = F.sum(summary["n_found"]) + F.count("weight")

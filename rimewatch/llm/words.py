@@ -1,4 +1,4 @@
-"""Arrow batches of texts as flat NumPy arrays of words, a few megabytes at a time."""
+"""Arrow batches of texts as flat NumPy arrays of words, a megabyte at a time."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -8,13 +8,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Keys for the two ends of a text. They hash white space, which no word holds.
 START, END = np.array([xxhash.xxh64_intdigest(mark) for mark in (b" ", b"\n")], "u8").view("i8")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a megabyte at a time, unless the session has chosen a size.
+
+    Its default suits narrow rows. With texts, each task would hold several batches of tens of
+    megabytes outside the heap, on both sides.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_SLICE_BYTES)))
+
+
 def _bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     part = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
@@ -22,7 +33,7 @@ def _bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def text_slices(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The same texts in arrays that exceed two megabytes only by their last text."""
+    """The same texts in arrays that exceed a megabyte only by their last text."""
     return (texts[start:end] for texts in columns for start, end in _bounds(texts))
 
 
