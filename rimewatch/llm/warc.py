@@ -1,25 +1,15 @@
-"""WARC records (ISO 28500) and their files. In a table, a record is a binary column ``record``."""
+"""WARC records (ISO 28500). In a table, a record is a binary column ``record``."""
 
 import base64
-import gzip
 import hashlib
-import io
 import re
-import zlib
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO, NamedTuple, Self
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from collections.abc import Iterable
+from typing import NamedTuple, Self
 
 RECORD_END = b"\r\n\r\n"
 
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _LENGTH = re.compile(r"[0-9]{1,15}")
-_GZIP_MAGIC = b"\x1f\x8b"
-_BYTES_AT_ONCE = 4 * 2**20
 
 
 class Message(NamedTuple):
@@ -79,71 +69,3 @@ def build_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> byte
     lines = [f"{name}: {value}" for name, value in fields if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
     return b"".join([head.encode(), RECORD_END, block, RECORD_END])
-
-
-def _records(stream: BinaryIO) -> Iterator[bytes]:
-    while line := stream.readline():
-        if not line.strip():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError("a record does not begin with a WARC version")
-        parts = [line]
-        while line.strip(b"\r\n"):
-            parts.append(line := stream.readline())
-        missing = declared_length(Message.parse(b"".join(parts)).by_name())
-        if missing is None:
-            raise ValueError("a record has no Content-Length")
-        while missing and (part := stream.read(min(missing, _BYTES_AT_ONCE))):
-            parts.append(part)
-            missing -= len(part)
-        if missing:
-            raise EOFError("the file ends within a record")
-        yield b"".join([*parts, RECORD_END])
-
-
-def _file_rows(path: str, content: pa.Buffer) -> Iterator[dict]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2)[:2] == _GZIP_MAGIC:
-        stream = gzip.GzipFile(fileobj=stream, mode="rb")
-    number = 0
-    try:
-        for number, record in enumerate(_records(stream), start=1):
-            yield {"path": path, "record_no": number, "record": record}
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-        yield {"path": path, "record_no": number + 1, "file_problem": str(damage)}
-
-
-def read_warc(spark: SparkSession, location: str) -> DataFrame:
-    """The ``path``, ``record_no`` and ``record`` of all records in plain or gzipped WARC files.
-
-    A file is the unit of work: a task holds it as stored, which Spark limits to 2 GB, and unpacks
-    it record by record. Where a file is damaged, its last row has a ``file_problem`` instead.
-    """
-    types = {"path": "string", "record_no": "int64", "record": "binary", "file_problem": "string"}
-    schema = pa.schema(types.items())
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for files in batches:
-            for path, content in zip(files["path"], files["content"]):
-                for row in _file_rows(path.as_py(), content.as_buffer()):
-                    rows.append(row)
-                    size += len(row.get("record", b""))
-                    if size >= _BYTES_AT_ONCE:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    files = spark.read.format("binaryFile").load(location).select("path", "content")
-    return files.mapInArrow(split, from_arrow_schema(schema))
-
-
-def write_warc(records: DataFrame, folder: str, compress: bool = True) -> None:
-    """Write the records that are not null into a new ``folder``, one WARC file per task.
-
-    Spark commits the files, so a lost executor leaves no partial one. They are gzipped whole.
-    """
-    record = F.col("record")
-    unended = F.substring(record, 1, F.length(record) - len(RECORD_END))
-    rows = records.where(record.isNotNull()).select(unended.cast("string"))
-    rows.write.text(folder, "gzip" if compress else "none", lineSep=RECORD_END.decode())

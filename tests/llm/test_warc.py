@@ -1,4 +1,4 @@
-"""WARC derivatives and files. All records are made up for the tests, the damaged ones too."""
+"""WARC derivatives. All records are made up for the tests, the damaged ones too."""
 
 import base64
 import gzip
@@ -9,7 +9,6 @@ import re
 import pytest
 
 from rimewatch.llm import http_bodies
-from rimewatch.llm.warc import read_warc, write_warc
 from rimewatch.llm.warc_derivatives import _derivatives, derive_records
 from tests.llm.corpora import in_order, prose, with_clashes
 
@@ -114,20 +113,3 @@ def test_odd_records_have_defined_results(spark):
     assert in_order(derived.select("n", "warc_type", "problem")) == in_order(expected)
     assert derived.where("n = 1").distinct().count() == 2
     assert derive_records(rows.limit(0)).isEmpty() and derive_records(rows.where("n = 4")).isEmpty()
-
-
-@pytest.mark.parametrize("compress", [True, False])
-def test_files_read_back_byte_for_byte(spark, tmp_path, compress):
-    nested = response(bytes(range(256)) + b"\r\n\r\n" + response(b"inner"))
-    records = [nested, response(b""), *(row["record"] for row in _derivatives(response(b"<p>a")))]
-    rows = spark.createDataFrame([(record,) for record in [*records, None]], "record binary")
-    write_warc(rows.coalesce(2), f"{tmp_path}/out", compress)
-    stored = read_warc(spark, f"{tmp_path}/out").collect()
-    assert sorted(row.record for row in stored) == sorted(records)
-
-
-def test_a_damaged_file_keeps_its_first_records(spark, tmp_path):
-    members = [gzip.compress(response(PAGE.encode())) for _ in range(3)]
-    (tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-40])
-    rows = read_warc(spark, str(tmp_path)).orderBy("record_no").collect()
-    assert [(bool(row.record), bool(row.file_problem)) for row in rows] == [(1, 0), (1, 0), (0, 1)]
