@@ -1,9 +1,13 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. Run it as a job with
+``spark-submit corpus_pipeline.py <tables> <output>``.
 """
 
+import argparse
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rimewatch.llm.chunk_dedup import drop_exact_duplicates
@@ -11,8 +15,8 @@ from rimewatch.llm.mixing import mix_sources, repeating_weights
 from rimewatch.llm.quality import drop_low_quality
 from rimewatch.llm.queries import SOURCE_WEIGHTS, encoded_documents, trusted_ids
 from rimewatch.llm.simhash import drop_near_duplicates
-from rimewatch.runtime import Scratch, materialize
-from rimewatch.sources.tables import read_table
+from rimewatch.runtime import Scratch, build_session, hadoop_path, materialize
+from rimewatch.sources.tables import make_room, publish, read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if number:
                 scratch.release(previous)
         return materialize(last(spark, docs, sf_dir))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """:func:`run`, with each stage's table kept under its name in ``output``; gives them by name.
+
+    A job that was stopped goes on after its last complete stage. Inputs are not compared, so other
+    tables need another ``output``. What lies under the names of the stages still to run is set
+    aside first, so that no table outlives the one that it was made from.
+    """
+
+    def is_complete(name: str) -> bool:
+        marker, files = hadoop_path(spark, f"{output}/{name}/_SUCCESS")
+        return files.exists(marker)
+
+    complete = takewhile(is_complete, dict(STAGES))
+    tables = {name: spark.read.parquet(f"{output}/{name}") for name in complete}
+    remaining = STAGES[len(tables) :]
+    for name, _ in remaining:
+        make_room(spark, output, name)
+    *_, docs = read_table(spark, sf_dir, "documents"), *tables.values()
+    for name, stage in remaining:
+        docs = tables[name] = publish(stage(spark, docs, sf_dir), output, name)
+    return tables
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode documents.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where each stage's table goes; name it again to resume")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        for name, table in run_resumably(spark, arguments.tables, arguments.output).items():
+            print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
