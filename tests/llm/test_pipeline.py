@@ -45,3 +45,39 @@ def test_odd_and_empty_tables_pass_through(spark, tmp_path, rows):
     pq.write_table(labels[: len(rows)], tmp_path / "labels.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path)).drop("piece_ids").collect()
     assert bool(encoded) == bool(rows) and all(row.lossless and row.n_pieces for row in encoded)
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    calls, broken = [], {3}
+
+    def dropping_multiples(divisor):
+        def stage(spark, docs, sf_dir):
+            calls.append(divisor)
+            if divisor in broken:
+                raise InterruptedError
+            return docs.where(F.col("doc_id") % divisor != 0)
+
+        return f"without_{divisor}", stage
+
+    def final_ids():
+        tables = corpus_pipeline.run_resumably(spark, small_dir, str(tmp_path))
+        return sorted(row.doc_id for row in tables["without_5"].collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(dropping_multiples, (2, 3, 5))])
+    ids = stored_rows(small_dir, "documents", "doc_id")
+    expected = sorted(n for (n,) in ids if n % 2 and n % 3 and n % 5)
+    with pytest.raises(InterruptedError):
+        final_ids()
+    broken.clear()
+    assert final_ids() == final_ids() == expected and calls == [2, 3, 3, 5]
+
+    # Once the first table is made anew, the later ones are stale, even across another stop.
+    (tmp_path / "without_2" / "_SUCCESS").unlink()
+    calls.clear()
+    broken.add(3)
+    with pytest.raises(InterruptedError):
+        final_ids()
+    broken.clear()
+    assert final_ids() == expected and calls == [2, 3, 3, 5]
