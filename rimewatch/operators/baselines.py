@@ -25,7 +25,11 @@ def channel_moments(groups: GroupedData, channels: Sequence[str]) -> DataFrame:
 def baseline_stats(
     readings: DataFrame, spec: SeriesSpec = SENSOR_SERIES, channels: Sequence[str] = CHANNELS
 ) -> DataFrame:
-    """Count, mean, deviation and range per series and channel, for every hour and every day."""
+    """Count, mean, deviation and range per series and channel, for every hour and every day.
+
+    A reading joins its hour and its day before the partial aggregation, so one shuffle serves both.
+    Pooling the days from the hours would shuffle the hourly moments a second time.
+    """
     lengths = {"hour": clock.HOUR, "day": clock.DAY}
     periods = rows_for(
         "grain", list(lengths), period_start=lambda grain: clock.floor(spec.time, lengths[grain])
