@@ -130,15 +130,15 @@ class Page:
 
     def _drop_furniture(self, contents: dict[Element, _Content]) -> None:
         # Highlighted source code has class names such as "comment".
-        listings = _outermost(self._root, lambda element: element.tag in ("pre", "code"))
-        verbatim = {inner for listing in listings for inner in listing.descendants()}
+        verbatim = _within(self._root, lambda element: element.tag in ("pre", "code"))
+        in_content = self._in_article | _within(self._root, _is_main)
         for element in self._root.descendants():
             marks, content = _furniture_marks(element), contents[element]
             # Whatever it is called, an element around the bulk of the page is only a wrapper.
             bulk = content.title_chars and 2 * content.chars > contents[self._root].chars
             if not marks or element in verbatim or content.has_main or bulk and marks != {"header"}:
                 continue
-            if marks == {"header"} and element in self._in_article:
+            if marks == {"header"} and element in in_content:
                 element.children = _outermost(element, lambda inner: inner.tag in _HEADINGS)
             else:
                 element.dropped = True
@@ -169,6 +169,11 @@ class Page:
         return [scope]
 
 
+def _within(top: Element, wanted: Callable[[Element], bool]) -> set[Element]:
+    """The wanted elements and all that lie in them."""
+    return {inner for outer in _outermost(top, wanted) for inner in outer.descendants()}
+
+
 def _outermost(top: Element, wanted: Callable[[Element], bool]) -> list[Element]:
     """The wanted elements that lie in no other wanted one, in page order."""
     found, pending = [], [top]

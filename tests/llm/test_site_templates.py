@@ -95,3 +95,9 @@ def test_only_counting_reveals_an_unmarked_template(spark, monkeypatch, broadcas
 
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
+
+
+def test_a_header_within_the_main_element_keeps_its_title():
+    site = "<header><h1>Site</h1></header>"
+    main = "<main><header><h1>Title</h1><p>Posted today</header><p>The story.</main>"
+    assert Page(site + main).main_text() == "Title The story."
