@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rimewatch import runtime
 from rimewatch.models.triage import PROBABILITY, Triage, describe_alarms
 from rimewatch.operators.rolling import ZScoreRule
 from rimewatch.operators.verdicts import Rules, detect_rules, rule_blocks
@@ -20,7 +21,7 @@ from rimewatch.queries import detection, inputs, scoring
 from rimewatch.queries.detection_sql import VERDICTS_BY_LOAD
 from rimewatch.queries.ingest_sql import BACKFILLED_HISTORY, LOADED_LABELS, LOADED_READINGS
 from rimewatch.queries.scoring_sql import LABELLED_VERDICTS
-from rimewatch.runtime import session_settings, shared_folder
+from rimewatch.runtime import session_settings
 from rimewatch.schema import MissingColumnsError
 from rimewatch.sources.tables import publish, read_table, table_path
 from tests.building import series
@@ -42,7 +43,9 @@ def cells(actual: pd.Series, predicted: pd.Series) -> list[int]:
     return [((actual == a) & (predicted == p)).sum() for a in (0, 1) for p in (0, 1)]
 
 
-def test_a_stopped_run_is_completed_by_running_it_again(spark, odd_dir, odd_readings, tmp_path):
+def test_a_stopped_run_is_completed_by_running_it_again(
+    spark, odd_dir, odd_readings, tmp_path, monkeypatch
+):
     def stop_at_charts(rows, folder, name):
         if name == "chart_points":
             raise InterruptedError
@@ -71,11 +74,13 @@ def test_a_stopped_run_is_completed_by_running_it_again(spark, odd_dir, odd_read
     assert stored("load_summary")["n_readings"].sum() == len(rows)
     assert len(stored("false_positives")) == fp and len(stored("chart_points")) == 4 * len(rows)
 
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(scratch.rglob("scratch-*"))
+    # Other applications may use the shared folder too, so this run gets a part of its own.
+    own = runtime.new_work_folder(spark, "rerun")
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: own)
     run_detection(some, None, str(tmp_path))
     assert {p.name for p in tmp_path.glob("[a-z]*")} == {"results", "load_summary", "manifest"}
-    assert set(scratch.rglob("scratch-*")) == before
+    scratch = Path(own.removeprefix("file:"))
+    assert scratch.is_dir() and not list(scratch.rglob("scratch-*"))
 
 
 def test_an_absent_column_stops_a_run_before_it_writes(odd_readings, tmp_path):
