@@ -131,14 +131,14 @@ class Page:
     def _drop_furniture(self, contents: dict[Element, _Content]) -> None:
         # Highlighted source code has class names such as "comment".
         verbatim = _within(self._root, lambda element: element.tag in ("pre", "code"))
-        in_content = self._in_article | _within(self._root, _is_main)
+        in_main = _within(self._root, _is_main) if contents[self._root].has_main else ()
         for element in self._root.descendants():
             marks, content = _furniture_marks(element), contents[element]
             # Whatever it is called, an element around the bulk of the page is only a wrapper.
             bulk = content.title_chars and 2 * content.chars > contents[self._root].chars
             if not marks or element in verbatim or content.has_main or bulk and marks != {"header"}:
                 continue
-            if marks == {"header"} and element in in_content:
+            if marks == {"header"} and (element in self._in_article or element in in_main):
                 element.children = _outermost(element, lambda inner: inner.tag in _HEADINGS)
             else:
                 element.dropped = True
