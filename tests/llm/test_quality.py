@@ -121,6 +121,15 @@ def test_odd_rows_are_judged_and_the_rejected_go(spark, no_broadcasts):
     assert Counter(row.doc_id for row in left.collect()) == Counter(kept)
 
 
+def test_the_model_learns_from_every_trusted_text_that_is_not_held_out(spark):
+    docs = documents(spark, [(n, f"word{n} of{n % 7}", "en", "a") for n in range(9000)])
+    learned = dict(docs.where("xxhash64(text) < 0").select("doc_id", "text").collect())
+    verdicts = classify_quality(docs, docs, QualitySettings(order=1)).orderBy("doc_id").collect()
+    assert {row.doc_id for row in verdicts if row.in_training} == set(learned)
+    score = TextbookModel(learned.values(), 1).score("word0 of0")
+    assert verdicts[0].perplexity == pytest.approx(10 ** (-score / 3), 1e-5)
+
+
 def test_without_trusted_text_all_words_are_kept(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "a b"), (2, "c"), (3, "")])
     verdicts = classify_quality(docs, nothing).select("doc_id", "kept")
