@@ -23,6 +23,7 @@ from rimewatch.partitioning.heavy import (
     uniform_hash,
 )
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
+from rimewatch.partitioning.tasks import in_bounded_tasks
 from rimewatch.runtime import checkpoint
 from rimewatch.schema import SeriesSpec
 
@@ -104,14 +105,15 @@ def cut_into_blocks(rows: DataFrame, spec: SeriesSpec, before: int = 0, after: i
     """Prepare ``rows`` for windows that reach ``before`` rows back and ``after`` rows ahead."""
     heavy = find_heavy_groups(rows, spec.keys)
     if heavy is None:
-        return uncut(rows, spec)
+        return uncut(in_bounded_tasks(rows, spec.keys), spec)
 
     block_rows = max_group_rows(rows.sparkSession)
     cuts = checkpoint(_choose_cuts(heavy.with_size(rows), spec, block_rows, before, after))
     most_cuts = min(math.ceil(heavy.largest / block_rows), MAX_BLOCKS_PER_SERIES)
     all_cuts = min(heavy.total_rows // block_rows, heavy.count * most_cuts)
     joined = join_on(rows, broadcast_if_small(cuts, all_cuts * _CELLS_PER_CUT), spec.keys, "left")
-    return Blocks(_assign_blocks(joined, spec, most_cuts), spec, heavy)
+    blocks = Blocks(_assign_blocks(joined, spec, most_cuts), spec, heavy)
+    return blocks.with_rows(in_bounded_tasks(blocks.rows, blocks.partition, rows.count()))
 
 
 def _place(spec: SeriesSpec) -> Column:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rimewatch import runtime
@@ -224,6 +225,27 @@ def test_a_load_sorts_only_its_rows_and_their_neighbours(spark, tmp_path, monkey
     assert_same_rows(verdicts, detect_rules(readings, rules=rules).select(verdicts.columns))
 
 
+def test_a_load_shuffles_stored_slopes_only_once(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    pressures = [(n * 7919) % 13 + (n > 150) * n for n in range(190)]
+    readings = series(spark, refrigerant_pressure_psi=pressures, sensor_id=["unit", None] * 95)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        verdicts = VerdictStore(spark, str(tmp_path)).catch_up(readings).drop("load_date")
+    on_slopes = [plan for plan in plans if re.search(r"FileScan parquet \[[^]]*,slope_", plan)]
+    assert len(on_slopes) == 2
+    for plan in on_slopes:
+        after_join, before_join = plan.split("ShuffledHashJoin")
+        assert "Exchange" not in after_join
+        assert before_join.count("Exchange hashpartitioning(sensor#") == 2
+    assert_same_rows(verdicts, detect_rules(readings).select(verdicts.columns))
+
+
 def test_triage_ranks_later_alarms_well_without_seeing_their_labels(spark, medium_dir, tmp_path):
     readings, labels = inputs.readings(spark, medium_dir), inputs.labels(spark, medium_dir)
     rated = triage_recent_alarms(readings, labels, str(tmp_path))
