@@ -16,6 +16,7 @@ from rimewatch.functions.values import denoise, finite, flag, record
 from rimewatch.partitioning.blocks import Blocks, cut_into_blocks, uncut
 from rimewatch.partitioning.heavy import max_group_rows
 from rimewatch.partitioning.running import MAXIMUM, MINIMUM, Running, with_running
+from rimewatch.partitioning.tasks import in_bounded_tasks
 from rimewatch.runtime import materialize, task_count
 from rimewatch.schema import CHANNELS, DOOR, SENSOR_SERIES, SeriesSpec
 
@@ -35,18 +36,23 @@ def grid_blocks(grid: DataFrame, keys: Sequence[str], before: int = 0, after: in
     return cut_into_blocks(materialize(grid), series, before, after)
 
 
-def _long_calendar_slots(readings: DataFrame, spec: SeriesSpec, every: timedelta) -> int:
-    """How many slots lie in calendars that are too long for one task."""
+def _calendar_slots(readings: DataFrame, spec: SeriesSpec, every: timedelta) -> tuple[int, int]:
+    """How many slots all calendars have, and how many lie in those too long for one task."""
     first, last = (clock.slot_number(end(spec.time), every) for end in (F.min, F.max))
     calendars = readings.groupBy(*spec.keys).agg((last - first + 1).alias("slots"))
-    long = calendars.where(F.col("slots") > max_group_rows(readings.sparkSession))
-    return long.agg(F.sum("slots")).first()[0] or 0
+    long = F.when(F.col("slots") > max_group_rows(readings.sparkSession), F.col("slots"))
+    in_all, in_long = calendars.agg(F.sum("slots"), F.sum(long)).first()
+    return in_all or 0, in_long or 0
 
 
 def _grid(
-    readings: DataFrame, spec: SeriesSpec, every: timedelta, means: dict[str, Column], long: int
+    readings: DataFrame, spec: SeriesSpec, every: timedelta, means: dict[str, Column]
 ) -> DataFrame:
-    """Every slot of each calendar with its ``means``. Held slots fill the pauses after them."""
+    """Every slot of each calendar with its ``means``. Held slots fill the pauses after them.
+
+    Short calendars stay in the task that fills them, so those tasks are sized by the filled grid.
+    """
+    all_slots, long = _calendar_slots(readings, spec, every)
     held, stretch, last = F.col("_held"), F.col("_stretch"), F.col("_next_held") - 1
 
     def start_of(slot: Column) -> Column:
@@ -58,6 +64,8 @@ def _grid(
         .agg(F.count("*").alias("n_readings"), *(mean.alias(name) for name, mean in means.items()))
         .select("*", start_of(held))
     )
+    if not long:
+        slots = in_bounded_tasks(slots, spec.keys, all_slots)
     blocks, spark = grid_blocks(slots, spec.keys, after=1), readings.sparkSession
     following = F.coalesce(F.lead(held).over(blocks.window), held + 1)
     step = min(_FILL_STRETCH, max_group_rows(spark))
@@ -91,7 +99,7 @@ def resample(
     means = {channel: F.avg(finite(channel)) for channel in channels}
     if door:
         means["door_open_share"] = F.avg((F.col(door) == 1).cast("int"))
-    grid = _grid(readings, spec, every, means, _long_calendar_slots(readings, spec, every))
+    grid = _grid(readings, spec, every, means)
     return grid.drop("_slot").withColumns({name: denoise(F.col(name)) for name in means})
 
 
@@ -102,8 +110,8 @@ def interpolate(
     every: timedelta = clock.QUARTER_HOUR,
 ) -> DataFrame:
     """Means per slot, with gaps of any length bridged linearly. The ends are not extrapolated."""
-    long, slot = _long_calendar_slots(readings, spec, every), F.col("_slot")
-    grid = _grid(readings, spec, every, {c: F.avg(finite(c)) for c in channels}, long)
+    slot = F.col("_slot")
+    grid = _grid(readings, spec, every, {c: F.avg(finite(c)) for c in channels})
     blocks, ends = grid_blocks(grid, spec.keys), {}
     for c in channels:
         known = F.when(F.isnotnull(c), record(slot=slot, value=F.col(c)))
