@@ -8,6 +8,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The fits need about a dozen working copies of the values that they smooth at once.
+_VALUES_AT_ONCE = 32_768
+
 
 @dataclass(frozen=True)
 class StlSettings:
@@ -41,18 +44,24 @@ def stl(series: Column, settings: StlSettings) -> Column:
 
     @F.arrow_udf("trend array<double>, seasonal array<double>")
     def decompose_lists(lists: pa.Array) -> pa.Array:
-        values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-        offsets = np.concatenate([[0], lengths.cumsum()])
-        trend, seasonal = np.empty_like(values), np.empty_like(values)
-        for length in np.unique(lengths):
-            cells = offsets[:-1][lengths == length, None] + np.arange(length)
-            trend[cells], seasonal[cells] = _decompose(values[cells], settings)
-        parts = [pa.ListArray.from_arrays(offsets, part) for part in (trend, seasonal)]
-        return pa.StructArray.from_arrays(parts, ["trend", "seasonal"])
+        return _decompose_lists(lists, settings)
 
     return decompose_lists(series)
 
 
+def _decompose_lists(lists: pa.Array, settings: StlSettings) -> pa.Array:
+    values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    offsets = np.concatenate([[0], lengths.cumsum()])
+    trend, seasonal = np.empty_like(values), np.empty_like(values)
+    for length in np.unique(lengths):
+        starts, at_once = offsets[:-1][lengths == length, None], max(1, _VALUES_AT_ONCE // length)
+        for first in range(0, len(starts), at_once):
+            cells = starts[first : first + at_once] + np.arange(length)
+            trend[cells], seasonal[cells] = _decompose(values[cells], settings)
+    parts = [pa.ListArray.from_arrays(offsets, part) for part in (trend, seasonal)]
+    return pa.StructArray.from_arrays(parts, ["trend", "seasonal"])
+
+
 def _decompose(observed: np.ndarray, settings: StlSettings) -> tuple[np.ndarray, np.ndarray]:
     """Trend and seasonal parts of equally long series, one per row."""
     period = settings.period

@@ -15,8 +15,8 @@ from rimewatch.functions.stl import StlSettings, stl
 from rimewatch.functions.values import NOISE, denoise, flag, record
 from rimewatch.operators.grids import SLOT_START, grid_blocks
 from rimewatch.operators.robust import robust_z
-from rimewatch.partitioning.blocks import OWN, Blocks
-from rimewatch.partitioning.medians import with_series_median_mad
+from rimewatch.partitioning.blocks import CUT, OWN, Blocks
+from rimewatch.partitioning.medians import heavy_median_mad, with_array_median_mad
 from rimewatch.partitioning.running import with_series_aggregates
 from rimewatch.schema import POWER, SENSOR_SERIES, WEAR_CHANNELS
 
@@ -84,10 +84,15 @@ def stl_decomposition(
         .where(F.size("_points") >= settings.min_length)
         .withColumn("_parts", stl(columns["observed"], settings))
         .withColumns(columns)
-        .select(*blocks.partition, F.inline(F.arrays_zip(*columns)))
     )
+    slots = *blocks.spec.keys, F.inline(F.arrays_zip(*columns))
+    whole = with_array_median_mad(parts.where(~F.col(CUT)), "trend")
+    rows = whole.select(*slots, "median_trend", "mad_trend")
+    if blocks.heavy:
+        cut = parts.where(CUT).select(*slots).where(OWN)
+        rows = rows.unionByName(heavy_median_mad(cut, blocks.heavy, ["trend"]).drop("n_trend"))
     score = robust_z(F.col("trend"), F.col("median_trend"), F.col("mad_trend"))
-    return with_series_median_mad(blocks.with_rows(parts), ["trend"]).rows.select(
+    return rows.select(
         *keys,
         "channel",
         SLOT_START,

@@ -67,7 +67,7 @@ def with_median_mad(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     if heavy is None:
         return windowed_median_mad(rows, keys, columns)
     light = windowed_median_mad(heavy.outside(rows), keys, columns)
-    return light.unionByName(_by_counting(heavy.inside(rows), heavy, columns))
+    return light.unionByName(heavy_median_mad(heavy.inside(rows), heavy, columns))
 
 
 def with_series_median_mad(blocks: Blocks, columns: Sequence[str]) -> Blocks:
@@ -75,7 +75,7 @@ def with_series_median_mad(blocks: Blocks, columns: Sequence[str]) -> Blocks:
     rows = blocks.without_borrowed().rows
     result = windowed_median_mad(rows.where(~F.col(CUT)), blocks.partition, columns)
     if blocks.heavy:
-        result = result.unionByName(_by_counting(rows.where(CUT), blocks.heavy, columns))
+        result = result.unionByName(heavy_median_mad(rows.where(CUT), blocks.heavy, columns))
     return blocks.with_rows(result)
 
 
@@ -88,6 +88,17 @@ def windowed_median_mad(rows: DataFrame, keys: Sequence[str], columns: Sequence[
     return rows.withColumns(counts | medians).withColumns(mads)
 
 
+def with_array_median_mad(rows: DataFrame, column: str) -> DataFrame:
+    """Add the median and MAD of each row's own array of values, none of them null."""
+    return (
+        rows.withColumn("_sorted", F.sort_array(column))
+        .withColumn(f"median_{column}", _middle("_sorted"))
+        .withColumn("_sorted", _sorted_distances(column))
+        .withColumn(f"mad_{column}", _middle("_sorted"))
+        .drop("_sorted")
+    )
+
+
 def _counts(columns: Sequence[str]) -> list[Column]:
     return [F.count(column).alias(f"n_{column}") for column in columns]
 
@@ -107,7 +118,8 @@ def _distance(column: str) -> Column:
     return F.abs(F.col(column) - F.col(f"median_{column}"))
 
 
-def _by_counting(rows: DataFrame, heavy: HeavyGroups, columns: Sequence[str]) -> DataFrame:
+def heavy_median_mad(rows: DataFrame, heavy: HeavyGroups, columns: Sequence[str]) -> DataFrame:
+    """:func:`with_median_mad` for the rows of the ``heavy`` groups."""
     rows = materialize(rows)
     table = _heavy_table(rows, heavy, columns, _counts(columns), mad_of=columns)
     return join_on(rows, broadcast_if_small(table, heavy.count), heavy.keys, "inner")

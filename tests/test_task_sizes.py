@@ -1,9 +1,14 @@
 """Larger tables get more tasks, not larger ones, and the same results."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimewatch.functions import stl
+from rimewatch.functions.arrays import to_lists
 from rimewatch.operators import grids, seasonal
 from rimewatch.partitioning.tasks import TASK_ROWS_SETTING
 from rimewatch.runtime import materialize, session_settings
@@ -39,3 +44,22 @@ def test_classical_decomposition_holds_few_series_in_a_task(spark, fleet):
         return seasonal.classical_decomposition(grids.interpolate(fleet, channels=WEAR_CHANNELS))
 
     assert_same_in_small_tasks(spark, job)
+
+
+def test_stl_holds_few_series_in_a_task(spark, fleet):
+    def job() -> DataFrame:
+        return seasonal.stl_decomposition(grids.interpolate(fleet, channels=WEAR_CHANNELS))
+
+    assert_same_in_small_tasks(spark, job)
+
+
+def test_stl_needs_little_memory_beyond_its_results():
+    values = np.random.default_rng(0).normal(size=(2000, 480))
+    lists = to_lists(values.ravel(), np.full(2000, 480))
+    tracemalloc.start()
+    parts = stl._decompose_lists(lists, stl.StlSettings())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * values.nbytes
+    trend, _ = stl._decompose(values[-100:], stl.StlSettings())
+    np.testing.assert_allclose(parts.field("trend")[-100:].to_pylist(), trend, atol=1e-12)
