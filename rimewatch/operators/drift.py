@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rimewatch.functions import clock
@@ -21,6 +21,7 @@ from rimewatch.operators.robust import NORMAL_MAD, floored, robust_z
 from rimewatch.partitioning.blocks import Blocks, cut_into_blocks
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.partitioning.medians import median_table, with_series_median_mad
+from rimewatch.partitioning.tasks import aggregate_in_bounded_tasks
 from rimewatch.runtime import checkpoint, materialize
 from rimewatch.schema import CO2, PRESSURE, SENSOR_SERIES, VIBRATION, WEAR_CHANNELS, SeriesSpec
 
@@ -188,20 +189,26 @@ def daily_drift_rates(
     date = time.cast("date")
     hours = clock.elapsed(date.cast("timestamp_ntz"), time, clock.HOUR)
     varies = F.min(value) < F.max(value)
-    return (
-        spec.timed(readings)
-        .withColumns({"ts_date": date, "_hours": hours})
-        .unpivot([*spec.keys, "ts_date", "_hours"], list(channels), "channel", "value")
-        .where(finite("value").isNotNull())
-        .groupBy(*spec.keys, "channel", "ts_date")
-        .agg(
-            F.count_distinct("_hours").alias("_timestamps"),
-            F.count("*").alias("n_values"),
-            F.when(varies, denoise(F.regr_slope(value, "_hours")))
-            .otherwise(0.0)
-            .alias("slope_per_hour"),
-            F.when(varies, denoise(F.regr_r2(value, "_hours"))).alias("r_squared"),
-        )
-        .where(F.col("_timestamps") >= min_timestamps)
-        .drop("_timestamps")
+    by, timestamps = (*spec.keys, "channel", "ts_date"), F.count_distinct("_hours").alias("_times")
+    line = (
+        F.count("*").alias("n_values"),
+        F.when(varies, denoise(F.regr_slope(value, "_hours")))
+        .otherwise(0.0)
+        .alias("slope_per_hour"),
+        F.when(varies, denoise(F.regr_r2(value, "_hours"))).alias("r_squared"),
+    )
+
+    def days(rows: DataFrame) -> GroupedData:
+        values = rows.select(*carried, rows_for("channel", channels, value=F.col))
+        return values.where(finite("value").isNotNull()).groupBy(*by)
+
+    def fit_heavy(rows: DataFrame) -> DataFrame:
+        """Beside a distinct count, the sums of a fit would be shuffled once for every timestamp."""
+        return join_on(days(rows).agg(*line), days(rows).agg(timestamps), by, "inner")
+
+    carried = (*spec.keys, "ts_date", "_hours")
+    timed = spec.timed(readings).withColumns({"ts_date": date, "_hours": hours})
+    fits = aggregate_in_bounded_tasks(
+        timed, (*spec.keys, "ts_date"), lambda rows: days(rows).agg(*line, timestamps), fit_heavy
     )
+    return fits.where(F.col("_times") >= min_timestamps).drop("_times")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions import stl
 from rimewatch.functions.arrays import to_lists
-from rimewatch.operators import grids, seasonal
+from rimewatch.operators import drift, grids, seasonal
 from rimewatch.partitioning.tasks import TASK_ROWS_SETTING
 from rimewatch.runtime import materialize, session_settings
 from rimewatch.schema import CHANNELS, WEAR_CHANNELS
@@ -63,3 +63,14 @@ def test_stl_needs_little_memory_beyond_its_results():
     assert peak < 3 * values.nbytes
     trend, _ = stl._decompose(values[-100:], stl.StlSettings())
     np.testing.assert_allclose(parts.field("trend")[-100:].to_pylist(), trend, atol=1e-12)
+
+
+def before_first_shuffle(rows: DataFrame) -> str:
+    """The steps of a plan without branches that run where its input is read."""
+    return rows._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+def test_daily_drift_shuffles_readings_once_and_no_partial_sums(fleet):
+    rates = drift.daily_drift_rates(fleet)
+    assert rates._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert "Aggregate" not in before_first_shuffle(rates)
