@@ -12,7 +12,7 @@ from rimewatch.functions.arrays import to_lists
 from rimewatch.operators import drift, grids, seasonal
 from rimewatch.partitioning.tasks import TASK_ROWS_SETTING
 from rimewatch.runtime import materialize, session_settings
-from rimewatch.schema import CHANNELS, WEAR_CHANNELS
+from rimewatch.schema import CHANNELS, POWER, WEAR_CHANNELS
 from tests.comparing import assert_same_rows
 
 SLOTS = 201
@@ -74,3 +74,10 @@ def test_daily_drift_shuffles_readings_once_and_no_partial_sums(fleet):
     rates = drift.daily_drift_rates(fleet)
     assert rates._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert "Aggregate" not in before_first_shuffle(rates)
+
+
+def test_cycle_period_holds_few_series_in_a_task(spark, fleet):
+    def job() -> DataFrame:
+        return seasonal.cycle_period(grids.interpolate(fleet, channels=[POWER]))
+
+    assert_same_in_small_tasks(spark, job)
