@@ -72,7 +72,7 @@ class CellMap(NamedTuple):
 def neighbour_lists(
     rows: DataFrame, heavy: HeavyGroups, columns: Sequence[str], k: int, cell_rows: int
 ) -> DataFrame:
-    """For each ``id`` in a heavy group: its ``k`` ``neighbours`` and their ``distances``."""
+    """Per ``id`` of a heavy group: its ``_cell``, ``k`` ``neighbours`` and their ``distances``."""
     rows, cells = _plan_cells(rows, heavy, columns, cell_rows)
 
     def search_at_home(cell: pa.Table) -> pa.Table:
@@ -117,7 +117,7 @@ def neighbour_lists(
     abroad = _by_cell(residents, heavy).cogroup(_by_cell(visitors, heavy))
     abroad = abroad.applyInArrow(search_for_visitors, _MATCH_SCHEMA)
     found = home.select(*abroad.columns).unionByName(abroad)
-    return _by_cell(found, heavy).applyInArrow(keep_best, _MATCH_SCHEMA).drop("_cell")
+    return _by_cell(found, heavy).applyInArrow(keep_best, _MATCH_SCHEMA)
 
 
 def _by_cell(rows: DataFrame, heavy: HeavyGroups) -> GroupedData:
