@@ -16,7 +16,7 @@ from rimewatch.functions.values import denoise, finite, flag, record
 from rimewatch.partitioning.blocks import Blocks, cut_into_blocks, uncut
 from rimewatch.partitioning.heavy import max_group_rows
 from rimewatch.partitioning.running import MAXIMUM, MINIMUM, Running, with_running
-from rimewatch.partitioning.tasks import in_bounded_tasks
+from rimewatch.partitioning.tasks import aggregate_in_bounded_tasks, in_bounded_tasks
 from rimewatch.runtime import materialize, task_count
 from rimewatch.schema import CHANNELS, DOOR, SENSOR_SERIES, SeriesSpec
 
@@ -24,6 +24,8 @@ SLOT_START = "slot_start"
 
 # A long pause is filled in stretches of at most this many slots.
 _FILL_STRETCH = 4096
+# The readings of this many slots in a row are averaged in the same task.
+_SLOTS_TOGETHER = 1024
 # Noted on a grid's ``SLOT_START`` column, so that later steps need not count its rows again.
 _ALL_SHORT = {"short_calendars": True}
 
@@ -58,12 +60,14 @@ def _grid(
     def start_of(slot: Column) -> Column:
         return clock.slot_start(slot, every).alias(SLOT_START, metadata={} if long else _ALL_SHORT)
 
-    slots = (
-        spec.timed(readings)
-        .groupBy(*spec.keys, clock.slot_number(F.col(spec.time), every).alias("_held"))
-        .agg(F.count("*").alias("n_readings"), *(mean.alias(name) for name, mean in means.items()))
-        .select("*", start_of(held))
-    )
+    def average(rows: DataFrame) -> DataFrame:
+        columns = F.count("*").alias("n_readings"), *(mean.alias(n) for n, mean in means.items())
+        return rows.groupBy(*spec.keys, "_run", held).agg(*columns).drop("_run")
+
+    timed = spec.timed(readings).withColumn("_held", clock.slot_number(F.col(spec.time), every))
+    timed = timed.withColumn("_run", held - F.pmod(held, _SLOTS_TOGETHER))
+    slots = aggregate_in_bounded_tasks(timed, (*spec.keys, "_run"), average)
+    slots = slots.select("*", start_of(held))
     if not long:
         slots = in_bounded_tasks(slots, spec.keys, all_slots)
     blocks, spark = grid_blocks(slots, spec.keys, after=1), readings.sparkSession

@@ -81,3 +81,8 @@ def test_cycle_period_holds_few_series_in_a_task(spark, fleet):
         return seasonal.cycle_period(grids.interpolate(fleet, channels=[POWER]))
 
     assert_same_in_small_tasks(spark, job)
+
+
+def test_a_grid_averages_its_slots_after_the_shuffle(spark, fleet):
+    assert "Aggregate" not in before_first_shuffle(grids.interpolate(fleet))
+    assert_same_in_small_tasks(spark, lambda: grids.interpolate(fleet))
