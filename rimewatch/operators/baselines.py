@@ -9,6 +9,7 @@ from rimewatch.functions import clock
 from rimewatch.functions.moments import moments_of, pooled, statistics
 from rimewatch.functions.values import denoise, null_non_finite, record, rows_for
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
+from rimewatch.partitioning.tasks import aggregate_in_bounded_tasks
 from rimewatch.schema import CHANNELS, DOOR, DOOR_SENSITIVE_CHANNELS, SENSOR_SERIES, SeriesSpec
 
 
@@ -27,15 +28,21 @@ def baseline_stats(
 ) -> DataFrame:
     """Count, mean, deviation and range per series and channel, for every hour and every day.
 
-    A reading joins its hour and its day before the partial aggregation, so one shuffle serves both.
-    Pooling the days from the hours would shuffle the hourly moments a second time.
+    Readings are shuffled once, by series and day, and only then join their hour and their day.
     """
     lengths = {"hour": clock.HOUR, "day": clock.DAY}
     periods = rows_for(
         "grain", list(lengths), period_start=lambda grain: clock.floor(spec.time, lengths[grain])
     )
-    rows = null_non_finite(spec.timed(readings), channels).select(*spec.keys, *channels, periods)
-    return channel_moments(rows.groupBy(*spec.keys, "grain", "period_start"), channels).select(
+    day = (*spec.keys, "_day")
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        groups = rows.select(*day, *channels, periods).groupBy(*day, "grain", "period_start")
+        return channel_moments(groups, channels)
+
+    timed = null_non_finite(spec.timed(readings), channels)
+    timed = timed.withColumn("_day", F.col(spec.time).cast("date"))
+    return aggregate_in_bounded_tasks(timed, day, summarise).select(
         *spec.keys, "channel", "grain", "period_start", *statistics(F.col("moments"))
     )
 

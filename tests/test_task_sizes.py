@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions import stl
 from rimewatch.functions.arrays import to_lists
-from rimewatch.operators import drift, grids, seasonal
+from rimewatch.operators import baselines, drift, grids, seasonal
 from rimewatch.partitioning.tasks import TASK_ROWS_SETTING
 from rimewatch.runtime import materialize, session_settings
 from rimewatch.schema import CHANNELS, POWER, WEAR_CHANNELS
@@ -86,3 +86,12 @@ def test_cycle_period_holds_few_series_in_a_task(spark, fleet):
 def test_a_grid_averages_its_slots_after_the_shuffle(spark, fleet):
     assert "Aggregate" not in before_first_shuffle(grids.interpolate(fleet))
     assert_same_in_small_tasks(spark, lambda: grids.interpolate(fleet))
+
+
+def test_baselines_are_aggregated_after_the_shuffle_in_small_tasks(spark, fleet):
+    whole = baselines.baseline_stats(fleet)
+    assert "Aggregate" not in before_first_shuffle(whole)
+    with session_settings(spark, {TASK_ROWS_SETTING: "800"}):
+        rows = baselines.baseline_stats(fleet).withColumn("task", F.spark_partition_id()).toArrow()
+    assert rows.to_pandas().groupby(["task", "channel", "grain"])["n_values"].sum().max() < 2000
+    assert_same_rows(rows.drop_columns("task"), whole)
