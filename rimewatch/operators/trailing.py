@@ -1,26 +1,32 @@
 """Z-scores against a trailing stretch of clock time, in work linear in the rows.
 
-A range frame would aggregate a fast sensor's two hours anew for each of its rows. Here time is cut
-into periods as long as the window. A reading's context is then the end of the previous period plus
-the start of its own, and both are running aggregates. Nothing is subtracted, so a wild value
-leaves no rounding error behind once it has left the window.
+A range frame aggregates the whole window anew for each row, which suits only slow sensors. For fast
+or long series, time is cut into periods as long as the window. A reading's context is then the end
+of the previous period plus the start of its own, and both are running aggregates. Nothing is
+subtracted, so a wild value leaves no rounding error behind once it has left the window.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimewatch.functions import clock
-from rimewatch.functions.moments import merged, sample_std
+from rimewatch.functions.moments import merged, moments_of, sample_std
 from rimewatch.functions.values import denoise, exceeds, finite, flag
 from rimewatch.partitioning.blocks import cut_into_blocks
+from rimewatch.partitioning.heavy import max_group_rows
+from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.partitioning.running import MOMENTS, Running, with_running
+from rimewatch.partitioning.tasks import in_bounded_tasks
+from rimewatch.runtime import checkpoint
 from rimewatch.schema import SENSOR_SERIES, TEMPERATURE, SeriesSpec
 
 # A reading is scored, then enters the window, and leaves it one span later. At equal times the
 # steps sort in this order, which makes the window include its start and exclude its end.
 _SCORED, _ENTERS, _LEAVES = range(3)
+# A series with more readings in one period is too fast for a range frame.
+_MAX_FRAMED_ROWS = 32
 
 
 def trailing_zscores(
@@ -32,19 +38,54 @@ def trailing_zscores(
     threshold: float = 3.0,
 ) -> DataFrame:
     """Score each present value against those from ``span`` earlier up to, but not at, its time."""
+    period = clock.slot_number(F.col(spec.time), span).alias("_period")
+    rows = spec.timed(readings).where(finite(channel).isNotNull())
+    rows = rows.select(*spec.identity, channel, period)
+    busy = _busy_series(rows, spec)
+    if n_busy := busy.count():
+        busy = broadcast_if_small(busy, n_busy)
+        slow, fast = (join_on(rows, busy, spec.keys, how) for how in ("left_anti", "left_semi"))
+        running = _running_contexts(fast, spec, channel, span)
+        rows = _framed_contexts(slow, spec, channel, span).unionByName(running)
+    else:
+        rows = _framed_contexts(rows, spec, channel, span)
+    context = F.col("_context")
+    z = F.try_divide(F.col(channel) - context["mean"], sample_std(context))
+    return rows.select(
+        *spec.identity,
+        context["n"].alias("n_context"),
+        F.when(context["n"] >= min_periods, denoise(z)).alias("z"),
+    ).withColumn("flag_zscore", flag(exceeds(F.abs("z"), threshold)))
+
+
+def _busy_series(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The keys of the series that are too fast for a range frame, or too long for one task."""
+    periods = rows.groupBy(*spec.keys, "_period").agg(F.count("*").alias("_rows"))
+    too_long = F.sum("_rows") > max_group_rows(rows.sparkSession)
+    is_busy = ((F.max("_rows") > _MAX_FRAMED_ROWS) | too_long).alias("_busy")
+    return checkpoint(periods.groupBy(*spec.keys).agg(is_busy).where("_busy").drop("_busy"))
+
+
+def _framed_contexts(rows: DataFrame, spec: SeriesSpec, channel: str, span: timedelta) -> DataFrame:
+    in_time = Window.partitionBy(*spec.keys).orderBy("_micros")
+    frame = in_time.rangeBetween(-(span // clock.MICROSECOND), -1)
+    context = moments_of(F.col(channel), lambda aggregate: aggregate.over(frame))
+    return (
+        in_bounded_tasks(rows, spec.keys)
+        .withColumn("_micros", clock.to_micros(F.col(spec.time)))
+        .select(*spec.identity, channel, context.alias("_context"))
+    )
+
+
+def _running_contexts(
+    rows: DataFrame, spec: SeriesSpec, channel: str, span: timedelta
+) -> DataFrame:
     step, value = F.col("_step"), F.col(channel)
-    period = clock.slot_number(F.col(spec.time), span)
-    events = (
-        spec.timed(readings)
-        .where(finite(channel).isNotNull())
-        .select(*spec.identity, channel, period.alias("_period"))
-        .withColumn("_step", F.explode(F.lit([_SCORED, _ENTERS, _LEAVES])))
-        .withColumns(
-            {
-                "_period": F.col("_period") + flag(step == _LEAVES),
-                spec.time: F.col(spec.time) + clock.interval(span) * flag(step == _LEAVES),
-            }
-        )
+    events = rows.withColumn("_step", F.explode(F.lit([_SCORED, _ENTERS, _LEAVES]))).withColumns(
+        {
+            "_period": F.col("_period") + flag(step == _LEAVES),
+            spec.time: F.col(spec.time) + clock.interval(span) * flag(step == _LEAVES),
+        }
     )
     timeline = SeriesSpec((*spec.keys, "_period"), spec.time, ("_step", *spec.order))
     blocks = with_running(
@@ -52,16 +93,5 @@ def trailing_zscores(
         _entered=Running(MOMENTS, F.when(step == _ENTERS, value)),
         _yet_to_leave=Running(MOMENTS, F.when(step == _LEAVES, value), onward=True),
     )
-    context = F.col("_context")
-    z = F.try_divide(value - context["mean"], sample_std(context))
-    return (
-        blocks.to_rows()
-        .where(step == _SCORED)
-        .withColumn("_context", merged(F.col("_entered"), F.col("_yet_to_leave")))
-        .select(
-            *spec.identity,
-            context["n"].alias("n_context"),
-            F.when(context["n"] >= min_periods, denoise(z)).alias("z"),
-        )
-        .withColumn("flag_zscore", flag(exceeds(F.abs("z"), threshold)))
-    )
+    context = merged(F.col("_entered"), F.col("_yet_to_leave")).alias("_context")
+    return blocks.to_rows().where(step == _SCORED).select(*spec.identity, channel, context)
