@@ -6,6 +6,7 @@ just these rows, is scored in slices that each get its trees, and has its cut-of
 """
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,17 +47,24 @@ def flag_outliers_per_sensor(
     return scores.withColumn(FLAG, flag(F.col(SCORE) < 0))
 
 
+@lru_cache(maxsize=128)
+def _samples(n_rows: int, trees: int, size: int, seed: int) -> np.ndarray:
+    """Each tree's rows, by the rank of their ticket. Sensors of equal length share them."""
+    random = np.random.default_rng(seed)
+    drawn = [random.choice(n_rows, size, False, shuffle=False) for _ in range(trees)]
+    # Tickets are a random order, so the rows that come first can stand for the places drawn.
+    places, stand_ins = np.unique(drawn, return_inverse=True)
+    return stand_ins.reshape(trees, size).astype(np.min_scalar_type(len(places)))
+
+
 def _grower(columns: Sequence[str], settings: ForestSettings) -> Callable[[pa.Table, int], Trees]:
     """A function from a sensor's rows with the lowest tickets, and its size, to its trees."""
     draws = Draws.make(settings.seed, range(settings.trees), settings.sample_size, len(columns))
 
     def grow(rows: pa.Table, n_rows: int) -> Trees:
-        random, size = np.random.default_rng(settings.seed), min(settings.sample_size, n_rows)
-        drawn = [random.choice(n_rows, size, False, shuffle=False) for _ in range(settings.trees)]
-        # Tickets are a random order, so the rows that come first can stand for the places drawn.
-        _, stand_ins = np.unique(drawn, return_inverse=True)
+        drawn = _samples(n_rows, settings.trees, min(settings.sample_size, n_rows), settings.seed)
         by_ticket = to_matrix(rows[name] for name in columns)[rows["_ticket"].to_numpy().argsort()]
-        return Trees.grow(by_ticket[stand_ins.reshape(settings.trees, size)], draws)
+        return Trees.grow_on(by_ticket, drawn, draws)
 
     return grow
 
