@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.values import flag
 from rimewatch.partitioning.heavy import find_heavy_groups, max_group_rows
-from rimewatch.partitioning.joins import broadcast_if_small, join_on, split_skewed_joins
+from rimewatch.partitioning.joins import (
+    broadcast_if_small,
+    hashed_if_bounded,
+    join_on,
+    split_skewed_joins,
+)
 from rimewatch.schema import LABEL_SERIES, SeriesSpec
 
 ACTUAL = "is_anomaly"
@@ -13,6 +18,8 @@ FAULT_TYPES = "anomaly_type"
 
 # A heavy instant leaves this many rows in a sample, and a quarter of that marks it as a crowd.
 _SAMPLE_PER_CROWD = 256
+# Up to this many labels, Spark is left free to broadcast their faults.
+_FEW_LABELS = 1_000_000
 
 
 def _firsts(labels: DataFrame, spec: SeriesSpec) -> list[Column]:
@@ -70,7 +77,10 @@ def labelled_faults(labels: DataFrame, spec: SeriesSpec = LABEL_SERIES) -> DataF
 
 def mark_faults(rows: DataFrame, labels: DataFrame, spec: SeriesSpec = LABEL_SERIES) -> DataFrame:
     """Add ``is_anomaly``, and ``anomaly_type`` on faults. Cheaper than :func:`attach_labels`."""
-    marked = join_on(split_skewed_joins(rows), labelled_faults(labels, spec), spec.instant, "left")
+    faults, n_labels = labelled_faults(labels, spec), labels.count()
+    if n_labels > _FEW_LABELS:
+        faults = hashed_if_bounded(faults, n_labels)
+    marked = join_on(split_skewed_joins(rows), faults, spec.instant, "left")
     return marked.withColumn(ACTUAL, flag(F.col(ACTUAL) == 1))
 
 
