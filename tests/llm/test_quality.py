@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from rimewatch.llm import queries, weights
+from rimewatch.llm import ngram_cells, ngram_windows, queries, weights
 from rimewatch.llm.kneser_ney import KneserNey, discounts
 from rimewatch.llm.quality import QualitySettings, classify_quality, drop_low_quality
 from tests.llm.corpora import (
@@ -84,6 +85,39 @@ def test_joined_weights_equal_the_recursion(spark, monkeypatch, order, frequent,
     assert [row.score for row in rows] == pytest.approx(list(map(expected.score, texts)), 1e-9)
 
 
+def test_hot_contexts_salts_and_waves_change_no_score(spark, monkeypatch, stored_plans):
+    order = 4
+    monkeypatch.setattr(ngram_windows, "_TOKENS_PER_CELL", 300)
+    monkeypatch.setattr(ngram_cells, "_ASKED_TOKENS_PER_TASK", 70)
+    monkeypatch.setattr(ngram_cells, "_MIN_WAVE_BYTES", 48_000)
+    training = [prose(n, 2 * n) for n in range(40)] + [f"so it goes {n % 9}" for n in range(400)]
+    texts = [*training[30:45], prose(99, 300), None, "so it", "it goes so it goes 3", "new Words"]
+    model = KneserNey.fit(documents(spark, enumerate(training)), order)
+    docs = documents(spark, [*enumerate(texts), (0, texts[0])])
+    rows = model.score(docs).orderBy("doc_id").collect()
+    expected = list(map(TextbookModel(training, order).score, texts))
+    assert [row.score for row in rows] == pytest.approx(expected, 1e-9)
+    assert len(model.cells.layout.value.hot) >= 4
+    assert sum("MapInArrow answer" in plan for plan in stored_plans) > 1
+
+
+def test_the_stored_model_grows_with_the_words_and_not_with_their_sequences(spark):
+    random = np.random.default_rng(0)
+    texts = [" ".join(map(str, random.integers(100, size=200))) for _ in range(50)]
+    model = KneserNey.fit(documents(spark, enumerate(texts)))
+    assert model.table.count() < 110 and model.below.count() < 110
+
+
+def test_packed_windows_come_back_whatever_their_ranks():
+    ranked = pd.Index(np.arange(2**18) * 3)
+    layout = ngram_windows.Layout(3, 1, 1, ranked[:0], ranked, 0)
+    ranks = [[0, 250, 251, 255], [2**16 - 1, 2**16, 2**18 - 1, 2**18], [-7, 1, 2, 3]]
+    windows = np.array(ranks) * 3
+    rows = pa.record_batch(layout.pack(windows, np.array([1, 3])))
+    np.testing.assert_array_equal(layout.unpack(rows), windows)
+    np.testing.assert_array_equal(layout.unpack(rows[1:]), windows[:, 1:])
+
+
 def test_keys_are_shuffled_only_as_lists(spark, stored_plans):
     docs = documents(spark, [(n, prose(n, 30)) for n in range(9)])
     KneserNey.fit(docs, order=1).score(docs)
