@@ -7,13 +7,14 @@ through :mod:`rimewatch.partitioning.quantiles`. Both ways give the same numbers
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimewatch.partitioning.blocks import BLOCK, CUT, Blocks
 from rimewatch.partitioning.heavy import HeavyGroups, find_heavy_groups
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.partitioning.quantiles import Quantile, exact_quantiles
+from rimewatch.partitioning.tasks import shuffle_in_bounded_tasks
 from rimewatch.runtime import Scratch, checkpoint, materialize, run_together
 
 
@@ -25,40 +26,55 @@ def median_table(
     also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group. The aggregates in ``also`` are computed on the way."""
-    rows, aggregates = rows.select(*keys, *columns), [*_counts(columns), *also]
+    rows = rows.select(*keys, *columns)
     heavy = find_heavy_groups(rows, keys)
-    light = (heavy.outside(rows) if heavy else rows).repartition(*keys).groupBy(*keys)
-    table = _light_table(light, columns, aggregates, mad_of)
+    light = shuffle_in_bounded_tasks(heavy.outside(rows) if heavy else rows, keys, rows.count())
+    table = _light_table(light, keys, columns, also, mad_of)
     if heavy is None:
         return table
     with Scratch() as scratch:
         heavy_rows = scratch.store(heavy.inside(rows))
-        return table.unionByName(_heavy_table(heavy_rows, heavy, columns, aggregates, mad_of))
+        return table.unionByName(_heavy_table(heavy_rows, heavy, columns, also, mad_of))
 
 
 def series_median_table(
     blocks: Blocks, columns: Sequence[str], mad_of: Sequence[str], also: Sequence[Column]
 ) -> DataFrame:
     """:func:`median_table` per series of cached blocks, which are neither counted nor shuffled."""
-    rows, aggregates = blocks.without_borrowed().rows, [*_counts(columns), *also]
-    light = rows.where(~F.col(CUT)).groupBy(*blocks.partition)
-    table = _light_table(light, columns, aggregates, mad_of).drop(CUT, BLOCK)
+    rows = blocks.without_borrowed().rows
+    light = rows.where(~F.col(CUT))
+    table = _light_table(light, blocks.partition, columns, also, mad_of).drop(CUT, BLOCK)
     if blocks.heavy is None:
         return table
-    cut = _heavy_table(rows.where(CUT), blocks.heavy, columns, aggregates, mad_of)
-    return table.unionByName(cut)
+    return table.unionByName(_heavy_table(rows.where(CUT), blocks.heavy, columns, also, mad_of))
 
 
 def _light_table(
-    groups: GroupedData, columns: Sequence[str], aggregates: Sequence[Column], mad_of: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    also: Sequence[Column],
+    mad_of: Sequence[str],
 ) -> DataFrame:
-    return (
-        groups.agg(*aggregates, *(F.sort_array(F.collect_list(c)).alias(c) for c in columns))
+    """One row per group of rows that are already partitioned by ``keys``.
+
+    Beside lists, plain aggregates are not compiled into one loop and take several times as long.
+    So they read the same partitions on their own, and the two rows of each group are merged.
+    """
+    groups = rows.groupBy(*keys)
+    medians = (
+        groups.agg(*(F.sort_array(F.collect_list(c)).alias(c) for c in columns))
+        .withColumns({f"n_{c}": F.size(c).cast("long") for c in columns})
         .withColumns({f"median_{c}": _middle(c) for c in columns})
         .withColumns({c: _sorted_distances(c) for c in mad_of})
         .withColumns({f"mad_{c}": _middle(c) for c in mad_of})
         .drop(*columns)
     )
+    if not also:
+        return medians
+    both = medians.unionByName(groups.agg(*also), allowMissingColumns=True)
+    results = (name for name in both.columns if name not in keys)
+    return both.groupBy(*keys).agg(*(F.any_value(name, True).alias(name) for name in results))
 
 
 def with_median_mad(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -121,7 +137,7 @@ def _distance(column: str) -> Column:
 def heavy_median_mad(rows: DataFrame, heavy: HeavyGroups, columns: Sequence[str]) -> DataFrame:
     """:func:`with_median_mad` for the rows of the ``heavy`` groups."""
     rows = materialize(rows)
-    table = _heavy_table(rows, heavy, columns, _counts(columns), mad_of=columns)
+    table = _heavy_table(rows, heavy, columns, also=(), mad_of=columns)
     return join_on(rows, broadcast_if_small(table, heavy.count), heavy.keys, "inner")
 
 
@@ -129,7 +145,7 @@ def _heavy_table(
     rows: DataFrame,
     heavy: HeavyGroups,
     columns: Sequence[str],
-    aggregates: Sequence[Column],
+    also: Sequence[Column],
     mad_of: Sequence[str],
 ) -> DataFrame:
     """One row per heavy group. ``rows`` is read several times, and is not needed afterwards."""
@@ -145,6 +161,6 @@ def _heavy_table(
         return join_on(medians, mads, keys, "left")
 
     def add_up() -> DataFrame:
-        return checkpoint(rows.groupBy(*keys).agg(*aggregates), heavy.count)
+        return checkpoint(rows.groupBy(*keys).agg(*_counts(columns), *also), heavy.count)
 
     return join_on(*run_together(rows.sparkSession, [add_up, search]), keys, "left")
