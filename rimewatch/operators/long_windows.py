@@ -1,8 +1,8 @@
-"""Z-scores for several long row windows at once.
+"""Z-scores for several long row windows, or for many channels, at once.
 
-Spark aggregates a sliding frame anew for every row and window length, which is fine for eight rows
-but not for hundreds. Here Spark streams its sorted blocks through NumPy, which widens one window
-step by step and passes every wanted length on the way.
+Spark aggregates a sliding frame anew for every row, channel and window length. Here Spark streams
+its sorted blocks through NumPy, which widens one window step by step and passes every wanted
+length on the way.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.arrays import to_matrix
-from rimewatch.functions.values import null_non_finite
+from rimewatch.functions.values import NOISE, null_non_finite
 from rimewatch.operators.rolling import ZScoreRule
-from rimewatch.partitioning.blocks import OWN, cut_into_blocks
+from rimewatch.partitioning.blocks import OWN, Blocks, cut_into_blocks
 from rimewatch.schema import CHANNELS, SENSOR_SERIES, SeriesSpec
 
 
@@ -40,11 +40,49 @@ def largest_zscores(
     rows = null_non_finite(readings.select(*identity, *channels), channels)
     schema = ", ".join([rows.select(identity).schema.toDDL(), *(f"{z} double" for z in names)])
     blocks = cut_into_blocks(rows, spec, *rules[-1].reach)
-    return (
-        blocks.rows.withColumn("_opens_block", F.row_number().over(blocks.window) == 1)
-        .sortWithinPartitions(*blocks.partition, F.asc_nulls_last(spec.time), *spec.order)
-        .mapInArrow(score, schema)
-    )
+    return _in_order(blocks).mapInArrow(score, schema)
+
+
+def add_final_zscores(blocks: Blocks, channels: Sequence[str], rule: ZScoreRule) -> Blocks:
+    """A quicker ``add_zscores`` for the last step on blocks: later windows would shuffle again."""
+    kept, names = blocks.rows.columns, [f"z_{channel}" for channel in channels]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, due in _with_context(batches, *rule.reach):
+            block = rows["_opens_block"].to_numpy().cumsum()
+            scores = (_zscores(rows[channel].to_numpy(), block, rule) for channel in channels)
+            columns = rows.select(kept).columns + [pa.array(z, mask=np.isnan(z)) for z in scores]
+            yield from pa.table(columns, kept + names)[due].to_batches()
+
+    schema = ", ".join([blocks.rows.schema.toDDL(), *(f"{z} double" for z in names)])
+    return blocks.with_rows(_in_order(blocks).mapInArrow(score, schema))
+
+
+def _in_order(blocks: Blocks) -> DataFrame:
+    """Each partition's rows block by block, with ``_opens_block`` on the first of each."""
+    spec = blocks.spec
+    rows = blocks.rows.withColumn("_opens_block", F.row_number().over(blocks.window) == 1)
+    return rows.sortWithinPartitions(*blocks.partition, F.asc_nulls_last(spec.time), *spec.order)
+
+
+def _zscores(values: np.ndarray, block: np.ndarray, rule: ZScoreRule) -> np.ndarray:
+    """Welford's updates, like Spark's, so that equal values have no spread at all."""
+    (before, after), (first, last), n = rule.reach, rule.offsets, len(values)
+    padded = np.pad(values.astype(float), (before, after))
+    blocks = np.pad(block, (before, after), constant_values=-1)
+    count, total, mean, squares = np.zeros((4, n))
+    for start in range(before + first, before + last + 1):
+        other = padded[start : start + n]
+        counts = (blocks[start : start + n] == block) & ~np.isnan(other)
+        count += counts
+        total += np.where(counts, other, 0)
+        apart = np.where(counts, other - mean, 0)
+        step = apart / np.maximum(count, 1)
+        mean += step
+        squares += apart * (apart - step)
+    count[(count < rule.min_periods) | (squares == 0)] = np.nan
+    scores = (values - total / count) / np.sqrt(squares / (count - 1))
+    return np.where(np.abs(scores) <= NOISE, 0, scores)
 
 
 def _with_context(

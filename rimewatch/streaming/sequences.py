@@ -20,15 +20,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from rimewatch.functions import clock
 from rimewatch.functions.values import exceeds, null_non_finite, record
 from rimewatch.operators.drift import DriftRule, add_slopes, drift_thresholds
+from rimewatch.operators.long_windows import add_final_zscores
 from rimewatch.operators.robust import robust_z
-from rimewatch.operators.rolling import (
-    SPIKE_RULE,
-    FlatlineRule,
-    ZScoreRule,
-    add_zscores,
-    is_flatline,
-    is_spike,
-)
+from rimewatch.operators.rolling import SPIKE_RULE, FlatlineRule, ZScoreRule, is_flatline, is_spike
 from rimewatch.partitioning.blocks import Blocks, cut_into_blocks
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.schema import CHANNELS, SENSOR_SERIES, TEMPERATURE
@@ -147,7 +141,7 @@ class FlatlineSpikeAlerts(RowWindowAlerts):
             **{f"{c}_zscore": is_spike(c, self.spike.threshold) for c in CHANNELS},
         }
         detectors = [(fires, record(detector=F.lit(name))) for name, fires in tests.items()]
-        return add_zscores(blocks, CHANNELS, self.spike), detectors
+        return add_final_zscores(blocks, CHANNELS, self.spike), detectors
 
 
 @dataclass(frozen=True)
