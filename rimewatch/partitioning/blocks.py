@@ -19,6 +19,7 @@ from rimewatch.partitioning.heavy import (
     GROUP_SIZE,
     HeavyGroups,
     find_heavy_groups,
+    heavy_among,
     max_group_rows,
     uniform_hash,
 )
@@ -101,11 +102,25 @@ def uncut(rows: DataFrame, spec: SeriesSpec) -> Blocks:
     return Blocks(rows.withColumns(helpers), spec, None)
 
 
-def cut_into_blocks(rows: DataFrame, spec: SeriesSpec, before: int = 0, after: int = 0) -> Blocks:
-    """Prepare ``rows`` for windows that reach ``before`` rows back and ``after`` rows ahead."""
-    heavy = find_heavy_groups(rows, spec.keys)
+def cut_into_blocks(
+    rows: DataFrame,
+    spec: SeriesSpec,
+    before: int = 0,
+    after: int = 0,
+    sizes: DataFrame | None = None,
+) -> Blocks:
+    """Prepare ``rows`` for windows that reach ``before`` rows back and ``after`` rows ahead.
+
+    ``sizes``, a stored table of each series' keys and ``GROUP_SIZE``, saves counting the rows. It
+    is not needed afterwards.
+    """
+    if sizes is None:
+        heavy, row_count = find_heavy_groups(rows, spec.keys), rows.count()
+    else:
+        heavy = heavy_among(sizes, spec.keys)
+        row_count = sizes.agg(F.sum(GROUP_SIZE)).first()[0] or 0
     if heavy is None:
-        return uncut(in_bounded_tasks(rows, spec.keys), spec)
+        return uncut(in_bounded_tasks(rows, spec.keys, row_count), spec)
 
     block_rows = max_group_rows(rows.sparkSession)
     cuts = checkpoint(_choose_cuts(heavy.with_size(rows), spec, block_rows, before, after))
@@ -113,7 +128,7 @@ def cut_into_blocks(rows: DataFrame, spec: SeriesSpec, before: int = 0, after: i
     all_cuts = min(heavy.total_rows // block_rows, heavy.count * most_cuts)
     joined = join_on(rows, broadcast_if_small(cuts, all_cuts * _CELLS_PER_CUT), spec.keys, "left")
     blocks = Blocks(_assign_blocks(joined, spec, most_cuts), spec, heavy)
-    return blocks.with_rows(in_bounded_tasks(blocks.rows, blocks.partition, rows.count()))
+    return blocks.with_rows(in_bounded_tasks(blocks.rows, blocks.partition, row_count))
 
 
 def _place(spec: SeriesSpec) -> Column:

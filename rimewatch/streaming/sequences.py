@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rimewatch.functions import clock
-from rimewatch.functions.values import exceeds, null_non_finite, record
+from rimewatch.functions.values import any_of, exceeds, null_non_finite, record
 from rimewatch.operators.drift import DriftRule, add_slopes, drift_thresholds
 from rimewatch.operators.long_windows import add_final_zscores
 from rimewatch.operators.robust import robust_z
 from rimewatch.operators.rolling import SPIKE_RULE, FlatlineRule, ZScoreRule, is_flatline, is_spike
 from rimewatch.partitioning.blocks import Blocks, cut_into_blocks
+from rimewatch.partitioning.heavy import GROUP_SIZE
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
+from rimewatch.runtime import Scratch
 from rimewatch.schema import CHANNELS, SENSOR_SERIES, TEMPERATURE
 from rimewatch.sources.tables import BatchTable, publish
 from rimewatch.streaming.job import ARRIVAL, EventTimeJob, StreamJob
@@ -90,11 +92,15 @@ class RowWindowAlerts(EventTimeJob):
     def _advance(self, arrivals: DataFrame, batch: int) -> None:
         tails = self.table("tail")
         rows = _after_tail(arrivals, tails, batch)
-        horizon = _latest(rows, ARRIVAL) - clock.interval(self.lateness)
-        blocks = self._blocks(rows)
+        # Every pass over a micro-batch decodes all its columns, so one census serves all needs.
+        census = F.count("*").alias(GROUP_SIZE), F.max(ARRIVAL).alias(ARRIVAL)
+        with Scratch() as scratch:
+            sensors = scratch.store(rows.groupBy(*SENSOR_SERIES.keys).agg(*census))
+            horizon = _latest(sensors, ARRIVAL) - clock.interval(self.lateness)
+            blocks = self._blocks(rows, sensors.drop(ARRIVAL))
         outlived = F.lead("ts", self.reach).over(blocks.window) < horizon
         blocks = blocks.with_columns({"_in_tail": ~outlived.eqNullSafe(True)})
-        notable = self._with_findings(blocks).where("_in_tail OR size(_findings) > 0").persist()
+        notable = self._with_findings(blocks).where("_in_tail OR _fired").persist()
         try:
             settled = F.col("ts") < horizon
             self.table(self.OUTPUT).write(self._alerts(notable.where(settled)), batch)
@@ -103,16 +109,20 @@ class RowWindowAlerts(EventTimeJob):
         finally:
             notable.unpersist()
 
-    def _blocks(self, rows: DataFrame) -> Blocks:
-        return cut_into_blocks(rows, SENSOR_SERIES, self.reach, self.reach)
+    def _blocks(self, rows: DataFrame, sizes: DataFrame | None = None) -> Blocks:
+        return cut_into_blocks(rows, SENSOR_SERIES, self.reach, self.reach, sizes)
 
     def _with_findings(self, blocks: Blocks) -> DataFrame:
+        """Add ``_fired`` and, where it holds, ``_findings``: each detector's alert or null."""
         blocks, detectors = self.examine(blocks)
-        findings = F.array_compact(F.array(*(F.when(fires, alert) for fires, alert in detectors)))
-        return blocks.to_rows().withColumn("_findings", F.when(~F.col("judged"), findings))
+        fired = ~F.col("judged") & any_of(fires for fires, _ in detectors)
+        findings = F.array(*(F.when(fires, alert) for fires, alert in detectors))
+        return blocks.to_rows().withColumns({"_fired": fired, "_findings": F.when(fired, findings)})
 
     def _alerts(self, rows: DataFrame) -> DataFrame:
-        return self.report(rows.select(*SENSOR_SERIES.identity, F.inline("_findings")))
+        identity = SENSOR_SERIES.identity
+        alerts = rows.where("_fired").select(*identity, F.explode("_findings").alias("_alert"))
+        return self.report(alerts.where(F.isnotnull("_alert")).select(*identity, "_alert.*"))
 
 
 @dataclass(frozen=True)
