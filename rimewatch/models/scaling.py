@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.values import denoise, finite, null_non_finite, record, share
-from rimewatch.partitioning.joins import broadcast_if_small, join_on
+from rimewatch.partitioning.joins import broadcast_if_small, hashed_if_bounded, is_small, join_on
 from rimewatch.partitioning.medians import median_table
 from rimewatch.runtime import checkpoint
 from rimewatch.schema import FEATURES, SENSOR_SERIES
@@ -89,7 +89,11 @@ class Scaling:
         return rows if keep_statistics else rows.drop(STATISTICS)
 
     def _attach(self, readings: DataFrame) -> DataFrame:
-        table = broadcast_if_small(self.table, self.n_groups * _STATISTICS_PER_FEATURE)
+        """Beyond a broadcast the statistics are hashed, so that the readings need no sorting."""
+        weight = self.n_groups * _STATISTICS_PER_FEATURE
+        table = broadcast_if_small(self.table, weight)
+        if not is_small(self.table, weight):
+            table = hashed_if_bounded(table, weight * len(self.features))
         nested = table.select(*self.keys, F.struct(*self.features).alias(STATISTICS))
         return join_on(readings, nested, self.keys, "left")
 
