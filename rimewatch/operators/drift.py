@@ -20,7 +20,7 @@ from rimewatch.functions.values import (
 from rimewatch.operators.robust import NORMAL_MAD, floored, robust_z
 from rimewatch.partitioning.blocks import Blocks, cut_into_blocks
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
-from rimewatch.partitioning.medians import median_table, with_series_median_mad
+from rimewatch.partitioning.medians import mark_last_rows, median_table, with_series_median_mad
 from rimewatch.partitioning.tasks import aggregate_in_bounded_tasks
 from rimewatch.runtime import checkpoint, materialize
 from rimewatch.schema import CO2, PRESSURE, SENSOR_SERIES, VIBRATION, WEAR_CHANNELS, SeriesSpec
@@ -97,7 +97,7 @@ def score_slopes(rows: DataFrame, rule: DriftRule) -> DataFrame:
 
 def add_drift_scores(blocks: Blocks, rule: DriftRule) -> Blocks:
     """Add slopes and their robust z-scores. Row windows must come first: borrowed rows go here."""
-    blocks = with_series_median_mad(add_slopes(blocks, rule), rule.slopes)
+    blocks = with_series_median_mad(add_slopes(mark_last_rows(blocks), rule), rule.slopes)
     helpers = (f"{prefix}_{slope}" for prefix in ("n", "median", "mad") for slope in rule.slopes)
     return blocks.with_rows(score_slopes(blocks.rows, rule).drop(*helpers))
 

@@ -10,13 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimewatch.partitioning.blocks import BLOCK, CUT, Blocks
+from rimewatch.functions.values import flag
+from rimewatch.partitioning.blocks import BLOCK, CUT, OWN, Blocks
 from rimewatch.partitioning.heavy import HeavyGroups, find_heavy_groups
 from rimewatch.partitioning.joins import broadcast_if_small, join_on
 from rimewatch.partitioning.quantiles import Quantile, exact_quantiles
 from rimewatch.partitioning.tasks import shuffle_in_bounded_tasks
 from rimewatch.runtime import Scratch, checkpoint, materialize, run_together
 
+_LAST = "_is_last"
+
 
 def median_table(
     rows: DataFrame,
@@ -86,12 +89,18 @@ def with_median_mad(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     return light.unionByName(heavy_median_mad(heavy.inside(rows), heavy, columns))
 
 
+def mark_last_rows(blocks: Blocks) -> Blocks:
+    """Prepare for :func:`with_series_median_mad`, in one pass with the row windows that follow."""
+    return blocks.with_columns({_LAST: flag(F.isnull(F.lead(OWN).over(blocks.window)))})
+
+
 def with_series_median_mad(blocks: Blocks, columns: Sequence[str]) -> Blocks:
-    """:func:`with_median_mad` per series, without shuffling the blocks again."""
+    """:func:`with_median_mad` per series after :func:`mark_last_rows`, without another shuffle."""
     rows = blocks.without_borrowed().rows
-    result = windowed_median_mad(rows.where(~F.col(CUT)), blocks.partition, columns)
+    result = _median_mad_from_last(rows.where(~F.col(CUT)), blocks.partition, columns)
     if blocks.heavy:
-        result = result.unionByName(heavy_median_mad(rows.where(CUT), blocks.heavy, columns))
+        cut = rows.where(CUT).drop(_LAST)
+        result = result.unionByName(heavy_median_mad(cut, blocks.heavy, columns))
     return blocks.with_rows(result)
 
 
@@ -104,6 +113,38 @@ def windowed_median_mad(rows: DataFrame, keys: Sequence[str], columns: Sequence[
     return rows.withColumns(counts | medians).withColumns(mads)
 
 
+def _median_mad_from_last(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """:func:`windowed_median_mad` where ``_LAST`` is 1 on one row of each group and else 0.
+
+    ``median`` keeps a boxed counter per value, which costs far more than sorting an array. The
+    frame below is empty except on the marked row, so only that row holds and sorts the values.
+    """
+    group = Window.partitionBy(*keys)
+    others = group.orderBy(_LAST).rangeBetween(Window.unboundedPreceding, -1)
+    lists = {c: f"_all_{c}" for c in columns}
+
+    def on_last(value: Column) -> Column:
+        return F.when(F.col(_LAST) == 1, value)
+
+    def with_own(c: str) -> Column:
+        appended = F.concat(lists[c], F.array(F.coalesce(c, F.lit(0.0))))
+        return F.when(F.isnull(c), F.col(lists[c])).otherwise(appended)
+
+    results = [f"{prefix}_{c}" for prefix in ("n", "median", "mad") for c in columns]
+    return (
+        rows.withColumns({lists[c]: F.collect_list(c).over(others) for c in columns})
+        .withColumns({lists[c]: on_last(F.sort_array(with_own(c))) for c in columns})
+        .withColumns({f"n_{c}": F.array_size(lists[c]).cast("long") for c in columns})
+        .withColumns({f"median_{c}": _middle(lists[c]) for c in columns})
+        .withColumns({lists[c]: _sorted_distances(c, lists[c]) for c in columns})
+        .withColumns({f"mad_{c}": _middle(lists[c]) for c in columns})
+        .drop(_LAST, *lists.values())
+        .withColumns({name: F.max(name).over(group) for name in results})
+    )
+
+
 def with_array_median_mad(rows: DataFrame, column: str) -> DataFrame:
     """Add the median and MAD of each row's own array of values, none of them null."""
     return (
@@ -126,8 +167,10 @@ def _middle(column: str) -> Column:
     return lower / 2 + upper / 2
 
 
-def _sorted_distances(column: str) -> Column:
-    return F.sort_array(F.transform(column, lambda x: F.abs(x - F.col(f"median_{column}"))))
+def _sorted_distances(column: str, values: str | None = None) -> Column:
+    """Only an empty array has no median. Distances that cannot be null are sorted unboxed."""
+    median = F.coalesce(f"median_{column}", F.lit(0.0))
+    return F.sort_array(F.transform(values or column, lambda x: F.abs(x - median)))
 
 
 def _distance(column: str) -> Column:
