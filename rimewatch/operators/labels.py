@@ -77,11 +77,19 @@ def labelled_faults(labels: DataFrame, spec: SeriesSpec = LABEL_SERIES) -> DataF
 
 def mark_faults(rows: DataFrame, labels: DataFrame, spec: SeriesSpec = LABEL_SERIES) -> DataFrame:
     """Add ``is_anomaly``, and ``anomaly_type`` on faults. Cheaper than :func:`attach_labels`."""
+    return _join_faults(rows, labels, spec, "left").withColumn(ACTUAL, flag(F.col(ACTUAL) == 1))
+
+
+def only_faults(rows: DataFrame, labels: DataFrame, spec: SeriesSpec = LABEL_SERIES) -> DataFrame:
+    """The rows whose first label reports a fault, with that label."""
+    return _join_faults(rows, labels, spec, "inner")
+
+
+def _join_faults(rows: DataFrame, labels: DataFrame, spec: SeriesSpec, how: str) -> DataFrame:
     faults, n_labels = labelled_faults(labels, spec), labels.count()
     if n_labels > _FEW_LABELS:
         faults = hashed_if_bounded(faults, n_labels)
-    marked = join_on(split_skewed_joins(rows), faults, spec.instant, "left")
-    return marked.withColumn(ACTUAL, flag(F.col(ACTUAL) == 1))
+    return join_on(split_skewed_joins(rows), faults, spec.instant, how)
 
 
 def label_coverage(

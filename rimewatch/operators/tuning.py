@@ -10,10 +10,9 @@ from rimewatch.functions import clock
 from rimewatch.functions.values import any_of, exceeds, flag, record, total
 from rimewatch.operators.drift import DriftRule, drift_scores
 from rimewatch.operators.evaluation import count_cells, with_metrics
-from rimewatch.operators.labels import ACTUAL, labelled_faults, mark_faults
+from rimewatch.operators.labels import ACTUAL, mark_faults, only_faults
 from rimewatch.operators.long_windows import largest_zscores
 from rimewatch.operators.verdicts import Rules, add_rule_flags, fired, flag_columns, rule_blocks
-from rimewatch.partitioning.joins import join_on
 from rimewatch.partitioning.runs import Measure, collapse_runs, number_rows
 from rimewatch.schema import CHANNELS, LABEL_SERIES, SENSOR_SERIES, SeriesSpec
 
@@ -107,9 +106,10 @@ def detection_delays(
     """One row per labelled fault, a run of anomalous readings: was it caught, and how soon?"""
     blocks = rule_blocks(readings.select(*spec.identity, *rules.columns), spec, rules)
     blocks = add_rule_flags(number_rows(blocks), rules)
-    faults = labelled_faults(labels, label_spec)
-    members = join_on(spec.timed(blocks.rows), faults, spec.instant, "left_semi")
-    caught = any_of(map(fired, rules.detectors))
+    # A semi-join would be moved ahead of the verdict, and shuffle all the scores behind it.
+    verdicts = spec.timed(blocks.rows).withColumn("_caught", any_of(map(fired, rules.detectors)))
+    reviews = labels.select(*label_spec.identity, ACTUAL)
+    members, caught = only_faults(verdicts, reviews, label_spec), F.col("_caught")
     runs = collapse_runs(
         blocks.with_rows(members),
         n_caught=Measure(F.sum, flag(caught)),

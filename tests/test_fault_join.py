@@ -2,9 +2,10 @@
 
 import pytest
 
-from rimewatch.operators import labels
+from rimewatch.operators import labels, tuning
 from rimewatch.partitioning import joins
 from rimewatch.runtime import session_settings
+from tests.building import series
 
 
 @pytest.mark.parametrize("hashed_rows, join", [(100, "ShuffledHashJoin"), (0, "SortMergeJoin")])
@@ -19,3 +20,15 @@ def test_many_faults_are_hashed_while_they_fit_a_task(spark, monkeypatch, hashed
         assert join in marked._jdf.queryExecution().executedPlan().toString()
         faults = [row.reading_id for row in marked.collect() if row.is_anomaly]
     assert sorted(faults) == [0, 7, 14, 20, 27, 34]
+
+
+def test_delays_are_found_without_sorting_all_verdicts_again(spark, monkeypatch):
+    monkeypatch.setattr(labels, "_FEW_LABELS", 1)
+    readings = series(spark, temperature_c=[1.0, 2.0, None, 4.0, 5.0])
+    reviews = readings.selectExpr(
+        "reading_id AS label_id", "sensor_id", "ts", "int(reading_id IN (1, 2, 3)) AS is_anomaly"
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        delays = tuning.detection_delays(readings, reviews)
+        assert "SortMergeJoin" not in delays._jdf.queryExecution().executedPlan().toString()
+        assert delays.select("n_readings", "n_caught", "delay_seconds").collect() == [(3, 1, 900)]
